@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.sources.dataset import SCHEMAS
 
@@ -29,6 +36,29 @@ def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
     return str(folder)
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder's CSV files, read in name order."""
+    parts = sorted(folder.glob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(io.StringIO(part.read_bytes().decode()))]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(target: object, method: str) -> Iterator[None]:
+    """Expect the block to reach a method, and kill it there."""
+    with mock.patch.object(target, method, side_effect=Stop), pytest.raises(Stop):
+        yield
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row[-1] for row in df.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,3 +1,7 @@
 """Retail loading, quality and reporting jobs on Apache Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -15,6 +15,7 @@ from tillhouse.sources.api_paging import elements_of, fetch_pages, unanswered
 from tillhouse.sources.parquet_files import publish_all
 
 USERS, POSTS, COMMENTS = "/users", "/posts", "/comments"
+PAGE_SIZE = 10
 
 USER_SHAPE = (
     "id bigint, name string, username string, email string, phone string,"
@@ -38,7 +39,7 @@ class ApiIngest:
 
     client: ApiClient
     output: str
-    page_size: int = 10
+    page_size: int = PAGE_SIZE
     first_wave: int = 2
     growth: int = 2
 

@@ -40,9 +40,14 @@ def load_landing_sales(
     raw_folder: str,
     processed_folder: str,
     table: str,
+    warehouse: str | None = None,
     across_files: bool = False,
 ) -> LandingRun:
-    """Clean all exports, write them under ``run_id=...`` and append them to the table at ``table``."""
+    """Clean all sales exports, store them under the run's id and append them to a sales table.
+
+    The table is the folder of its name in ``warehouse``, by default the session's warehouse.
+    """
+    warehouse = warehouse or spark.conf.get("spark.sql.warehouse.dir")
     started = utc_now()
     run_id = run_stamp(started)
     records = written(read_sales_exports(spark, raw_folder), "sales-records")
@@ -52,6 +57,6 @@ def load_landing_sales(
     stamped = cleaned.withColumn("loaded_at", time_literal(started))
     processed = publish(stamped, f"{processed_folder}/run_id={run_id}")
     sales = processed.select(*cleaned.columns, F.lit(run_id).alias("run_id"), "loaded_at")
-    kept = save_to_warehouse(sales, table, "append").rows_written
+    kept = save_to_warehouse(sales, f"{warehouse}/{table}", "append").rows_written
     log.info("run %s read %d rows, dropped %d for bad dates, kept %d", run_id, rows_read, bad_dates, kept)
     return LandingRun(run_id, sales, rows_read, bad_dates, kept)

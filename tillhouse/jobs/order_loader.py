@@ -21,6 +21,7 @@ from tillhouse.retail.order_files import (
     current_orders,
 )
 from tillhouse.runtime import utc_now, written
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.stored_tables import StoredTable
 from tillhouse.sources.text_files import FileSet, list_files, read_lines
 
@@ -77,12 +78,12 @@ class OrderLoader:
         lines = read_lines(self._spark, self.waiting_files())
         return record_errors(after_header(lines), KEYED_ORDER_LAYOUT)
 
-    def run(self) -> None:
-        """Try every waiting file and audit the outcome."""
+    def run(self) -> DataFrame:
+        """Try every waiting file, and return the audit rows of this run."""
         files = self.waiting_files()
         log.info("%d files are waiting in %s", len(files), self._drop_folder)
         if not files:
-            return
+            return literal_table(self._spark, [], AUDIT_SCHEMA)
         run_no = len(self.audit.labels()) + 1
         records = parse_records(after_header(read_lines(self._spark, files)), KEYED_ORDER_LAYOUT)
         outcomes = written(self._outcomes(files, records), "file-outcomes")
@@ -92,7 +93,7 @@ class OrderLoader:
         batch = self.raw.append(accepted.select(*self.raw.schema.names), f"run-{run_no}")
         self.orders.merge(batch, _merge_in_file_order)
         stamps = {"run_no": F.lit(run_no), "loaded_at": time_literal(utc_now())}
-        self.audit.append(outcomes.withColumns(stamps), f"run-{run_no}")
+        return self.audit.append(outcomes.withColumns(stamps), f"run-{run_no}")
 
     def _outcomes(self, files: FileSet, records: DataFrame) -> DataFrame:
         # Stacking the names in gives a row to the files that have no records.

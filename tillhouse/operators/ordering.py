@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, as_column, quoted
 from tillhouse.runtime import checkpointed, measured, shuffle_width
 
-BLOCK = "_block"
+BLOCK, ROW = "_block", "_row"
 
-# monotonically_increasing_id holds the partition above these bits and a row count in them.
-_ROW_BITS = 33
+# The bits in which monotonically_increasing_id counts the rows of a partition.
+_ROW_MASK = 2**33 - 1
 
 
 def ascending(*columns: ColumnOrName) -> list[Column]:
@@ -32,36 +32,34 @@ def descending(*columns: ColumnOrName) -> list[Column]:
     return [as_column(column).desc_nulls_last() for column in columns]
 
 
-def _by_range(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def sort_evenly(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Like ``orderBy``, but rows that tie are not all sent to the same task."""
     # The partition a row came from breaks ties, so that equal rows can span several ranges.
-    width = shuffle_width(df.sparkSession)
     tagged = df.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(width, *order, "_origin").drop("_origin")
+    ranged = tagged.repartitionByRange(shuffle_width(df.sparkSession), *order, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
-def sort_evenly(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Like ``orderBy``, but rows that tie are not all sent to the same task."""
-    return _by_range(df, order).sortWithinPartitions(*order)
+def _numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK) + 1
+    return sort_evenly(df, order).withColumns({BLOCK: F.spark_partition_id(), ROW: row})
 
 
 def in_blocks(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number consecutive ranges of the order in ``BLOCK``, ready for windows within a block.
+    """Add each row's ``BLOCK`` and its ``ROW`` in that block, ready for windows within a block.
 
     Range bounds differ from one execution to the next, so checkpoint whatever is read twice.
     """
-    numbered = _by_range(df, order).withColumn(BLOCK, F.spark_partition_id())
-    return numbered.repartitionById(shuffle_width(df.sparkSession), BLOCK)
+    return _numbered(df, order).repartitionById(shuffle_width(df.sparkSession), BLOCK)
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order. The result's partitions are in that order."""
-    rows = checkpointed(sort_evenly(df, order).withColumn("_id", F.monotonically_increasing_id()))
-    block = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = dict(rows.groupBy(block).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[block]
-    position = start + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
-    return rows.select(position.alias(name), *map(quoted, df.columns))
+    rows = checkpointed(_numbered(df, order))
+    sizes = dict(rows.groupBy(BLOCK).count().collect())
+    before = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
+    rows_before = F.expr(f"array({', '.join(f'{count}L' for count in before)})")[F.col(BLOCK)]
+    return rows.select((rows_before + F.col(ROW)).alias(name), *map(quoted, df.columns))
 
 
 def with_ranks(
@@ -77,45 +75,47 @@ def with_ranks(
     ``<name>_position`` (ties ordered by ``tie_break``), ``<name>_rank`` and ``<name>_dense_rank``.
     """
     by_value = descending(value) if largest_first else ascending(value)
-    order = [*by_value, *tie_break]
-    rows = in_blocks(df, order)
+    by_block = Window.partitionBy(BLOCK).orderBy(*by_value)
+    rows = in_blocks(df, [*by_value, *tie_break]).withColumns(
+        {"_rank": F.rank().over(by_block), "_value_no": F.dense_rank().over(by_block)}
+    )
     for scope, group in scopes.items():
-        in_block = Window.partitionBy(BLOCK, *group)
-        rows = rows.withColumn(f"{scope}_position", F.row_number().over(in_block.orderBy(*order)))
-        rows = rows.withColumns(
-            {
-                f"{scope}_rank": F.rank().over(in_block.orderBy(*by_value)),
-                f"{scope}_dense_rank": F.dense_rank().over(in_block.orderBy(*by_value)),
-            }
-        )
-    local = ranked = checkpointed(rows)
+        rows = rows.withColumns(dict(zip(_rank_names(scope), _ranks_in_block(group))))
+    local = ranked = checkpointed(rows.drop(ROW, "_rank", "_value_no"))
     for scope, group in scopes.items():
         carried = _rank_carry(local, value, scope, group)
         # Without a group there is exactly one row per block.
         carried = measured(carried, "rank-carry") if group else F.broadcast(carried)
-        position, rank, dense = (f"{scope}_{kind}" for kind in ("position", "rank", "dense_rank"))
-        ranked = (
-            ranked.join(carried, F.struct(BLOCK, *group) == F.col("_part"))
-            .withColumns(
-                {
-                    position: F.col("_rows_before") + F.col(position),
-                    rank: F.when(F.col(rank) == 1, F.col("_first_rank")).otherwise(
-                        F.col("_rows_before") + F.col(rank)
-                    ),
-                    dense: F.col("_values_before") + F.col(dense),
-                }
-            )
-            .drop(*carried.columns)
+        position, rank, dense_rank = map(F.col, _rank_names(scope))
+        overall = (
+            F.col("_rows_before") + position,
+            F.when(rank == 1, F.col("_first_rank")).otherwise(F.col("_rows_before") + rank),
+            F.col("_values_before") + dense_rank,
         )
+        joined = ranked.join(carried, F.struct(BLOCK, *group) == F.col("_part"))
+        ranked = joined.withColumns(dict(zip(_rank_names(scope), overall))).drop(*carried.columns)
     return ranked.drop(BLOCK)
 
 
+def _rank_names(scope: str) -> list[str]:
+    return [f"{scope}_{kind}" for kind in ("position", "rank", "dense_rank")]
+
+
+def _ranks_in_block(group: Sequence[str]) -> list[Column]:
+    if not group:
+        return [F.col(ROW), F.col("_rank"), F.col("_value_no")]
+    # These two integers order the rows as the sort keys do, and are far cheaper to compare.
+    by_value = Window.partitionBy(BLOCK, *group).orderBy("_value_no")
+    by_row = by_value.orderBy("_value_no", ROW)
+    return [F.row_number().over(by_row), F.rank().over(by_value), F.dense_rank().over(by_value)]
+
+
 def _rank_carry(local: DataFrame, value: str, scope: str, group: Sequence[str]) -> DataFrame:
     """Per block and group: the rows and distinct values before it, and its first value's rank."""
-    rank = f"{scope}_rank"
+    _, rank, dense_rank = _rank_names(scope)
     parts = local.groupBy(BLOCK, *group).agg(
         F.count("*").alias("_rows"),
-        F.max(f"{scope}_dense_rank").alias("_values"),
+        F.max(dense_rank).alias("_values"),
         F.max(rank).alias("_last_rank"),
         F.min_by(value, rank).alias("_first"),
         F.max_by(value, rank).alias("_last"),
@@ -147,18 +147,17 @@ def fill_gaps(
     df: DataFrame, column: str, order: Sequence[Column], forward: str, backward: str
 ) -> DataFrame:
     """Add ``column`` with its nulls filled from the nearest value before, and the nearest after."""
-    in_block = Window.partitionBy(BLOCK).orderBy(*order)
+    in_block = Window.partitionBy(BLOCK).orderBy(ROW)
     rows = checkpointed(
         in_blocks(df, order).withColumns(
             {
-                "_row": F.row_number().over(in_block),
                 forward: F.coalesce(column, _nearest("lag", column).over(in_block)),
                 backward: F.coalesce(column, _nearest("lead", column).over(in_block)),
             }
         )
     )
     edges = rows.groupBy(BLOCK).agg(
-        F.max_by(forward, "_row").alias("_last"), F.min_by(backward, "_row").alias("_first")
+        F.max_by(forward, ROW).alias("_last"), F.min_by(backward, ROW).alias("_first")
     )
     blocks = Window.orderBy(BLOCK)
     per_block = edges.select(

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import BLOCK, ascending, in_blocks
+from tillhouse.operators.ordering import BLOCK, ROW, ascending, in_blocks
 from tillhouse.operators.skew import hot_values, is_among
 from tillhouse.runtime import checkpointed, measured
 
@@ -63,8 +63,7 @@ def with_running_total(df: DataFrame, key: str, period: str, value: str) -> Data
 def with_neighbours(df: DataFrame, key: str, order: Sequence[Column], value: str) -> DataFrame:
     """Add a row's ``position`` among its key's rows, and the ``previous`` and ``next`` value."""
 
-    def within(rows: DataFrame, *group: str) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*order)
+    def over(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns(
             {
                 "position": F.row_number().over(window).cast("bigint"),
@@ -74,10 +73,12 @@ def with_neighbours(df: DataFrame, key: str, order: Sequence[Column], value: str
         )
 
     def by_block(rows: DataFrame) -> DataFrame:
-        local = checkpointed(within(in_blocks(rows, [*ascending(key), *order]), BLOCK, key))
+        blocks = in_blocks(rows, [*ascending(key), *order])
+        local = checkpointed(over(blocks, Window.partitionBy(BLOCK, key).orderBy(ROW)).drop(ROW))
         return _stitch_neighbours(local, key, value)
 
-    return _by_key_size(df, key, lambda rows: within(rows, key), by_block)
+    whole_key = Window.partitionBy(key).orderBy(*order)
+    return _by_key_size(df, key, lambda rows: over(rows, whole_key), by_block)
 
 
 def _stitch_neighbours(local: DataFrame, key: str, value: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tillhouse.jobs.constrained_star import load_star
 from tillhouse.jobs.imputed_sales import export_imputed_sales
 from tillhouse.jobs.sales_mart import build_sales_mart
 from tillhouse.plans.sql_parts import AMOUNT_SQL, ORDERS_SQL
+from tillhouse.retail import star
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.dataset import read_table
 
@@ -70,6 +71,22 @@ STAR_CONSTRAINED_LOAD_SQL = f"""
 """
 
 
+def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's customer dimension: the distinct ids, names and home regions."""
+    return star.customer_dimension(read_table(spark, data_dir, "retail_customers"))
+
+
+CUSTOMER_DIMENSION_SQL = "SELECT DISTINCT customer_id, name, region FROM retail_customers"
+
+
+def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's product dimension: the distinct ids, names, categories and list prices."""
+    return star.product_dimension(read_table(spark, data_dir, "retail_products"))
+
+
+PRODUCT_DIMENSION_SQL = "SELECT DISTINCT product_id, product_name, category, price FROM retail_products"
+
+
 def _star_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     names = ("retail_orders", "retail_customers", "retail_products")
     return [read_table(spark, data_dir, name) for name in names]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_amount, ratio
+from tillhouse.jobs.regional_leaders import largest_orders
 from tillhouse.operators.ordering import ascending, fill_gaps, with_ranks
 from tillhouse.operators.windows import with_neighbours, with_running_total
 from tillhouse.plans.sql_parts import ORDERS_SQL
@@ -120,6 +121,19 @@ LATEST_ORDER_PER_CUSTOMER_SQL = f"""
 """
 
 
+def largest_orders_per_customer(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """The three largest orders of each customer."""
+    return largest_orders(read_table(spark, data_dir, "retail_orders"), count)
+
+
+LARGEST_ORDERS_PER_CUSTOMER_SQL = f"""
+    SELECT customer_id, order_id, amount,
+           CAST(row_number() OVER (PARTITION BY customer_id ORDER BY amount DESC, order_id) AS INTEGER)
+               AS position
+    FROM {ORDERS_SQL} WHERE customer_id IS NOT NULL QUALIFY position <= 3
+"""
+
+
 def order_date_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing order dates filled from the nearest dated order before, and after, in id order."""
     columns = ("order_id", "order_date", "source_file")

@@ -104,6 +104,16 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def payment_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each payment method occurs in the ledger, most frequent first."""
+    return profiling.value_counts(read_table(spark, data_dir, "payment_txns"), "payment")
+
+
+PAYMENT_METHOD_COUNTS_SQL = """
+    SELECT payment, count(*) AS row_count FROM payment_txns WHERE payment IS NOT NULL GROUP BY payment
+"""
+
+
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact rows per value of each grouping key of the orders, to reveal hot keys."""
     return profiling.key_frequencies(read_table(spark, data_dir, "retail_orders"), GROUPING_KEYS)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.api_ingest import USERS, ApiIngest, users_in
+from tillhouse.jobs.api_ingest import PAGE_SIZE, POSTS, USERS, ApiIngest, users_in
 from tillhouse.plans.sql_parts import json_integer, json_text, strict_json
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.api_clients import RecordedApi
+from tillhouse.sources.api_paging import fetch_pages, unanswered
 from tillhouse.sources.dataset import read_table
 
 # Asking a recording for a page that it lacks costs next to nothing, so its waves grow quickly.
@@ -62,6 +63,23 @@ API_PAGED_POSTS_SQL = f"""
 """
 
 
+def api_unanswered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites whose posts may be incomplete, each with the page that was never answered."""
+    api = RecordedApi(read_table(spark, data_dir, "api_responses"))
+    replies = fetch_pages(api, POSTS, api.sites(), PAGE_SIZE, **_REPLAY_WAVES)
+    return unanswered(replies).withColumnRenamed("arg", "page")
+
+
+API_UNANSWERED_PAGES_SQL = f"""
+    WITH RECURSIVE {_ANSWERS_SQL}, pages AS (FROM answers WHERE endpoint = '/posts'), asked AS (
+        SELECT DISTINCT site_id, CAST(1 AS BIGINT) AS arg FROM api_responses
+        UNION ALL
+        SELECT site_id, arg + 1 FROM asked JOIN pages USING (site_id, arg) WHERE len(items) >= 10
+    )
+    SELECT site_id, arg AS page FROM asked ANTI JOIN pages USING (site_id, arg)
+"""
+
+
 def api_post_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments on every post that paging reaches."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))

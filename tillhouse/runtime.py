@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row group is the least that a task can read, and repetitive rows would make a very long one.
+SCRATCH_GROUP_ROWS = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -49,7 +52,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table, which later steps read column by column."""
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.block.row.count.limit", SCRATCH_GROUP_ROWS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse.functions.json_values import elements_at
 from tillhouse.functions.text import is_blank
@@ -11,7 +12,7 @@ from tillhouse.operators.documents import with_document
 
 
 def read_records(
-    spark: SparkSession, path: str, schema: str | None = None, arrays: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, arrays: bool = False
 ) -> DataFrame:
     """Typed rows under a declared or inferred schema. A record that does not fit fails the read.
 

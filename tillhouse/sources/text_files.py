@@ -2,7 +2,7 @@
 
 A file's name is its path below the delivery folder. As everywhere in Spark, names that begin with
 ``_`` or ``.`` are hidden. A very large file may come in pieces, so that no single task has to
-write it: ``orders.csv`` is continued by ``orders.csv.from-line-1000001``, and so on.
+write it: ``orders.csv`` is continued by ``orders.csv.from-line-100001``, and so on.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tillhouse.sources.dataset import LINES_SCHEMA
 from tillhouse.sources.folders import Folder, OwnFolder, literal_path, require_inside
 from tillhouse.sources.literals import literal_table
 
-PIECE_LINES = 1_000_000
+PIECE_LINES = 100_000
 PIECE_MARK = ".from-line-"
 
 _PIECE_ENDING = re.escape(PIECE_MARK) + "([0-9]+)$"
