@@ -50,6 +50,12 @@ def no_broadcast(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def many_partitions(setting):
+    """Keeps Spark from merging the tiny partitions of a test into one."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

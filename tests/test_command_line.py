@@ -47,8 +47,9 @@ def test_the_warehouse_is_rebuilt_from_its_stage(spark, run, tmp_path, stored):
         assert "Desk, oak" in run("build-warehouse --stage ~/stage --warehouse ~/wh")
     assert [stored(f"wh/raw/{name}").count() for name in ("sales", "customers", "products")] == [2, 3, 1]
     assert_rows(stored("wh/curated/dim_customer"), [(7, "Ann", None), (7, "Ann", "")])
-    assert_rows(stored("wh/curated/dim_date"), [(date(2024, 3, 9), 2024, 3, 9)])
+    assert_rows(stored("wh/curated/dim_date"), [(date(2024, 3, 9), 2024, 3, 9), (None,) * 4])
     assert_rows(spark.table("top_products"), [(1, "Desk, oak", 21)])
+    assert_rows(stored("wh/reporting/top_products"), spark.table("top_products"))
 
 
 def test_the_order_loader_takes_a_configuration(run, tmp_path):

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_data import write_tables
 from tests.support import assert_rows, given_data
 from tillhouse.plans import profiles, storage
 from tillhouse.sources.dataset import read_table
@@ -50,6 +51,15 @@ def test_buyer_estimates_are_within_five_percent(spark, data_dir, orders):
         assert abs(row.buyers_estimate - exact) <= 0.05 * exact
 
 
+def test_a_large_estimate_is_close_and_unmoved_by_repeats(spark, tmp_path):
+    rows = [(None, 7 * customer, *[None] * 7, "file") for customer in range(9000)]
+    once, twice = (
+        profiles.distinct_buyers_approx(spark, write_tables(tmp_path / name, {"retail_orders": orders}))
+        for name, orders in (("once", rows), ("twice", rows[::-1] + rows))
+    )
+    assert once.first().buyers_estimate == twice.first().buyers_estimate == pytest.approx(9000, rel=0.05)
+
+
 def test_predicted_partition_sizes_are_those_of_a_real_shuffle(spark, data_dir, orders):
     profile = profiles.partition_size_profile(spark, data_dir).collect()
     for layout, rows in (("as_stored", orders), ("by_region", orders.repartition(8, "region"))):

@@ -10,7 +10,7 @@ from tests.support import assert_rows, write_files
 from tillhouse.functions.json_values import integer_at
 from tillhouse.sources.csv_files import PLAIN_CSV, CsvFormat
 from tillhouse.sources.dataset import LINES_SCHEMA
-from tillhouse.sources.json_files import read_documents, read_records
+from tillhouse.sources.json_files import read_documents, read_records, write_records
 from tillhouse.sources.parquet_files import publish, save_to_warehouse
 from tillhouse.sources.text_files import list_files, read_lines, write_lines
 
@@ -69,6 +69,13 @@ def test_json_files_are_read_typed_or_as_documents(spark, tmp_path, arrays):
     assert_rows(documents.select(integer_at("document", "$.customer.id")), [(1,), (2,)])
 
 
+def test_json_changes_no_value(spark, table, tmp_path):
+    moment = datetime(2024, 3, 10, 2, 30, 0, 123_456)
+    rows = table([(None, None), *((text, moment) for text in TEXTS)], "text string, at timestamp_ntz")
+    write_records(rows, str(tmp_path))
+    assert_rows(read_records(spark, str(tmp_path), rows.schema), rows)
+
+
 def test_an_invalid_json_file_is_named(spark, tmp_path):
     # The cut-off text is made up for the test.
     folder = write_files(tmp_path, {"cut.json": ['[{"id": 1},']})
@@ -84,6 +91,15 @@ def test_publishing_replaces_all_folders_and_keeps_null_keys(table, tmp_path, se
     assert len(list(tmp_path.glob("kind=*"))) == 3
 
 
+@pytest.mark.parametrize("write", [publish, PLAIN_CSV.write, write_records])
+def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path, write):
+    write_files(tmp_path, {"notes.txt": ["kept"]})
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "kept\n"
+
+
 def test_skipped_and_refused_writes_touch_nothing(spark, table, tmp_path):
     path, other = tmp_path / "t", table([(2,), (3,)], "id int")
     assert save_to_warehouse(table([(1,)], "id int"), str(path), "ignore").outcome == "created"

@@ -1,9 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, largest_share, plan_of
 from tillhouse.operators.joins import RepeatedKeyError, join_many_to_one, reconcile, spread_join
-from tillhouse.operators.skew import hot_values
+from tillhouse.operators.skew import hot_keys, row_salt
 
 
 @pytest.fixture
@@ -22,16 +24,24 @@ def details(spark):
     return spark.range(2000, numPartitions=4).select(key.alias("key"), F.col("id").alias("detail"))
 
 
-def test_hot_values_include_null(facts, details):
-    assert hot_values(facts, "key").keys() == {0, None}
-    assert 1 in hot_values(details, "key")
-    assert hot_values(facts.where("false"), "key") == {}
+def test_hot_keys_include_null(facts, details):
+    assert_rows(hot_keys(facts, "key").select("hot_key"), [(0,), (None,)])
+    assert 1 in dict(hot_keys(details, "key").collect())
+    assert hot_keys(details, "detail") is None
+    assert hot_keys(facts.where("false"), "key") is None
+
+
+def test_a_salt_does_not_depend_on_the_order_of_a_partition(facts):
+    salted = [rows.select("*", row_salt(rows)) for rows in (facts, facts.sortWithinPartitions("key"))]
+    assert_rows(*salted)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_has_the_rows_of_a_plain_join(facts, details, how, no_broadcast):
     joined = spread_join(facts, details, "key", how)
-    assert "_left_salt" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    plan = plan_of(joined)
+    assert re.search(r"SortMergeJoin \[key#\w+, _left_salt", plan)
+    assert all("_hot_key" in step for step in plan.splitlines() if "BroadcastHashJoin" in step)
     assert joined.columns == facts.join(details, "key", how).columns
     assert_rows(joined, facts.join(details, "key", how))
 

@@ -9,6 +9,8 @@ from tillhouse.operators import ordering, windows
 from tillhouse.operators.ordering import ascending, descending
 from tillhouse.operators.profiling import exact_quantiles
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 
 @pytest.fixture(params=[3, 19])
 def rows(request, spark, setting):

@@ -5,7 +5,7 @@ import sys
 import pytest
 
 from tests.support import assert_matches_sql, given_data, plan_of
-from tillhouse.operators.skew import hot_values
+from tillhouse.operators.skew import hot_keys
 from tillhouse.plans.catalog import reports
 from tillhouse.sources.dataset import read_table
 
@@ -40,7 +40,7 @@ def test_on_given_data(spark, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_without_broadcasts(spark, name, awkward_dir, no_broadcast):
+def test_on_awkward_data_planned_as_if_large(spark, name, awkward_dir, no_broadcast, many_partitions):
     check(spark, name, awkward_dir)
 
 
@@ -55,10 +55,10 @@ def test_on_awkward_data_without_broadcasts(spark, name, awkward_dir, no_broadca
         "star_constrained_load",
     ],
 )
-def test_with_a_hot_customer(spark, name, setting, no_broadcast):
+def test_with_a_hot_customer(spark, name, setting, no_broadcast, many_partitions):
     setting("spark.sql.shuffle.partitions", "24")
     data_dir = given_data("sf0.01")
-    assert hot_values(read_table(spark, data_dir, "retail_orders"), "customer_id")
+    assert hot_keys(read_table(spark, data_dir, "retail_orders"), "customer_id") is not None
     check(spark, name, data_dir)
 
 

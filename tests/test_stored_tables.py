@@ -41,6 +41,7 @@ def test_changes_without_a_condition_affect_every_row(stored):
     assert_rows(stored.update({"status": "x"}), [(1, "x"), (2, "x"), (3, "x")])
     stored.delete()
     assert (stored.read().count(), before.count()) == (0, 3)
+    assert len(stored.superseded()) == 2
 
 
 def test_a_change_that_fails_leaves_the_table_as_it_was(stored):
@@ -63,6 +64,10 @@ def test_a_merge_rewrites_only_the_slices_it_touches(spark, table, tmp_path):
     sliced.merge(table([], SCHEMA), newer)
     assert len(untouched) == 2 and untouched < set(sliced.read().inputFiles())
     assert_rows(sliced.read(), [(1, "new"), (2, "new"), *((key, "old") for key in (11, 41, -15, None))])
+    assert sliced.superseded() == []
+    sliced.merge(table([(11, "new"), (-15, "new")], SCHEMA), newer)
+    (first_write,) = sliced.superseded()
+    assert "/000000001." in first_write
 
 
 def test_one_upsert_equals_merging_batch_by_batch(table):

@@ -45,7 +45,7 @@ def _report(spark: SparkSession, name: str, data_dir: str, output: str | None) -
 
 def _build_warehouse(spark: SparkSession, stage: str, warehouse: str) -> None:
     """Rebuild the raw and curated tables from staged CSV files, and show the top products."""
-    build_warehouse(spark, stage, warehouse).top_products().show(truncate=False)
+    build_warehouse(spark, stage, warehouse).top_products.show(truncate=False)
 
 
 def _load_orders(spark: SparkSession, config: str, dry_run: bool) -> None:

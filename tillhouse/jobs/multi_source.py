@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.jobs.api_ingest import USERS, users_in
+from tillhouse.jobs.ledger_extract import TRANSACTION_COLUMNS
 from tillhouse.operators.cleaning import select_existing
 from tillhouse.operators.profiling import value_counts
 from tillhouse.operators.sets import stack_tagged
@@ -28,9 +29,6 @@ ORDER_FILE_SCHEMA = (
     "order_id bigint, customer_id bigint, product_id bigint, quantity int, price decimal(10,2),"
     " status string"
 )
-TRANSACTION_COLUMNS = (
-    "txn_id", "customer_id", "product", "amount", "status", "created_at", "updated_at"
-)
 
 
 @dataclass(frozen=True)

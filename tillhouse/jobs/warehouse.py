@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.numbers import money_sum
 from tillhouse.retail import star
 from tillhouse.sources.csv_files import FREE_TEXT_CSV, PLAIN_CSV
-from tillhouse.sources.parquet_files import publish_all
+from tillhouse.sources.parquet_files import publish, publish_all
 
 TOP_PRODUCTS_VIEW = "top_products"
 
@@ -29,25 +29,19 @@ STAGED_TABLES = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The curated tables as they are stored."""
+    """The curated tables and the report, as they are stored."""
 
     dim_customer: DataFrame
     dim_product: DataFrame
     dim_date: DataFrame
     fact_sales: DataFrame
-
-    def top_products(self, count: int = 5) -> DataFrame:
-        """The product names with the most revenue."""
-        revenue = self.fact_sales.groupBy("product_id").agg(
-            money_sum("total_amount").alias("revenue")
-        )
-        return star.best_product_names(revenue, self.dim_product, count)
+    top_products: DataFrame
 
 
 def build_warehouse(spark: SparkSession, stage: str, warehouse: str) -> Warehouse:
     """Rebuild every table from the CSV folders ``sales``, ``customers`` and ``products`` of a stage.
 
-    The session gains the view ``top_products`` over the new tables.
+    The five product names with the most revenue are stored too, and shown to SQL as ``top_products``.
     """
     staged = {
         name: form.read(spark, f"{stage}/{name}", schema)
@@ -60,6 +54,9 @@ def build_warehouse(spark: SparkSession, stage: str, warehouse: str) -> Warehous
         "dim_date": star.observed_dates(raw["sales"]),
         "fact_sales": star.sales_fact(raw["sales"], raw["products"]),
     }
-    built = Warehouse(**publish_all(spark, curated, f"{warehouse}/curated"))
-    built.top_products().createOrReplaceTempView(TOP_PRODUCTS_VIEW)
-    return built
+    tables = publish_all(spark, curated, f"{warehouse}/curated")
+    revenue = tables["fact_sales"].groupBy("product_id").agg(money_sum("total_amount").alias("revenue"))
+    best = star.best_product_names(revenue, tables["dim_product"])
+    report = publish(best, f"{warehouse}/reporting/{TOP_PRODUCTS_VIEW}")
+    report.createOrReplaceTempView(TOP_PRODUCTS_VIEW)
+    return Warehouse(**tables, top_products=report)

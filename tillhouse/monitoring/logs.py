@@ -45,7 +45,8 @@ def entries_per_level(lines: DataFrame) -> DataFrame:
 def number_fields(lines: DataFrame) -> DataFrame:
     """One row per ``name=number`` pair in any line, with the first time mentioned in that line."""
     others = [name for name in lines.columns if name != "line"]
-    pairs = lines.withColumn("first_time", F.regexp_substr("line", F.lit(_TIME))).select(
+    candidates = lines.where(F.col("line").contains("="))
+    pairs = candidates.withColumn("first_time", F.regexp_substr("line", F.lit(_TIME))).select(
         *others,
         "first_time",
         F.posexplode(F.regexp_extract_all("line", F.lit(_PAIR), 0)).alias("index", "pair"),

@@ -35,10 +35,9 @@ def align_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     layouts = names.select("file_name", indexes.cast("array<int>").alias("indexes"))
     body = lines.where("line_no > 1").select("file_name", "line")
     placed = spread_join(body, measured(layouts, "headers"), "file_name", right_is_unique=True)
-    values = F.array(*(_value(F.get("indexes", place)) for place in range(len(columns))))
-    return compute_once(_with_fields(placed), "values", values).select(
-        "file_name", *(F.get("values", place).alias(name) for place, name in enumerate(columns))
-    )
+    texts = F.array(*(_stripped(F.get("indexes", place)) for place in range(len(columns))))
+    values = (null_if_empty(F.get("texts", place)).alias(name) for place, name in enumerate(columns))
+    return compute_once(_with_fields(placed), "texts", texts).select("file_name", *values)
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def read_inferred(lines: DataFrame, file_name: str) -> DataFrame:
         raise ValueError(f"{file_name} has no readable header")
     require_distinct([column.column_name for column in columns])
     texts = _with_fields(of_file.where("line_no > 1")).select(
-        *(_value(F.lit(column.position - 1)).alias(column.column_name) for column in columns)
+        *(null_if_empty(_stripped(column.position - 1)).alias(column.column_name) for column in columns)
     )
     return coerce_types(texts, {column.column_name: column.inferred_type for column in columns})
 
@@ -109,5 +108,5 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return compute_once(lines, "fields", split_csv("line")).where(F.isnotnull("fields"))
 
 
-def _value(index: Column) -> Column:
-    return null_if_empty(strip(F.get("fields", index)))
+def _stripped(index: Column | int) -> Column:
+    return strip(F.get("fields", index))

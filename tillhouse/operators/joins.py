@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import recode
-from tillhouse.operators.skew import hot_values, is_among, row_salt
-from tillhouse.runtime import fits_broadcast, measured, shuffle_width
+from tillhouse.operators.skew import hot_keys, row_salt, with_part_count
+from tillhouse.runtime import fits_broadcast, shuffle_width
 
-_LEFT_SALT, _RIGHT_SALT, _MATCHED = "_left_salt", "_right_salt", "_matched"
+_LEFT_SALT, _RIGHT_SALT, _PARTS, _MATCHED = "_left_salt", "_right_salt", "_parts", "_matched"
 _SPREAD_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -46,31 +44,29 @@ def spread_join(
     # A hot combination of keys implies a hot value of the first, so salting that one is enough.
     lead = keys[0]
     right = right.where(F.col(lead).isNotNull())
-    left_parts = hot_values(left, lead)
-    right_parts = {} if right_is_unique else hot_values(right, lead)
-    if left_parts:
-        left, right = _salt(left, right, lead, left_parts, _LEFT_SALT)
+    hot_on_left = hot_keys(left, lead)
+    hot_on_right = None if right_is_unique else hot_keys(right, lead)
+    if hot_on_left is not None:
+        left, right = (side.drop(_PARTS) for side in _salt(left, right, lead, hot_on_left, _LEFT_SALT))
         keys.append(_LEFT_SALT)
-    if not right_parts:
+    if hot_on_right is None:
         return left.join(right, keys, how).drop(_LEFT_SALT)
 
-    right, left = _salt(right, left, lead, right_parts, _RIGHT_SALT)
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, _RIGHT_SALT], how)
+    right, left = _salt(right, left, lead, hot_on_right, _RIGHT_SALT)
+    joined = left.join(right.withColumnRenamed(_PARTS, _MATCHED), [*keys, _RIGHT_SALT], how)
     # A left row with a key that is hot on the right has a match, if not in each of the parts.
-    spare_copy = F.col(_MATCHED).isNull() & is_among(lead, right_parts)
-    return joined.where(~spare_copy).drop(_LEFT_SALT, _RIGHT_SALT, _MATCHED)
+    spare_copy = F.isnull(_MATCHED) & (F.col(_PARTS) > 1)
+    return joined.where(~spare_copy).drop(_LEFT_SALT, _RIGHT_SALT, _PARTS, _MATCHED)
 
 
 def _salt(
-    scattered: DataFrame, copied: DataFrame, key: str, parts: dict[Any, int], name: str
+    scattered: DataFrame, copied: DataFrame, key: str, hot: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    by_value = {value: count for value, count in parts.items() if value is not None}
-    part_count = F.when(F.col(key).isNull(), parts.get(None, 1)).otherwise(
-        F.coalesce(recode(key, by_value), F.lit(1))
-    )
+    one_part = F.pmod(row_salt(scattered), _PARTS).cast("int")
+    every_part = F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1))
     return (
-        scattered.withColumn(name, F.pmod(row_salt(scattered), part_count).cast("int")),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), part_count - 1))),
+        with_part_count(scattered, key, hot, _PARTS).withColumn(name, one_part),
+        with_part_count(copied, key, hot, _PARTS).withColumn(name, every_part),
     )
 
 
@@ -109,14 +105,20 @@ def join_many_to_one(
     return spread_join(left, right, keys, how, right_is_unique=True)
 
 
+def key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each key of either table, null included, with its number of ``lefts`` and of ``rights``.
+
+    This compares two tables' keys in one aggregation, where a hot key costs one row per task.
+    """
+    tagged = left.select(key, F.lit(True).alias("_on_left")).union(right.select(key, F.lit(False)))
+    on_left = F.col("_on_left")
+    return tagged.groupBy(key).agg(F.count_if(on_left).alias("lefts"), F.count_if(~on_left).alias("rights"))
+
+
 def join_cardinality(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row with the size of each kind of join, worked out from key counts without joining."""
-    tagged = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
-    per_key = tagged.groupBy(key).agg(
-        F.count_if("on_left").alias("lefts"), F.count_if(~F.col("on_left")).alias("rights")
-    )
     lefts, rights, is_null = F.col("lefts"), F.col("rights"), F.col(key).isNull()
-    totals = per_key.agg(
+    totals = key_counts(left, right, key).agg(
         F.sum(F.when(~is_null, lefts * rights)).alias("pairs"),
         F.sum(F.when(is_null, lefts * rights)).alias("null_pairs"),
         F.sum(F.when(is_null | (rights == 0), lefts)).alias("lone_lefts"),
@@ -144,8 +146,7 @@ def complete_grid(cells: DataFrame, rows: DataFrame, columns: DataFrame) -> Data
     (row_label,), (column_label,) = rows.columns, columns.columns
     strips = shuffle_width(cells.sparkSession)
     in_strips = columns.withColumn("_strip", F.pmod(F.xxhash64(column_label), F.lit(strips)))
-    in_strips = measured(in_strips, "grid-columns")
     used = in_strips.agg(F.collect_set("_strip")).scalar()
     asking = rows.withColumn("_strips", used).select(row_label, F.explode("_strips").alias("_strip"))
-    grid = spread_join(asking, in_strips, "_strip", right_is_unique=True).drop("_strip")
+    grid = asking.repartition(strips, row_label, "_strip").join(in_strips, "_strip").drop("_strip")
     return grid.join(cells, [row_label, column_label], "left")

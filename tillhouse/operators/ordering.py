@@ -1,6 +1,6 @@
 """Positions, ranks and gap filling over a whole table, without a single-task window.
 
-All of them cut the sorted table into blocks, one per shuffle partition, and work inside each
+All of them cut the sorted table into blocks, at most one per shuffle partition, and work inside each
 block in parallel. What a block needs to know about its neighbours comes from a summary with one
 row per block. Runs of equal rows are cut too, so no value can overload a block.
 """
@@ -183,7 +183,7 @@ def top(df: DataFrame, order: Sequence[Column], count: int, name: str = "positio
 
 
 def page(
-    df: DataFrame, order: Sequence[Column], offset: int, limit: int, shallow_rows: int = 10_000
+    df: DataFrame, order: Sequence[Column], offset: int, limit: int, shallow_rows: int = 1000
 ) -> DataFrame:
     """The rows at positions ``offset + 1`` to ``offset + limit``, with that ``position``.
 

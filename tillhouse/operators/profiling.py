@@ -73,7 +73,7 @@ def exact_quantiles(df: DataFrame, quantiles: Mapping[str, float] = QUARTILES) -
     histogram = written(
         values.groupBy("column_name", "value")
         .agg(F.count("*").alias("rows"))
-        .repartitionByRange(shuffle_width(df.sparkSession), "column_name", "value")
+        .repartitionByRange("column_name", "value")
         .withColumn("block", F.spark_partition_id()),
         "histogram",
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,21 @@ def stack_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
 
 
+def thin_repeats(df: DataFrame) -> DataFrame:
+    """Drop identical rows that lie close together, without a shuffle or any state.
+
+    Deduplication in a stream has no map-side step. This one keeps a flood of copies of one row
+    from all travelling to the same task. The columns must not be nested.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return df.mapInArrow(thin, df.schema.toNullable())
+
+
 def one_row_per_key(df: DataFrame, keys: Sequence[str], copies: str = "copies") -> DataFrame:
     """One whole row for each key, and the number of rows it stands for.
 

@@ -1,11 +1,7 @@
-"""Finding the values that would overload one task, and spreading their rows."""
+"""Finding the keys that would overload one task, and spreading their rows."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,39 +11,33 @@ from tillhouse.runtime import shuffle_width
 
 PROBE_SHARE = 0.01
 MIN_PROBE_HITS = 5
+PARTS_PER_PARTITION = 4
 
 
-def hot_values(df: DataFrame, key: str) -> dict[Any, int]:
-    """The values of ``key`` that would fill more than an average shuffle partition.
+def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """The values of ``key`` that would fill more than an average shuffle partition, if any.
 
-    Each maps to the number of parts that makes it harmless; null is a value too. There are
-    fewer such values than partitions. They are estimated from a probe of the rows, and the
-    estimate only steers how work is divided: no result depends on it.
+    Each ``hot_key``, which may be null, comes with the number of ``parts`` that makes it harmless.
+    There are necessarily fewer of them than partitions. They are estimated from a probe of the
+    rows, and the estimate only steers how work is divided: no result depends on it.
     """
-    width = shuffle_width(df.sparkSession)
-    heaviest = (
-        df.select(F.col(key).alias("value"))
-        .sample(PROBE_SHARE, seed=0)
-        .rollup("value")
-        .agg(F.count("*").alias("hits"), F.grouping("value").alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("hits"))
-        .take(width + 1)
+    spark = df.sparkSession
+    hits = df.select(F.col(key).alias("hot_key")).sample(PROBE_SHARE, seed=0).groupBy("hot_key").count()
+    partitions_filled = F.col("count") * shuffle_width(spark) / hits.agg(F.sum("count")).scalar()
+    hot = (
+        hits.where(F.col("count") >= MIN_PROBE_HITS)
+        .select("hot_key", F.ceil(partitions_filled * PARTS_PER_PARTITION).cast("int").alias("parts"))
+        .where(F.col("parts") > PARTS_PER_PARTITION)
     )
-    if not heaviest:
-        return {}
-    per_partition = heaviest[0].hits / width
-    return {
-        row.value: math.ceil(4 * row.hits / per_partition)
-        for row in heaviest[1:]
-        if row.hits > per_partition and row.hits >= MIN_PROBE_HITS
-    }
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
-def is_among(key: str, values: Iterable[Any]) -> Column:
-    """Whether the key is one of the values, which may include null. Never null itself."""
-    values = list(values)
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+def with_part_count(df: DataFrame, key: str, hot: DataFrame, name: str) -> DataFrame:
+    """Add the number of parts for each row's key, from :func:`hot_keys`; it is 1 unless the key is hot."""
+    listed = F.broadcast(hot.toDF("_hot_key", name))
+    marked = df.join(listed, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    return marked.drop("_hot_key").withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def row_salt(df: DataFrame) -> Column:

@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.ordering import BLOCK, ROW, ascending, in_blocks
-from tillhouse.operators.skew import hot_values, is_among
+from tillhouse.operators.skew import hot_keys, with_part_count
 from tillhouse.runtime import checkpointed, measured
 
 Step = Callable[[DataFrame], DataFrame]
@@ -54,8 +55,9 @@ def with_running_total(df: DataFrame, key: str, period: str, value: str) -> Data
     def by_period(rows: DataFrame) -> DataFrame:
         sums = rows.groupBy(key, period).agg(F.sum(value).alias(value), F.count(value).alias("_n"))
         per_period = sums.select(F.struct(key, period).alias("_period"), *totals(F.sum("_n")))
-        same_period = F.struct(key, period) == F.col("_period")
-        return rows.join(measured(per_period, "period-totals"), same_period).drop("_period")
+        keyed = rows.withColumn("_period", F.struct(key, period))
+        joined = spread_join(keyed, measured(per_period, "period-totals"), "_period", right_is_unique=True)
+        return joined.drop("_period")
 
     return _by_key_size(df, key, lambda rows: rows.select("*", *totals(F.count(value))), by_period)
 
@@ -108,8 +110,9 @@ def _stitch_neighbours(local: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _by_key_size(df: DataFrame, key: str, ordinary: Step, hot: Step) -> DataFrame:
-    hot_keys = hot_values(df, key)
-    if not hot_keys:
+    found = hot_keys(df, key)
+    if found is None:
         return ordinary(df)
-    is_hot = is_among(key, hot_keys)
-    return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
+    marked = with_part_count(df, key, found, "_parts")
+    small, large = (marked.where(size).drop("_parts") for size in ("_parts = 1", "_parts > 1"))
+    return ordinary(small).unionByName(hot(large))

@@ -79,14 +79,6 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_DIMENSION_SQL = "SELECT DISTINCT customer_id, name, region FROM retail_customers"
 
 
-def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's product dimension: the distinct ids, names, categories and list prices."""
-    return star.product_dimension(read_table(spark, data_dir, "retail_products"))
-
-
-PRODUCT_DIMENSION_SQL = "SELECT DISTINCT product_id, product_name, category, price FROM retail_products"
-
-
 def _star_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     names = ("retail_orders", "retail_customers", "retail_products")
     return [read_table(spark, data_dir, name) for name in names]

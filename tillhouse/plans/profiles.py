@@ -67,10 +67,12 @@ def price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct buyers per region and month, without shuffling the customer ids."""
     sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS)
+    # A sketch's estimate depends on the order of its rows until it has been through a union.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         read_table(spark, data_dir, "retail_orders")
         .groupBy("region", F.trunc("order_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("order_rows"), F.hll_sketch_estimate(sketch).alias("buyers_estimate"))
+        .agg(F.count("*").alias("order_rows"), estimate.alias("buyers_estimate"))
     )
 
 

@@ -13,6 +13,7 @@ from tillhouse.functions.numbers import line_amount
 from tillhouse.jobs.high_water import IncrementalExtract, Replica
 from tillhouse.jobs.revenue_summary import RevenueSummary
 from tillhouse.operators.changes import delete_rows
+from tillhouse.operators.joins import key_counts
 from tillhouse.operators.ordering import ascending
 from tillhouse.operators.sets import stack
 from tillhouse.plans.sql_parts import ORDERS_SQL, SALES_FACT_SQL, real_time
@@ -133,9 +134,9 @@ def order_table_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "customer_id", "product_id", "price", "quantity", "status"
     )
     table = StoredTable(spark, scratch_folder(spark, "orders"), orders.schema)
-    known = table.replace(orders).select("order_id").distinct()
-    paid = read_table(spark, data_dir, "payment_txns").select("order_id").dropna().distinct()
-    table.append(paid.join(known, "order_id", "left_anti").withColumn("status", F.lit("pending")))
+    payments = read_table(spark, data_dir, "payment_txns")
+    unknown = key_counts(table.replace(orders), payments, "order_id").where("lefts = 0").dropna()
+    table.append(unknown.select("order_id", F.lit("pending").alias("status")))
     table.update({"quantity": 1}, where=F.col("quantity") < 1)
     return table.delete(where=F.col("status") == "cancelled")
 

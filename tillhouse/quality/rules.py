@@ -16,7 +16,7 @@ from tillhouse.functions.numbers import is_number
 from tillhouse.functions.parsing import parse_date
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.cleaning import missing_flags
-from tillhouse.operators.joins import with_presence
+from tillhouse.operators.joins import key_counts, with_presence
 
 WHOLE_TABLE = "*"
 
@@ -183,9 +183,9 @@ class FoundIn(ValueRule):
         return with_presence(df, self._keys(), self.column, name).withColumn(name, ~F.col(name))
 
     def offenders(self, df: DataFrame) -> DataFrame:
-        # Both sides are reduced to one row per value first, so a hot value is one row in the join.
-        orphans = self._counted(df).join(self._keys().distinct(), self.column, "left_anti")
-        return self._as_text(orphans)
+        counts = key_counts(df, self._keys(), self.column)
+        orphans = counts.where((F.col("lefts") > 0) & (F.isnull(self.column) | (F.col("rights") == 0)))
+        return self._as_text(orphans.withColumnRenamed("lefts", "row_count"))
 
     def _keys(self) -> DataFrame:
         return self.parent.select(F.col(self.parent_column or self.column).alias(self.column))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sets import stack
 from tillhouse.quality.rules import FoundIn, RowCount, RowRule, Rule, ValueRule
+from tillhouse.sources.literals import literal_table
 
 EXAMPLE_LENGTH = 60
 
+_RULE_SCHEMA = "rule_no int, table_name string, rule string, column_name string, problem string"
+_FINDING_COLUMNS = ("rule_no", "fails", "rows", "examples")
+
 
 @dataclass(frozen=True)
 class TableRules:
@@ -28,19 +32,31 @@ def evaluate(tables: Iterable[TableRules]) -> DataFrame:
 
     The detail is ``OK``, or says what is wrong and shows up to two offending values.
     """
-    results = []
+    listed, findings = [], []
     for table in tables:
-        in_one_scan = [rule for rule in table.rules if isinstance(rule, RowRule | RowCount)]
-        if in_one_scan:
-            results.append(_scan_results(table, in_one_scan))
-        results += [
-            _offender_result(table, rule)
-            for rule in table.rules
-            if not isinstance(rule, RowRule | RowCount)
-        ]
-    if not results:
+        rules = dict(enumerate(table.rules, start=len(listed)))
+        listed += [(no, table.name, rule.name, rule.column, rule.problem) for no, rule in rules.items()]
+        scanned = {no: rule for no, rule in rules.items() if isinstance(rule, RowRule | RowCount)}
+        if scanned:
+            findings.append(_scan(table.rows, scanned))
+        findings += [_sum_up(rules[no].offenders(table.rows), no) for no in rules if no not in scanned]
+    if not findings:
         raise ValueError("there are no rules to evaluate")
-    return stack(results)
+
+    passed = F.col("fails") == 0
+    examples = F.array_distinct(F.array_compact("examples"))
+    shortened = F.transform(examples, lambda example: example.substr(1, EXAMPLE_LENGTH))
+    such_as = F.when(F.size(examples) > 0, F.to_json(shortened))
+    complaint = F.concat_ws(", such as ", F.format_string("%d rows %s", "rows", "problem"), such_as)
+    names = literal_table(findings[0].sparkSession, listed, _RULE_SCHEMA)
+    return stack(findings).join(F.broadcast(names), "rule_no").select(
+        "table_name",
+        "rule",
+        "column_name",
+        passed.alias("passed"),
+        "fails",
+        F.when(passed, "OK").otherwise(complaint).alias("detail"),
+    )
 
 
 def offending_values(tables: Iterable[TableRules], kinds: type | tuple = ValueRule) -> DataFrame:
@@ -64,25 +80,32 @@ def with_failed_columns(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return flagged.select(*df.columns, failed.alias("failed_columns"))
 
 
-def _scan_results(table: TableRules, rules: Sequence[RowRule | RowCount]) -> DataFrame:
-    flags, results = {}, []
-    for index, rule in enumerate(rules):
+def _scan(rows: DataFrame, rules: Mapping[int, RowRule | RowCount]) -> DataFrame:
+    """The findings of all rules that one pass over the rows can judge."""
+    flags, findings = {}, []
+    for number, rule in rules.items():
         if isinstance(rule, RowCount):
-            fails = rule.is_broken_by(F.count("*")).cast("bigint")
-            results.append(_result(table, rule, fails, _complaint(rule, F.count("*"))))
+            size = F.count("*")
+            findings.append(_finding(number, rule.is_broken_by(size).cast("bigint"), size, F.lit(None)))
         else:
-            broken = f"_broken_{index}"
-            flags[broken] = rule.is_broken(table.rows)
-            complaint = _complaint(rule, F.count_if(broken), F.when(F.col(broken), F.col(rule.column)))
-            results.append(_result(table, rule, F.count_if(broken), complaint))
-    listed = table.rows.withColumns(flags).agg(F.array(*results).alias("results"))
-    return listed.select(F.inline("results"))
+            broken = f"_broken_{number}"
+            flags[broken] = rule.is_broken(rows)
+            fails = F.count_if(broken)
+            findings.append(_finding(number, fails, fails, F.when(F.col(broken), F.col(rule.column))))
+    listed = rows.withColumns(flags).agg(F.array(*findings).alias("findings"))
+    return listed.select(F.inline("findings")).toDF(*_FINDING_COLUMNS)
 
 
-def _offender_result(table: TableRules, rule: ValueRule) -> DataFrame:
+def _sum_up(offenders: DataFrame, number: int) -> DataFrame:
     fails = F.coalesce(F.sum("row_count"), F.lit(0))
-    result = _result(table, rule, fails, _complaint(rule, fails, F.col("bad_value")))
-    return rule.offenders(table.rows).agg(result.alias("result")).select("result.*")
+    found = offenders.agg(_finding(number, fails, fails, F.col("bad_value")).alias("finding"))
+    return found.select("finding.*").toDF(*_FINDING_COLUMNS)
+
+
+def _finding(number: int, fails: Column, rows: Column, offender: Column) -> Column:
+    # The least and the greatest offender need constant memory and are the same in every run.
+    examples = F.array(F.min(offender), F.max(offender)).cast("array<string>")
+    return F.struct(F.lit(number), fails, rows, examples)
 
 
 def _identity(table: TableRules, rule: Rule) -> list[Column]:
@@ -91,24 +114,3 @@ def _identity(table: TableRules, rule: Rule) -> list[Column]:
         F.lit(rule.name).alias("rule"),
         F.lit(rule.column).alias("column_name"),
     ]
-
-
-def _result(table: TableRules, rule: Rule, fails: Column, complaint: Column) -> Column:
-    passed = fails == 0
-    return F.struct(
-        *_identity(table, rule),
-        passed.alias("passed"),
-        fails.alias("fails"),
-        F.when(passed, "OK").otherwise(complaint).alias("detail"),
-    )
-
-
-def _complaint(rule: Rule, rows: Column, offender: Column | None = None) -> Column:
-    what = F.concat(rows.cast("string"), F.lit(f" rows {rule.problem}"))
-    if offender is None:
-        return what
-    # The least and the greatest offender need constant memory and are the same in every run.
-    ends = (end(offender).cast("string").substr(1, EXAMPLE_LENGTH) for end in (F.min, F.max))
-    examples = F.array_distinct(F.array_compact(F.array(*ends)))
-    such_as = F.when(F.size(examples) > 0, F.to_json(examples))
-    return F.concat_ws(", such as ", what, such_as)

@@ -31,8 +31,8 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 
 def observed_dates(orders: DataFrame) -> DataFrame:
-    """Each date on which something was ordered, with its year, month and day."""
-    days = orders.select("order_date").where(F.isnotnull("order_date")).distinct()
+    """Each order date that occurs, null included, with its year, month and day."""
+    days = orders.select("order_date").distinct()
     return days.select(
         "order_date",
         F.year("order_date").alias("year"),

@@ -67,8 +67,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session gives to a shuffle, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder, or the entry of that name in it, exists."""
         return self._files.exists(self._at(name))
 
+    def is_empty(self) -> bool:
+        """Whether this existing location is a folder without entries."""
+        return not self._files.listStatusIterator(self._at("")).hasNext()
+
     def create(self, name: str = "") -> None:
         """Make the folder, or a subfolder, unless it is there."""
         self._files.mkdirs(self._at(name))
@@ -82,6 +86,13 @@ class OwnFolder(Folder):
         self._files.delete(self._at(name), True)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a write replace anything but the finished or unfinished output of an earlier write."""
+    folder = Folder(spark, path)
+    if folder.exists() and not folder.glob("{_SUCCESS,_temporary}") and not folder.is_empty():
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+
+
 def require_inside(name: str) -> None:
     """Refuse a relative name that would lead out of its folder."""
     if name.startswith("/") or ".." in name.split("/"):

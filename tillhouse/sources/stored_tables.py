@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered subfolder and counts only once Spark has marked it complete, so
 a reader never sees half a change and nothing is overwritten. A table has one writer at a time.
-Subfolders that a later write has superseded are left for the storage's retention rules.
+Nothing is deleted either: ``superseded`` lists the subfolders that housekeeping may remove.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from typing import Any, NamedTuple
 
@@ -33,7 +34,7 @@ class _Write(NamedTuple):
         return ".".join(self)
 
 
-class _WriteFolders:
+class _WriteFolders(ABC):
     """The complete writes under a table's path, and how to add one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str) -> None:
@@ -41,6 +42,15 @@ class _WriteFolders:
         self.schema = as_schema(schema)
         self._folder = Folder(spark, path)
 
+    def superseded(self) -> list[str]:
+        """The paths of the complete writes that the table no longer needs."""
+        needed = self._needed()
+        return [f"{self._folder.path}/{write.name}" for write in self._writes() if write.name not in needed]
+
+    @abstractmethod
+    def _needed(self) -> set[str]:
+        """The names of the writes that the table still depends on."""
+
     def _writes(self) -> list[_Write]:
         markers = self._folder.glob("*.*.*.*/_SUCCESS")
         return [_Write(*marker.split("/")[0].split(".")) for marker in markers]
@@ -64,9 +74,9 @@ class _WriteFolders:
 class StoredTable(_WriteFolders):
     """A table that is appended to or replaced as a whole."""
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The current rows, or those under one label. Later writes do not affect the result."""
-        return self._read([w.name for w in self._current() if label in (None, w.label)])
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the result."""
+        return self._read([write.name for write in self._current()])
 
     def labels(self) -> set[str]:
         """The labels of all complete writes so far, superseded ones included."""
@@ -92,6 +102,10 @@ class StoredTable(_WriteFolders):
         """Remove the rows that meet the condition, or every row."""
         return self.replace(delete_rows(self.read(), where))
 
+    def _needed(self) -> set[str]:
+        # A label is the only record that its batch was ever applied.
+        return {write.name for write in self._current()} | {w.name for w in self._writes() if w.label}
+
     def _current(self) -> list[_Write]:
         current: dict[str, _Write] = {}
         for write in self._writes():
@@ -129,13 +143,19 @@ class SlicedTable(_WriteFolders):
         return self._read(self._current().values())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the slices that hold the changed keys by ``combine(their rows, changes)``."""
+        """Replace the slices that hold the changed keys by ``combine(their rows, changes)``.
+
+        ``combine`` inserts and updates; it must not leave a slice empty.
+        """
         touched = {f"slice={row[0]}" for row in changes.select(self._slice).distinct().collect()}
         if touched:
             stored = self._read([name for key, name in self._current().items() if key in touched])
             merged = conform(combine(stored, changes), self.schema).withColumn("slice", self._slice)
             self._write(merged.hint("rebalance", "slice"), "merge", "", "slice")
 
+    def _needed(self) -> set[str]:
+        return {name.split("/")[0] for name in self._current().values()}
+
     def _current(self) -> dict[str, str]:
         complete = {write.name for write in self._writes()}
         found = (name.split("/") for name in self._folder.glob("*/slice=*"))

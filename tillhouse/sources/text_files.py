@@ -89,7 +89,12 @@ def file_name_of(address: Column, root: str) -> Column:
     """The name of a file below ``root``, from the address that Spark reports for one of its pieces."""
     path = F.regexp_replace(address, f"{_SCHEME_AND_HOST}|{_PIECE_ENDING}", "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
+    # Most addresses are simply the root and the name, which is far cheaper to see than to decode.
+    is_plain = address.startswith(f"{root}/") & ~address.contains("%")
+    plain_name = F.substring_index(F.substr(address, F.lit(len(root) + 2)), PIECE_MARK, 1)
+    return F.when(is_plain, plain_name).otherwise(
+        F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
+    )
 
 
 def read_lines(spark: SparkSession, files: FileSet) -> DataFrame:
@@ -165,7 +170,7 @@ def write_lines(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -
     )
     names = {
         f"{drafts.name}/{part}": unquote(dirname(part).removeprefix("files/piece="))
-        for part in list_files(spark, drafts.path).names
+        for part in drafts.glob("files/piece=*/part-*")
     }
     for name in names.values():
         require_inside(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.monitoring.errors import standard_severity
+from tillhouse.operators.sets import thin_repeats
 from tillhouse.sources.literals import as_schema
 from tillhouse.streaming.runner import run_stream
 
@@ -31,7 +32,8 @@ class ErrorDelivery:
 
     def run(self, errors: DataFrame, every: str | None = None) -> None:
         """Continue from the saved ids over a stream of error events."""
-        messages = errors.withColumn("severity", standard_severity()).select(*self._schema.names)
+        sent = thin_repeats(errors.select(*self._schema.names))
+        messages = sent.withColumn("severity", standard_severity())
         if self._horizon is None:
             fresh = messages.dropDuplicates(["message_id"])
         else:
