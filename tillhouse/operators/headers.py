@@ -18,7 +18,7 @@ from tillhouse.functions.text import identifier, matches, null_if_empty, snake_c
 from tillhouse.operators.cleaning import coerce_types, compute_once, require_distinct
 from tillhouse.operators.documents import explode_numbered
 from tillhouse.operators.joins import spread_join
-from tillhouse.runtime import measured
+from tillhouse.runtime import measured, on_all_cores
 
 # The types a single value can have, from narrow to wide.
 _INTEGER, _DOUBLE, _DATE, _STRING = range(4)
@@ -33,8 +33,7 @@ def align_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = _headers(lines).select("file_name", F.transform("fields", snake_case).alias("names"))
     indexes = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
     layouts = names.select("file_name", indexes.cast("array<int>").alias("indexes"))
-    body = lines.where("line_no > 1").select("file_name", "line")
-    placed = spread_join(body, measured(layouts, "headers"), "file_name", right_is_unique=True)
+    placed = spread_join(_records(lines), measured(layouts, "headers"), "file_name", right_is_unique=True)
     texts = F.array(*(_stripped(F.get("indexes", place)) for place in range(len(columns))))
     values = (null_if_empty(F.get("texts", place)).alias(name) for place, name in enumerate(columns))
     return compute_once(_with_fields(placed), "texts", texts).select("file_name", *values)
@@ -45,12 +44,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
     The types are ``bigint``, ``double``, ``date`` and ``string``. Every line is looked at.
     """
-    cells = explode_numbered(
-        _with_fields(lines.where("line_no > 1")).select("file_name", "fields"),
-        "fields",
-        "position",
-        "text",
-    )
+    cells = explode_numbered(_with_fields(_records(lines)), "fields", "position", "text")
     value = F.col("value")
     kind = first_match(
         [
@@ -94,7 +88,7 @@ def read_inferred(lines: DataFrame, file_name: str) -> DataFrame:
     if not columns:
         raise ValueError(f"{file_name} has no readable header")
     require_distinct([column.column_name for column in columns])
-    texts = _with_fields(of_file.where("line_no > 1")).select(
+    texts = _with_fields(_records(of_file)).select(
         *(null_if_empty(_stripped(column.position - 1)).alias(column.column_name) for column in columns)
     )
     return coerce_types(texts, {column.column_name: column.inferred_type for column in columns})
@@ -104,6 +98,10 @@ def _headers(lines: DataFrame) -> DataFrame:
     return _with_fields(lines.where("line_no = 1")).select("file_name", "fields")
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    return on_all_cores(lines.where("line_no > 1").select("file_name", "line"))
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     return compute_once(lines, "fields", split_csv("line")).where(F.isnotnull("fields"))
 

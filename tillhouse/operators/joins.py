@@ -11,6 +11,7 @@ from tillhouse.operators.skew import hot_keys, row_salt, with_part_count
 from tillhouse.runtime import fits_broadcast, shuffle_width
 
 _LEFT_SALT, _RIGHT_SALT, _PARTS, _MATCHED = "_left_salt", "_right_salt", "_parts", "_matched"
+_GRID_STRIPS = 64
 _SPREAD_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -23,13 +24,15 @@ def spread_join(
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
+    *,
+    left_is_unique: bool = False,
     right_is_unique: bool = False,
 ) -> DataFrame:
     """An equi-join with the rows of ``left.join(right, on, how)`` and no overloaded task.
 
     A side within the session's broadcast threshold is broadcast. Otherwise the rows of each hot
     key, on either side, are salted into parts and their partners are copied to every part.
-    ``right_is_unique`` saves the search for hot keys on a side known to have none.
+    Declaring a side unique saves the search for its hot keys, which costs a pass over its key.
     """
     if how not in _SPREAD_KINDS:
         raise ValueError(f"how must be one of {_SPREAD_KINDS}, not {how!r}")
@@ -44,7 +47,7 @@ def spread_join(
     # A hot combination of keys implies a hot value of the first, so salting that one is enough.
     lead = keys[0]
     right = right.where(F.col(lead).isNotNull())
-    hot_on_left = hot_keys(left, lead)
+    hot_on_left = None if left_is_unique else hot_keys(left, lead)
     hot_on_right = None if right_is_unique else hot_keys(right, lead)
     if hot_on_left is not None:
         left, right = (side.drop(_PARTS) for side in _salt(left, right, lead, hot_on_left, _LEFT_SALT))
@@ -144,9 +147,8 @@ def complete_grid(cells: DataFrame, rows: DataFrame, columns: DataFrame) -> Data
     whose work is spread evenly and grows only with the size of the report.
     """
     (row_label,), (column_label,) = rows.columns, columns.columns
-    strips = shuffle_width(cells.sparkSession)
-    in_strips = columns.withColumn("_strip", F.pmod(F.xxhash64(column_label), F.lit(strips)))
-    used = in_strips.agg(F.collect_set("_strip")).scalar()
-    asking = rows.withColumn("_strips", used).select(row_label, F.explode("_strips").alias("_strip"))
-    grid = asking.repartition(strips, row_label, "_strip").join(in_strips, "_strip").drop("_strip")
+    in_strips = columns.withColumn("_strip", F.pmod(F.hash(column_label), F.lit(_GRID_STRIPS)))
+    asking = rows.withColumn("_strip", F.explode(F.sequence(F.lit(0), F.lit(_GRID_STRIPS - 1))))
+    spread = asking.repartition(shuffle_width(cells.sparkSession), row_label, "_strip")
+    grid = spread.join(in_strips, "_strip").drop("_strip")
     return grid.join(cells, [row_label, column_label], "left")

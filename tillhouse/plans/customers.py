@@ -25,7 +25,8 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = _per_customer(
         spark, data_dir, total_revenue=money_sum(revenue), total_orders=F.count("order_id")
     )
-    named = spread_join(totals, _profiles(spark, data_dir, "name"), "customer_id", "left")
+    names = _profiles(spark, data_dir, "name")
+    named = spread_join(totals, names, "customer_id", "left", left_is_unique=True)
     return named.select(
         "customer_id", F.col("name").alias("customer_name"), "total_revenue", "total_orders"
     )

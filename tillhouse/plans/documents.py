@@ -10,7 +10,7 @@ from tillhouse.jobs.json_loads import load_order_documents
 from tillhouse.operators.documents import with_document
 from tillhouse.plans.sql_parts import json_integer, json_money, json_text, real_date, strict_json
 from tillhouse.retail.order_documents import baskets, order_summaries
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import on_all_cores, scratch_folder
 from tillhouse.sources.dataset import read_table
 
 _DOCUMENTS_SQL = f"""(
@@ -28,7 +28,7 @@ _DOCUMENTS_SQL = f"""(
 
 def order_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per order document; an invalid document keeps only its id."""
-    return order_summaries(with_document(read_table(spark, data_dir, "order_documents"), "body"))
+    return order_summaries(with_document(_bodies(spark, data_dir), "body"))
 
 
 ORDER_DOCUMENT_FIELDS_SQL = f"""
@@ -42,7 +42,7 @@ ORDER_DOCUMENT_FIELDS_SQL = f"""
 
 def order_documents_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line table that loading the documents produces."""
-    bodies = read_table(spark, data_dir, "order_documents")
+    bodies = _bodies(spark, data_dir)
     return load_order_documents(bodies, scratch_folder(spark, "order-documents"))
 
 
@@ -59,7 +59,7 @@ ORDER_DOCUMENTS_FLATTEN_SQL = f"""
 
 def basket_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's list of product names inspected, reordered and edited for gift packing."""
-    documents = with_document(read_table(spark, data_dir, "order_documents"), "body")
+    documents = with_document(_bodies(spark, data_dir), "body")
     basket = F.col("basket")
     last = F.element_at(basket, -1)
     lists = {
@@ -92,3 +92,7 @@ BASKET_LIST_EDITS_SQL = f"""
           FROM {_DOCUMENTS_SQL})
     WHERE len(b) > 0
 """
+
+
+def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "order_documents"))

@@ -13,7 +13,7 @@ from tillhouse.monitoring.logs import log_entries, number_fields
 from tillhouse.monitoring.metrics import step_summary
 from tillhouse.operators.documents import with_document
 from tillhouse.plans.sql_parts import SPACE_SQL, real_time, strict_json, stripped
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import on_all_cores, scratch_folder
 from tillhouse.sources.dataset import read_table
 
 _LOG_TIME_SQL = rf"\d{{4}}-\d\d-\d\d{SPACE_SQL}\d\d:\d\d:\d\d,\d{{3}}"
@@ -73,7 +73,7 @@ LOG_PATTERN_EXTRACT_SQL = f"""
 
 def error_envelope_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raised error wrapped in the standard message, after publishing it to an outbox."""
-    messages = with_envelope(read_table(spark, data_dir, "error_events"))
+    messages = with_envelope(on_all_cores(read_table(spark, data_dir, "error_events")))
     send_to_outbox(messages, scratch_folder(spark, "outbox"))
     return messages.select(
         "message_id",

@@ -72,10 +72,27 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(df: DataFrame):
+    return df.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the plan's size estimate is within the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
+
+
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out an input that is too small for Spark to split among all cores; leave a larger one alone.
+
+    This pays before costly parsing, since a few megabytes of Parquet can hold a great deal of text.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    smallest_split = _sql_settings(df).filesOpenCostInBytes()
+    return df.repartition(cores) if _estimated_bytes(df) < cores * smallest_split else df
 
 
 def measured(df: DataFrame, purpose: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import rename_all
 from tillhouse.runtime import run_together
-from tillhouse.sources.folders import Folder, require_replaceable
+from tillhouse.sources.folders import Folder, literal_path, require_replaceable
 
 _OUTCOME_IF_PRESENT = {
     "error": "refused",
@@ -42,7 +42,7 @@ def publish(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFr
     else:
         writer = rows.hint("rebalance", folder_per).write.partitionBy(folder_per)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
 
 
 def publish_all(
@@ -64,7 +64,7 @@ def save_to_warehouse(rows: DataFrame, path: str, mode: str = "append") -> SaveR
     spark, rows = rows.sparkSession, rename_all(rows, str.upper)
 
     def stored_rows() -> int:
-        return spark.read.schema(rows.schema).parquet(path).count()
+        return spark.read.schema(rows.schema).parquet(literal_path(path)).count()
 
     outcome = _OUTCOME_IF_PRESENT[mode] if Folder(spark, path).exists() else "created"
     if outcome in ("refused", "skipped"):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators.changes import conform, delete_rows, update_rows
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.literals import as_schema, literal_table
 
 
@@ -67,7 +67,7 @@ class _WriteFolders(ABC):
     def _read(self, names: Collection[str]) -> DataFrame:
         if not names:
             return literal_table(self.spark, [], self.schema)
-        paths = [f"{self._folder.path}/{name}" for name in names]
+        paths = [literal_path(f"{self._folder.path}/{name}") for name in names]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
