@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, csv_rows
+from tests.support import assert_rows, csv_rows, plan_of
 from tillhouse.jobs import file_layout
 from tillhouse.jobs.constrained_star import load_star
 from tillhouse.jobs.imputed_sales import export_imputed_sales
@@ -111,6 +111,24 @@ def test_inspection_notices_values_in_several_files(spark, tmp_path):
     assert_rows(file_layout.inspect_layout(even, "kind", ["id"]), [(4, 3, 300, sum(range(300)))])
 
 
+def test_a_table_is_not_rewritten_onto_itself(spark, tmp_path):
+    path = str(tmp_path / "my table")
+    even = file_layout.write_even(spark.range(10), path, 2)
+    with pytest.raises(ValueError, match="another location"):
+        file_layout.write_fewer(even, path, 1)
+    assert even.count() == 10
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path, no_broadcast):
+    left, right = (
+        file_layout.write_bucketed(spark.range(0, 60, step), str(tmp_path / name), 4, "id", name)
+        for name, step in (("evens", 2), ("thirds", 3))
+    )
+    joined = left.join(right, "id")
+    assert "Exchange" not in plan_of(joined)
+    assert_rows(joined, spark.range(0, 60, 6))
+
+
 def weather_outcome(spark, tmp_path):
     steps = step_summary(metrics_table(spark, f"{tmp_path}/monitoring").read())
     (notice,) = (tmp_path / "monitoring/notices").glob("*.json")

@@ -36,7 +36,7 @@ def test_a_salt_does_not_depend_on_the_order_of_a_partition(facts):
     assert_rows(*salted)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_has_the_rows_of_a_plain_join(facts, details, how, no_broadcast):
     joined = spread_join(facts, details, "key", how)
     plan = plan_of(joined)

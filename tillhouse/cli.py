@@ -137,8 +137,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     run, master = options.pop("run"), options.pop("master")
     if run is None:
-        for name, report in sorted(reports().items()):
-            print(f"{name:32} {_summary(report)}")
+        print("\n".join(f"{name:32} {_summary(report)}" for name, report in sorted(reports().items())))
         return
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)

@@ -3,33 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import with_position
 from tillhouse.sources.csv_files import FREE_TEXT_CSV
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.parquet_files import publish
 
 
 def write_even(rows: DataFrame, path: str, files: int) -> DataFrame:
     """Deal the rows out to files of similar size."""
-    return publish(rows.repartition(files), path)
+    return _rewrite(rows.repartition(files), path)
 
 
 def write_fewer(rows: DataFrame, path: str, files: int) -> DataFrame:
     """Merge the files of a stored table into at most ``files``, without a shuffle."""
-    return publish(rows.coalesce(files), path)
+    return _rewrite(rows.coalesce(files), path)
 
 
 def write_by_key(rows: DataFrame, path: str, files: int, key: str) -> DataFrame:
     """Put all rows of a key into one file. A hot key makes a large file; profile the key first."""
-    return publish(rows.repartition(files, key).sortWithinPartitions(key), path)
+    return _rewrite(rows.repartition(files, key).sortWithinPartitions(key), path)
 
 
 def write_by_range(rows: DataFrame, path: str, files: int, column: str) -> DataFrame:
     """Give each file its own range of a column, so that a filter on it skips the other files."""
-    return publish(rows.repartitionByRange(files, column).sortWithinPartitions(column), path)
+    return _rewrite(rows.repartitionByRange(files, column).sortWithinPartitions(column), path)
+
+
+def _rewrite(rows: DataFrame, path: str) -> DataFrame:
+    # Spark empties its target before it reads, so a rewrite in place would lose the table.
+    inside = f"{urlsplit(Folder(rows.sparkSession, path).path).path}/"
+    if any(unquote(urlsplit(address).path).startswith(inside) for address in rows.inputFiles()):
+        raise ValueError(f"{path} holds the rows to rewrite; choose another location")
+    return publish(rows, path)
+
+
+def write_bucketed(rows: DataFrame, path: str, buckets: int, key: str, name: str) -> DataFrame:
+    """Store a new catalog table that stays partitioned by a key.
+
+    Tables with the same key and number of buckets join without a shuffle, however often they are
+    joined. That suits an evenly spread key such as the order id.
+    """
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=path)
+    return rows.sparkSession.table(name)
 
 
 def inspect_layout(stored: DataFrame, clustered_by: str | None, summed: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.parsing import parse_time
+from tillhouse.operators.changes import conform
 from tillhouse.operators.cleaning import compute_once
 from tillhouse.operators.ordering import descending
 from tillhouse.operators.windows import first_per_group
@@ -83,7 +84,8 @@ class Replica:
         """Merge the source's rows after the mark less the look-back, then advance the mark."""
         state = self._marks.latest()
         mark = datetime.fromisoformat(state["mark"]) if state else None
-        batch = written(self._recent(source, mark).select(*self.rows.schema.names), "changed-rows")
+        recent = self._recent(source, mark).select(*self.rows.schema.names)
+        batch = written(conform(recent, self.rows.schema), "changed-rows")
         (reached,) = batch.agg(F.max(self._version)).first()
         if reached is not None:
             self.rows.merge(batch, self._latest)

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted
 from tillhouse.operators.skew import hot_keys, row_salt, with_part_count
 from tillhouse.runtime import fits_broadcast, shuffle_width
 
 _LEFT_SALT, _RIGHT_SALT, _PARTS, _MATCHED = "_left_salt", "_right_salt", "_parts", "_matched"
 _GRID_STRIPS = 64
-_SPREAD_KINDS = ("inner", "left", "left_semi", "left_anti")
+_SPREAD_KINDS = ("inner", "left", "right", "left_semi", "left_anti")
 
 
 class RepeatedKeyError(ValueError):
@@ -37,6 +38,10 @@ def spread_join(
     if how not in _SPREAD_KINDS:
         raise ValueError(f"how must be one of {_SPREAD_KINDS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
+    if how == "right":
+        uniqueness = {"left_is_unique": right_is_unique, "right_is_unique": left_is_unique}
+        columns = [*keys, *left.drop(*keys).columns, *right.drop(*keys).columns]
+        return spread_join(right, left, keys, "left", **uniqueness).select(*map(quoted, columns))
     if how in ("left_semi", "left_anti") and not right_is_unique:
         right, right_is_unique = right.select(*keys).distinct(), True
     if fits_broadcast(right):
@@ -77,7 +82,7 @@ def with_presence(df: DataFrame, other: DataFrame, key: str, name: str) -> DataF
     """Add whether ``other`` has a row with an equal key. Nulls match nothing; no row multiplies."""
     known = other.select(key).distinct().withColumn(name, F.lit(True))
     marked = spread_join(df, known, key, "left", right_is_unique=True)
-    return marked.select(*df.columns, F.col(name).isNotNull().alias(name))
+    return marked.select(*map(quoted, df.columns), F.col(name).isNotNull().alias(name))
 
 
 def reconcile(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators.sets import stack
-from tillhouse.sources.folders import require_replaceable
+from tillhouse.sources.folders import careful_writer
 from tillhouse.sources.text_files import FileSet, file_name_of
 
 # A Unicode noncharacter. With it as the text for null, Spark tells an empty field from "".
@@ -69,13 +69,11 @@ class CsvFormat:
         self, rows: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False
     ) -> None:
         """Write one file per partition, or only for a small export a ``single_file``."""
-        if mode == "overwrite":
-            require_replaceable(rows.sparkSession, path)
         if single_file:
             # Merged partitions may be read in any order, so each row's place is noted first.
             placed = rows.withColumn("_place", F.monotonically_increasing_id())
             rows = placed.repartition(1).sortWithinPartitions("_place").drop("_place")
-        writer = rows.write.mode(mode).options(**self.options)
+        writer = careful_writer(rows, path, mode).options(**self.options)
         writer.csv(path, header=self.header, compression=self.compression)
 
 

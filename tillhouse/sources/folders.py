@@ -6,7 +6,7 @@ import posixpath
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -86,11 +86,18 @@ class OwnFolder(Folder):
         self._files.delete(self._at(name), True)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to let a write replace anything but the finished or unfinished output of an earlier write."""
-    folder = Folder(spark, path)
-    if folder.exists() and not folder.glob("{_SUCCESS,_temporary}") and not folder.is_empty():
-        raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves ``_SUCCESS`` beside complete output, even if the cluster's default is not to."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def careful_writer(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrameWriter:
+    """A writer for ``path`` that replaces nothing but the output, finished or not, of an earlier write."""
+    if mode == "overwrite":
+        folder = Folder(rows.sparkSession, path)
+        if folder.exists() and not folder.glob("{_SUCCESS,_temporary}") and not folder.is_empty():
+            raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+    return marking_writer(rows).mode(mode).option("partitionOverwriteMode", "static")
 
 
 def require_inside(name: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tillhouse.functions.json_values import elements_at
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.documents import with_document
-from tillhouse.sources.folders import require_replaceable
+from tillhouse.sources.folders import careful_writer
 
 
 def read_records(
@@ -38,5 +38,4 @@ def read_documents(spark: SparkSession, path: str, arrays: bool = False) -> Data
 
 def write_records(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line in place of any earlier output. Null fields are left out."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path, mode="overwrite")
+    careful_writer(rows, path).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)

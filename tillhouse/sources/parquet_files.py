@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import rename_all
 from tillhouse.runtime import run_together
-from tillhouse.sources.folders import Folder, literal_path, require_replaceable
+from tillhouse.sources.folders import Folder, careful_writer, literal_path
 
 _OUTCOME_IF_PRESENT = {
     "error": "refused",
@@ -36,12 +36,10 @@ def publish(rows: DataFrame, path: str, folder_per: str | None = None) -> DataFr
     that column then reads only its folders. Spark rebalances the rows first, so that a rare value
     is not scattered over many small files and a frequent one is not written by a single task.
     """
-    require_replaceable(rows.sparkSession, path)
     if folder_per is None:
-        writer = rows.write
+        careful_writer(rows, path).parquet(path)
     else:
-        writer = rows.hint("rebalance", folder_per).write.partitionBy(folder_per)
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        careful_writer(rows.hint("rebalance", folder_per), path).parquet(path, partitionBy=folder_per)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path)).select(*rows.columns)
 
 
@@ -69,9 +67,7 @@ def save_to_warehouse(rows: DataFrame, path: str, mode: str = "append") -> SaveR
     outcome = _OUTCOME_IF_PRESENT[mode] if Folder(spark, path).exists() else "created"
     if outcome in ("refused", "skipped"):
         return SaveResult(mode, outcome, 0, stored_rows())
-    if outcome == "replaced":
-        require_replaceable(spark, path)
     kept = stored_rows() if outcome == "appended" else 0
-    rows.write.parquet(path, mode=mode)
+    careful_writer(rows, path, mode).parquet(path)
     total = stored_rows()
     return SaveResult(mode, outcome, total - kept, total)

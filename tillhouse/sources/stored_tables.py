@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators.changes import conform, delete_rows, update_rows
-from tillhouse.sources.folders import Folder, literal_path
+from tillhouse.sources.folders import Folder, literal_path, marking_writer
 from tillhouse.sources.literals import as_schema, literal_table
 
 
@@ -60,8 +60,7 @@ class _WriteFolders(ABC):
             raise ValueError(f"a label may hold only letters, digits, _ and -, unlike {label!r}")
         number = max((int(write.number) for write in self._writes()), default=0) + 1
         name = _Write(f"{number:09d}", kind, label, uuid.uuid4().hex[:8]).name
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{name}", partitionBy=list(folder_per) or None)
+        marking_writer(rows).parquet(f"{self._folder.path}/{name}", partitionBy=list(folder_per) or None)
         return name
 
     def _read(self, names: Collection[str]) -> DataFrame:
