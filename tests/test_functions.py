@@ -106,6 +106,12 @@ def test_a_document_is_one_object_and_nothing_more(table):
     assert values == [1, 1, None, None, None, None, None, None]
 
 
+def test_json_integers_must_be_whole_and_fit(gives):
+    cases = {"7": 7, '"-7"': -7, "7.0": 7, "2e10": 2 * 10**10, str(2**63 - 1): 2**63 - 1}
+    refused = dict.fromkeys(["7.5", "1e-9", str(2**63), "true", '" 7"', '"SEVEN"', "[7]", "null"])
+    gives(json_values.integer_at(F.parse_json("x"), "$"), "string", cases | refused)
+
+
 def test_only_plain_json_values_become_entries(table):
     body = '{"s": "1.5", "i": -3, "big": 12345678901234567890123, "b": true, "f": 1.0, "n": null, "l": []}'
     parsed = with_document(table([(body,)], "body string"), "body")

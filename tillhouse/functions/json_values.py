@@ -24,8 +24,9 @@ def text_at(document: ColumnOrName, path: str) -> Column:
 
 def integer_at(document: ColumnOrName, path: str, data_type: str = "bigint") -> Column:
     """A whole number given as a JSON number or as digits. Fractions are not cut off but null."""
-    digits = F.regexp_extract(text_at(document, path), r"\A([+-]?[0-9]+)(?:\.0+)?\z", 1)
-    return digits.try_cast(data_type)
+    text = text_at(document, path)
+    plain = F.when(text.contains("E"), text.try_cast("decimal(38,18)").cast("string")).otherwise(text)
+    return F.regexp_extract(plain, r"\A([+-]?[0-9]+)(?:\.0+)?\z", 1).try_cast(data_type)
 
 
 def decimal_at(document: ColumnOrName, path: str, data_type: str = "decimal(10,2)") -> Column:
