@@ -79,6 +79,9 @@ def test_each_landing_run_gets_a_folder_and_appends(run, tmp_path, stored, caplo
     assert "read 4 rows, dropped 1 for bad dates, kept 1" in caplog.text
     assert len(list((tmp_path / "done").glob("run_id=*"))) == 2
     assert "REVENUE" in stored("wh/sales").columns and stored("wh/sales").count() == 2
+    (tmp_path / "raw/copy.csv").write_bytes((tmp_path / "raw/2024/a.csv").read_bytes())
+    run(f"{command} --across-files")
+    assert stored("wh/sales").count() == 3
 
 
 def test_enriched_orders_lie_in_a_folder_per_category(run, tmp_path, stored, caplog):
@@ -129,3 +132,32 @@ def test_a_stream_logs_its_start_its_files_and_its_end(run, tmp_path, caplog):
     write_files(tmp_path / "in", {"a.csv": [ORDER_HEADER, "1,,,,,,,"], "b.csv": [ORDER_HEADER]})
     run("stream-orders --landing ~/in --output ~/out")
     assert all(event in caplog.text for event in ("started", "found 2 files", "ended"))
+
+
+def test_an_api_is_ingested_from_its_configured_addresses(run, tmp_path, stored):
+    replies = {"users/0": ['[{"id": 5}]'], "posts/1": ['[{"id": 8}]'], "comments/8": ['[{"id": 9}]']}
+    write_files(tmp_path / "site-1", replies)
+    endpoints = ("/users", "/posts", "/comments")
+    addresses = {endpoint: f"file://{tmp_path}/site-{{site}}{endpoint}/{{arg}}" for endpoint in endpoints}
+    config = {"sites": [1], "addresses": addresses, "client": {"pause_seconds": 0, "tasks": 1}}
+    (tmp_path / "api.json").write_text(json.dumps(config))
+    run("ingest-api --config ~/api.json --output ~/out")
+    assert_rows(stored("out/users").select("id"), [(5,)])
+    assert_rows(stored("out/comments").select("post_id", "comment_id"), [(8, 9)])
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("build-mart", "reports/best_products"),
+        ("build-star --period 2024-01-01 2025-12-31", "rejects/fact_sales"),
+        ("load-documents", "order_lines"),
+        ("screen-orders", "dead_letters"),
+        ("stream-top-products", "ranking/*"),
+        ("stream-alarms", "periods/*/slice=*"),
+        ("stream-errors", "delivered"),
+    ],
+)
+def test_jobs_on_a_data_folder_write_where_they_are_told(run, awkward_dir, stored, command, written):
+    run(f"{command} --data-dir {awkward_dir} --output ~/out")
+    assert stored(f"out/{written}").count() > 0

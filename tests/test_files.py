@@ -11,14 +11,15 @@ from tillhouse.functions.json_values import integer_at
 from tillhouse.sources.csv_files import PLAIN_CSV, CsvFormat
 from tillhouse.sources.dataset import LINES_SCHEMA
 from tillhouse.sources.json_files import read_documents, read_records, write_records
-from tillhouse.sources.parquet_files import publish, save_to_warehouse
+from tillhouse.sources.parquet_files import publish, save_and_count
 from tillhouse.sources.text_files import list_files, read_lines, write_lines
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting, no_broadcast):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     files = {"big.log": [f"line {n}" if n % 7 else "" for n in range(1500)], "sub dir/a+[b].log": ["x"]}
-    folder = write_files(tmp_path / "with space", {**files, "other.txt": ["y"], "empty.log": []})
+    others = {"other.txt": ["y"], "empty.log": [], "unfinished.log.from-line-11": ["z"]}
+    folder = write_files(tmp_path / "with space", {**files, **others})
     found = list_files(spark, folder, ".log")
     assert found.names == ["big.log", "empty.log", "sub dir/a+[b].log"]
     assert_rows(read_lines(spark, found), numbered(files))
@@ -102,9 +103,9 @@ def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path, write):
 
 def test_skipped_and_refused_writes_touch_nothing(spark, table, tmp_path):
     path, other = tmp_path / "t", table([(2,), (3,)], "id int")
-    assert save_to_warehouse(table([(1,)], "id int"), str(path), "ignore").outcome == "created"
+    assert save_and_count(table([(1,)], "id int"), str(path), "ignore").outcome == "created"
     files = sorted(path.iterdir())
-    assert save_to_warehouse(other, str(path), "ignore") == ("ignore", "skipped", 0, 1)
-    assert save_to_warehouse(other, str(path), "error") == ("error", "refused", 0, 1)
+    assert save_and_count(other, str(path), "ignore") == ("ignore", "skipped", 0, 1)
+    assert save_and_count(other, str(path), "error") == ("error", "refused", 0, 1)
     assert sorted(path.iterdir()) == files
     assert spark.read.parquet(str(path)).columns == ["ID"]

@@ -6,13 +6,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_data import ORDER_HEADER
+from tests.awkward_data import ORDER_HEADER, numbered
 from tests.support import assert_rows, stopped_at, write_files
 from tillhouse.jobs.daily_orders import DailyOrders
 from tillhouse.jobs.high_water import IncrementalExtract, Replica
 from tillhouse.jobs.order_loader import LoaderConfig, OrderLoader
 from tillhouse.jobs.revenue_summary import RevenueSummary
 from tillhouse.jobs.staged_copy import CopyTarget, Stage
+from tillhouse.operators.records import parse_records
+from tillhouse.retail.order_files import ORDER_LAYOUT, ORDER_SCHEMA, after_header
+from tillhouse.sources.dataset import LINES_SCHEMA
 from tillhouse.sources.stored_tables import StateLog
 from tillhouse.sources.text_files import list_files, read_lines
 
@@ -93,6 +96,16 @@ def test_a_stage_purges_its_own_copies_and_only_after_loading(spark, tmp_path):
     assert len(list_files(spark, originals)) == 2
 
 
+def test_a_copy_can_parse_its_records(spark, table, tmp_path):
+    def orders(lines):
+        return parse_records(after_header(lines), ORDER_LAYOUT).where("is_valid").select(*ORDER_LAYOUT.names)
+
+    stage, target = Stage(spark), CopyTarget(spark, str(tmp_path), ORDER_SCHEMA, orders)
+    stage.put(table(numbered({"a.csv": order_file((1, "Ann", 1), ("x", "bad", 1))}), LINES_SCHEMA))
+    assert target.copy_from(stage) == (1, 1)
+    assert_rows(target.rows.read().select("order_id", "updated_at"), [(1, datetime(2025, 1, 1))])
+
+
 def test_the_mark_moves_only_with_a_written_batch(spark, table, tmp_path):
     schema = "id int, changed timestamp_ntz"
     first = [(1, datetime(2025, 1, 1, 0, 0, 0, 5)), (2, None)]

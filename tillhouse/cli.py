@@ -4,131 +4,83 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tillhouse.jobs.api_ingest import USERS
-from tillhouse.jobs.daily_orders import DailyOrders
+from tillhouse import commands
 from tillhouse.jobs.json_loads import load_customer_arrays
 from tillhouse.jobs.landing_sales import load_landing_sales
-from tillhouse.jobs.log_report import summarise_logs
-from tillhouse.jobs.multi_source import Sources, gather_sources
 from tillhouse.jobs.order_enrichment import enrich_order_files
-from tillhouse.jobs.order_loader import LoaderConfig, OrderLoader
-from tillhouse.jobs.quality_run import assess_retail_tables, publish_assessment
 from tillhouse.jobs.sales_conversion import convert_sales
-from tillhouse.jobs.warehouse import build_warehouse
-from tillhouse.jobs.weather import publish_weather
 from tillhouse.plans.catalog import reports
-from tillhouse.runtime import utc_now
 from tillhouse.session import build_session
-from tillhouse.sources.api_clients import RecordedApi
-from tillhouse.sources.dataset import read_table
-from tillhouse.streaming.order_files import OrderIngest, OrderUpsert
 
-SHOWN_ROWS = 50
-
-
-def _report(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
-    """Show the first rows of a named report, or write all of it as Parquet to a new folder."""
-    rows = reports()[name](spark, data_dir)
-    if output is None:
-        rows.show(SHOWN_ROWS, truncate=False)
-    else:
-        rows.write.parquet(output)
-
-
-def _build_warehouse(spark: SparkSession, stage: str, warehouse: str) -> None:
-    """Rebuild the raw and curated tables from staged CSV files, and show the top products."""
-    build_warehouse(spark, stage, warehouse).top_products.show(truncate=False)
-
-
-def _load_orders(spark: SparkSession, config: str, dry_run: bool) -> None:
-    """Upsert the waiting order files, as set out in a JSON configuration."""
-    loader = OrderLoader(spark, LoaderConfig(**json.loads(Path(config).read_text())))
-    outcome = loader.validate() if dry_run else loader.run()
-    outcome.show(SHOWN_ROWS, truncate=False)
-
-
-def _load_daily(spark: SparkSession, folder: str, warehouse: str, days: list[date] | None) -> None:
-    """Append the daily order files of some days, or all that are not loaded yet."""
-    DailyOrders(spark, folder, warehouse).load(days)
-
-
-def _gather_sources(spark: SparkSession, customers: str, orders: str, data_dir: str, output: str) -> None:
-    """Merge customer and order files with a data folder's API replies and payment ledger."""
-    api = RecordedApi(read_table(spark, data_dir, "api_responses"))
-    ledger = read_table(spark, data_dir, "payment_txns")
-    gather_sources(spark, Sources(customers, orders, api, api.requests(USERS), ledger), output)
-
-
-def _publish_weather(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Publish a data folder's weather payloads as hourly rows, with run metrics."""
-    publish_weather(spark, lambda: read_table(spark, data_dir, "weather_payloads"), output)
-
-
-def _count_log_levels(spark: SparkSession, location: str) -> None:
-    """Count the entries of log files per level."""
-    summarise_logs(spark, location).levels.show()
-
-
-def _check_quality(spark: SparkSession, data_dir: str, output: str, now: datetime | None) -> None:
-    """Run the quality rules and service levels, store the report and show the alerts."""
-    run = publish_assessment(assess_retail_tables(spark, data_dir, now or utc_now()), output)
-    run.summary.show()
-    run.alerts.show(SHOWN_ROWS, truncate=False)
-
-
-def _stream_orders(spark: SparkSession, landing: str, output: str, upsert: bool, every: str | None) -> None:
-    """Load arriving order files as a stream, into a record log or the current orders."""
-    (OrderUpsert if upsert else OrderIngest)(spark, landing, output).run(every)
-
-
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+_DAYS = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_ON_DATA_FOLDER = ("--data-dir", "--output")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Each command's options are the keyword arguments of its ``run`` function."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="a Spark master such as local[8], unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    choices = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=_summary(run), description=_summary(run))
+        options = choices.add_parser(name, help=_summary(run), description=_summary(run))
         options.set_defaults(run=run)
         for option in required:
             options.add_argument(option, required=True)
         return options
 
-    commands.add_parser("reports", help="List the named reports.").set_defaults(run=None)
-    options = command("report", _report, "--data-dir")
+    def stream(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
+        options = command(name, run, *required)
+        options.add_argument("--every", help="keep watching at an interval such as '1 minute'")
+        return options
+
+    choices.add_parser("reports", help="List the named reports.").set_defaults(run=None)
+    options = command("report", commands.report, "--data-dir")
     options.add_argument("name", choices=sorted(reports()), metavar="name")
     options.add_argument("--output")
 
-    command("build-warehouse", _build_warehouse, "--stage", "--warehouse")
-    options = command("load-orders", _load_orders, "--config")
+    command("build-warehouse", commands.build_warehouse, "--stage", "--warehouse")
+    command("build-mart", commands.build_mart, *_ON_DATA_FOLDER)
+    options = command("build-star", commands.build_star, *_ON_DATA_FOLDER)
+    options.add_argument("--period", nargs=2, required=True, help="the first and the last day", **_DAYS)
+
+    options = command("load-orders", commands.load_orders, "--config")
     options.add_argument("--dry-run", action="store_true", help="list the errors and load nothing")
-    options = command("load-daily", _load_daily, "--folder", "--warehouse")
-    options.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    options = command("load-daily", commands.load_daily, "--folder", "--warehouse")
+    options.add_argument("--days", nargs="+", **_DAYS)
+    command("load-customers", load_customer_arrays, "--folder", "--output")
+    command("load-documents", commands.load_documents, *_ON_DATA_FOLDER)
     options = command("clean-sales", load_landing_sales, "--raw-folder", "--processed-folder", "--table")
     options.add_argument("--warehouse", help="the folder of the table; by default Spark's warehouse")
+    options.add_argument("--across-files", action="store_true", help="also drop repeats between files")
     command("enrich-orders", enrich_order_files, "--orders", "--customers", "--products", "--output")
     command("convert-sales", convert_sales, "--export", "--output")
-    command("load-customers", load_customer_arrays, "--folder", "--output")
-    command("gather-sources", _gather_sources, "--customers", "--orders", "--data-dir", "--output")
-    command("publish-weather", _publish_weather, "--data-dir", "--output")
-    command("count-log-levels", _count_log_levels, "--location")
-    options = command("check-quality", _check_quality, "--data-dir", "--output")
+
+    options = command("extract-table", commands.extract_table, "--config", "--table", "--output")
+    options.add_argument("--key", required=True, help="the numeric column that divides the chunks")
+    options.add_argument("--version", required=True, help="the column that rises when a row changes")
+    options.add_argument("--chunks", type=int, default=8, help="the number of parallel connections")
+    options.add_argument("--full", action="store_true", help="ignore the stored mark")
+    command("ingest-api", commands.ingest_api, "--config", "--output")
+    command("gather-sources", commands.merge_sources, "--customers", "--orders", *_ON_DATA_FOLDER)
+    command("publish-weather", commands.export_weather, *_ON_DATA_FOLDER)
+
+    options = command("check-quality", commands.check_quality, *_ON_DATA_FOLDER)
     options.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to judge by")
-    options = command("stream-orders", _stream_orders, "--landing", "--output")
+    command("screen-orders", commands.screen_orders, *_ON_DATA_FOLDER)
+    command("count-log-levels", commands.count_log_levels, "--location")
+
+    options = stream("stream-orders", commands.stream_orders, "--landing", "--output")
     options.add_argument("--upsert", action="store_true", help="keep only each order's latest version")
-    options.add_argument("--every", help="keep watching at an interval such as '1 minute'")
+    stream("stream-top-products", commands.stream_top_products, *_ON_DATA_FOLDER)
+    stream("stream-alarms", commands.stream_alarms, *_ON_DATA_FOLDER)
+    stream("stream-errors", commands.stream_errors, *_ON_DATA_FOLDER)
     return parser
 
 
@@ -142,3 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s - %(levelname)s - %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     run(SparkSession.getActiveSession() or build_session(master=master), **options)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")

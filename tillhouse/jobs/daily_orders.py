@@ -68,6 +68,7 @@ class DailyOrders:
         label = f"run-{len(self.history.labels()) + 1}"
         rows = self._format.read_tagged(self._spark, files, DAILY_FILE_SCHEMA, "source_file")
         batch = self.raw.append(rows, label)
+        # One date per file is all that the order of the files affects, and there is one file per day.
         latest = dict(batch.groupBy("source_file").agg(F.max("order_date")).dropna().collect())
         (start,) = history.agg(F.coalesce(F.max("reached"), F.lit(BEFORE_ALL_ORDERS))).first()
         reached = list(accumulate((latest.get(name, start) for name in files.names), max, initial=start))

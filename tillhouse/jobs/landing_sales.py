@@ -57,6 +57,7 @@ def load_landing_sales(
     stamped = cleaned.withColumn("loaded_at", time_literal(started))
     processed = publish(stamped, f"{processed_folder}/run_id={run_id}")
     sales = processed.select(*cleaned.columns, F.lit(run_id).alias("run_id"), "loaded_at")
-    kept = save_to_warehouse(sales, f"{warehouse}/{table}", "append").rows_written
+    save_to_warehouse(sales, f"{warehouse}/{table}", "append")
+    kept = processed.count()
     log.info("run %s read %d rows, dropped %d for bad dates, kept %d", run_id, rows_read, bad_dates, kept)
     return LandingRun(run_id, sales, rows_read, bad_dates, kept)

@@ -66,7 +66,10 @@ def enrich_order_files(
     output: str,
     csv_format: CsvFormat = PLAIN_CSV,
 ) -> Enrichment:
-    """Read orders and products as CSV and customers as JSON lines, and replace ``output``."""
+    """Add customer and product details to order files, and store the orders by category.
+
+    Orders and products are CSV and customers are JSON lines. Earlier output is replaced.
+    """
     rows = enriched_orders(
         csv_format.read(spark, orders, ORDER_FILE_SCHEMA),
         read_records(spark, customers, CUSTOMER_FILE_SCHEMA),

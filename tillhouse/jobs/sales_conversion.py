@@ -39,7 +39,10 @@ class Conversion(NamedTuple):
 
 
 def convert_sales(spark: SparkSession, export: str, output: str, view: str = "sales") -> Conversion:
-    """Replace ``output`` by the export's rows under inferred types, and show them to SQL as ``view``."""
+    """Convert a sales export from CSV to Parquet, inferring the types of its columns.
+
+    Earlier output is replaced, and SQL queries see the stored rows under the name ``view``.
+    """
     sales = publish(normalize_names(_EXPORT_FORMAT.read(spark, export)), output)
     sales.createOrReplaceTempView(view)
     per_product = spark.sql(_SALES_PER_PRODUCT, args={"view": view})

@@ -12,14 +12,14 @@ from tillhouse.jobs.sales_mart import build_sales_mart
 from tillhouse.plans.sql_parts import AMOUNT_SQL, ORDERS_SQL
 from tillhouse.retail import star
 from tillhouse.runtime import scratch_folder
-from tillhouse.sources.dataset import read_table
+from tillhouse.sources.dataset import read_sales_tables, read_table
 
 BUSINESS_DAYS = (date(2024, 1, 1), date(2025, 12, 31))
 
 
 def sales_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sales mart, stored together with its standard reports."""
-    return build_sales_mart(*_star_tables(spark, data_dir), scratch_folder(spark, "sales-mart"))
+    return build_sales_mart(*read_sales_tables(spark, data_dir), scratch_folder(spark, "sales-mart"))
 
 
 SALES_MART_BUILD_SQL = f"""
@@ -33,7 +33,7 @@ SALES_MART_BUILD_SQL = f"""
 
 def sales_impute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales up to 1500 with their category, missing amounts taken as the mean."""
-    orders, _, products = _star_tables(spark, data_dir)
+    orders, _, products = read_sales_tables(spark, data_dir)
     return export_imputed_sales(orders, products, scratch_folder(spark, "imputed-sales"))
 
 
@@ -50,7 +50,7 @@ SALES_IMPUTE_SUMMARY_SQL = f"""
 
 def star_constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the verdict of the star schema's primary and foreign keys."""
-    return load_star(*_star_tables(spark, data_dir), scratch_folder(spark, "star"), *BUSINESS_DAYS)
+    return load_star(*read_sales_tables(spark, data_dir), scratch_folder(spark, "star"), *BUSINESS_DAYS)
 
 
 STAR_CONSTRAINED_LOAD_SQL = f"""
@@ -77,8 +77,3 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_DIMENSION_SQL = "SELECT DISTINCT customer_id, name, region FROM retail_customers"
-
-
-def _star_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = ("retail_orders", "retail_customers", "retail_products")
-    return [read_table(spark, data_dir, name) for name in names]

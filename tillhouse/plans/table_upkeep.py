@@ -21,7 +21,7 @@ from tillhouse.runtime import scratch_folder
 from tillhouse.sources.dataset import read_table
 from tillhouse.sources.evolving_table import EvolvingTable
 from tillhouse.sources.literals import literal_table
-from tillhouse.sources.parquet_files import save_to_warehouse
+from tillhouse.sources.parquet_files import save_and_count
 from tillhouse.sources.stored_tables import StoredTable
 
 # The ledger is read every half year, and None stands for a reading of all that is there now.
@@ -183,8 +183,8 @@ def table_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each save mode does when the customers are written to one table five times."""
     customers = read_table(spark, data_dir, "retail_customers")
     path = scratch_folder(spark, "customers")
-    results = [save_to_warehouse(customers, path, mode) for mode in ("error", "append", "ignore", "error")]
-    results.append(save_to_warehouse(customers.distinct(), path, "overwrite"))
+    results = [save_and_count(customers, path, mode) for mode in ("error", "append", "ignore", "error")]
+    results.append(save_and_count(customers.distinct(), path, "overwrite"))
     return literal_table(
         spark,
         [(number, *result) for number, result in enumerate(results, 1)],

@@ -64,6 +64,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_sales_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The orders, the customers and the products."""
+    names = ("retail_orders", "retail_customers", "retail_products")
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

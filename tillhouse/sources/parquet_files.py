@@ -51,23 +51,28 @@ def publish_all(
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def save_to_warehouse(rows: DataFrame, path: str, mode: str = "append") -> SaveResult:
-    """Write rows under upper-case column names, creating the table if it is absent.
+def save_to_warehouse(rows: DataFrame, path: str, mode: str = "append") -> str:
+    """Write rows under upper-case column names, creating the table if absent, and say what happened.
 
     If it exists, ``mode`` decides: ``append``, ``overwrite``, ``ignore`` or ``error``. The last
-    two leave it untouched, and the refusal is reported in the result rather than raised.
+    two leave it untouched, and the refusal is reported in the outcome rather than raised.
     """
     if mode not in _OUTCOME_IF_PRESENT:
         raise ValueError(f"mode must be one of {sorted(_OUTCOME_IF_PRESENT)}, not {mode!r}")
-    spark, rows = rows.sparkSession, rename_all(rows, str.upper)
+    outcome = _OUTCOME_IF_PRESENT[mode] if Folder(rows.sparkSession, path).exists() else "created"
+    if outcome not in ("refused", "skipped"):
+        careful_writer(rename_all(rows, str.upper), path, mode).parquet(path)
+    return outcome
+
+
+def save_and_count(rows: DataFrame, path: str, mode: str = "append") -> SaveResult:
+    """:func:`save_to_warehouse`, checked by counting the table's rows before and after."""
+    spark = rows.sparkSession
 
     def stored_rows() -> int:
         return spark.read.schema(rows.schema).parquet(literal_path(path)).count()
 
-    outcome = _OUTCOME_IF_PRESENT[mode] if Folder(spark, path).exists() else "created"
-    if outcome in ("refused", "skipped"):
-        return SaveResult(mode, outcome, 0, stored_rows())
-    kept = stored_rows() if outcome == "appended" else 0
-    careful_writer(rows, path, mode).parquet(path)
+    kept = stored_rows() if mode != "overwrite" and Folder(spark, path).exists() else 0
+    outcome = save_to_warehouse(rows, path, mode)
     total = stored_rows()
     return SaveResult(mode, outcome, total - kept, total)

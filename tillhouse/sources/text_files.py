@@ -2,7 +2,8 @@
 
 A file's name is its path below the delivery folder. As everywhere in Spark, names that begin with
 ``_`` or ``.`` are hidden. A very large file may come in pieces, so that no single task has to
-write it: ``orders.csv`` is continued by ``orders.csv.from-line-100001``, and so on.
+write it: ``orders.csv`` is continued by ``orders.csv.from-line-100001``, and so on. No other
+name may contain ``.from-line-``.
 """
 
 from __future__ import annotations
@@ -74,7 +75,10 @@ class FileSet:
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> FileSet:
-    """The files in a folder and its subfolders whose name ends in exactly ``suffix``."""
+    """The files in a folder and its subfolders whose name ends in exactly ``suffix``.
+
+    A file in pieces is listed once its first piece, which is delivered last, has arrived.
+    """
     root = Folder(spark, folder).path
     listing = spark.read.text(literal_path(root), recursiveFileLookup=True)
     skipped = len(re.sub(_SCHEME_AND_HOST, "", root)) + 1
@@ -82,7 +86,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> FileSet:
     for address in listing.inputFiles():
         piece = unquote(re.sub(_SCHEME_AND_HOST, "", address))[skipped:]
         pieces[re.sub(_PIECE_ENDING, "", piece)].append(piece)
-    return FileSet(root, pieces).where(lambda name: name.endswith(suffix))
+    return FileSet(root, pieces).where(lambda name: name.endswith(suffix) and name in pieces[name])
 
 
 def file_name_of(address: Column, root: str) -> Column:
@@ -166,6 +170,7 @@ def write_lines(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -
         .sortWithinPartitions("piece", "line_no")
         .select("line", "piece")
         .write.partitionBy("piece")
+        .option("maxRecordsPerFile", 0)
         .text(f"{drafts.path}/files", lineSep="\r\n")
     )
     names = {
