@@ -13,11 +13,11 @@ from tillhouse.sources.dataset import LINES_SCHEMA
 
 def test_names_are_normalised_unless_they_collide(table):
     row = table([(1, 2, 3)], "a int, b int, c int")
-    tidy = cleaning.normalize_names(row.toDF(" Emp  Id", "Emp-Names", "Pay(Net)"))
-    assert tidy.columns == ["emp_id", "emp_names", "paynet"]
-    assert cleaning.select_existing(tidy, ["paynet", "absent", "emp_id"]).columns == ["paynet", "emp_id"]
-    with pytest.raises(NameCollisionError, match="emp_id"):
-        cleaning.normalize_names(row.toDF("Emp Id", "emp-id", "other"))
+    tidy = cleaning.normalize_names(row.toDF(" Lot  Id", "Ship-To", "Pay(Net)"))
+    assert tidy.columns == ["lot_id", "ship_to", "paynet"]
+    assert cleaning.select_existing(tidy, ["paynet", "absent", "lot_id"]).columns == ["paynet", "lot_id"]
+    with pytest.raises(NameCollisionError, match="lot_id"):
+        cleaning.normalize_names(row.toDF("Lot Id", "lot-id", "other"))
 
 
 def test_nested_objects_keep_their_parents_name(table):
@@ -62,12 +62,12 @@ def test_each_file_is_read_by_its_own_header(table):
 
 def test_a_file_is_read_with_inferred_types_unless_its_names_collide(table):
     files = {
-        "good.csv": ["Emp Id,Pay(Net),Start-Day,Note", "1,2,2024-01-31,", " 2 ,2.5,,x"],
-        "clash.csv": ["Emp Id,emp-id", "1,2"],
+        "good.csv": ["Lot Id,Pay(Net),Start-Day,Note", "1,2,2024-01-31,", " 2 ,2.5,,x"],
+        "clash.csv": ["Lot Id,lot-id", "1,2"],
     }
     lines = table(numbered(files), LINES_SCHEMA)
     typed = read_inferred(lines, "good.csv")
-    assert typed.schema.simpleString() == "struct<emp_id:bigint,paynet:double,start_day:date,note:string>"
+    assert typed.schema.simpleString() == "struct<lot_id:bigint,paynet:double,start_day:date,note:string>"
     assert_rows(typed, [(1, 2.0, date(2024, 1, 31), None), (2, 2.5, None, "x")])
     with pytest.raises(NameCollisionError):
         read_inferred(lines, "clash.csv")

@@ -29,7 +29,7 @@ def test_strip_removes_unicode_white_space_only(gives):
 
 
 def test_header_fields_become_identifiers(gives):
-    cases = {" Emp  Id ": "emp_id", "Emp-Names": "emp_names", "Salary(INR)": "salaryinr", "a - b": "a___b"}
+    cases = {" Order  Id ": "order_id", "Ship-To": "ship_to", "Tax(PCT)": "taxpct", "a - b": "a___b"}
     gives(text.identifier("x"), "string", cases)
 
 

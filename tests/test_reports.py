@@ -1,6 +1,7 @@
 """Every named report against its SQL statement, and the plans of those that matter most."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,62 +26,76 @@ UNSTATED = {
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-
-def check(spark, name, data_dir):
-    rows = REPORTS[name](spark, data_dir)
-    assert_matches_sql(rows, STATEMENTS[name], data_dir, UNSTATED.get(name, ()))
-    return rows
+BY_CUSTOMER = [
+    "customer_order_neighbours",
+    "customer_product_units",
+    "customer_running_totals",
+    "order_dead_letters",
+    "sales_mart_build",
+    "star_constrained_load",
+]
+DEFINED_WITHOUT_ROWS = [
+    "api_paged_posts",
+    "calendar_dimension",
+    "completed_order_totals",
+    "join_cardinality_audit",
+    "matrix_axis_totals",
+    "null_profile",
+    "numeric_profile",
+    "order_filter_lookup",
+    "quality_sla_checks",
+    "revenue_by_dimension",
+    "stream_top_products",
+    "table_save_modes",
+]
+CASES = {"given": STATEMENTS, "awkward": STATEMENTS, "hot": BY_CUSTOMER, "empty": DEFINED_WITHOUT_ROWS}
+
+
+@pytest.fixture(scope="module")
+def situations(spark, awkward_dir, empty_dir):
+    """The session and the data folder of each kind of case."""
+
+    def planning_as_if_large(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return session
+
+    return {
+        "given": (spark, given_data("sf0.001")),
+        "awkward": (planning_as_if_large(8), awkward_dir),
+        "hot": (planning_as_if_large(24), given_data("sf0.01")),
+        "empty": (spark, empty_dir),
+    }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_given_data(spark, name):
-    plan = plan_of(check(spark, name, given_data("sf0.001")))
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert name.startswith("user_") or not ("EvalPython" in plan or "MapInArrow" in plan)
+@pytest.fixture(scope="module")
+def comparisons(request, situations):
+    """The outcome of every selected case. They run side by side, since each leaves most cores idle."""
 
+    def compare(name, session, data_dir):
+        rows = REPORTS[name](session, data_dir)
+        assert_matches_sql(rows, STATEMENTS[name], data_dir, UNSTATED.get(name, ()))
+        return plan_of(rows)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_planned_as_if_large(spark, name, awkward_dir, no_broadcast, many_partitions):
-    check(spark, name, awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["data"], case["name"]): pool.submit(compare, case["name"], *situations[case["data"]])
+            for case in selected
+        }
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "customer_order_neighbours",
-        "customer_product_units",
-        "customer_running_totals",
-        "order_dead_letters",
-        "sales_mart_build",
-        "star_constrained_load",
-    ],
-)
-def test_with_a_hot_customer(spark, name, setting, no_broadcast, many_partitions):
-    setting("spark.sql.shuffle.partitions", "24")
-    data_dir = given_data("sf0.01")
-    assert hot_keys(read_table(spark, data_dir, "retail_orders"), "customer_id") is not None
-    check(spark, name, data_dir)
+@pytest.mark.parametrize(("data", "name"), [(data, name) for data in CASES for name in CASES[data]])
+def test_report_matches_its_statement_with_a_plan_that_scales(comparisons, data, name):
+    plan = comparisons[data, name].result()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert name.startswith("user_") or not ("EvalPython" in plan or "MapInArrow" in plan)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "api_paged_posts",
-        "calendar_dimension",
-        "completed_order_totals",
-        "join_cardinality_audit",
-        "matrix_axis_totals",
-        "null_profile",
-        "numeric_profile",
-        "order_filter_lookup",
-        "quality_sla_checks",
-        "revenue_by_dimension",
-        "stream_top_products",
-        "table_save_modes",
-    ],
-)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_the_hot_cases_do_have_a_hot_customer(situations):
+    assert hot_keys(read_table(*situations["hot"], "retail_orders"), "customer_id") is not None
 
 
 def test_only_estimates_and_physical_layouts_lack_a_statement():

@@ -2,7 +2,8 @@ from unittest import mock
 
 import pytest
 
-from tillhouse.runtime import run_together, scratch_folder, shared_folder
+from tests.support import plan_of
+from tillhouse.runtime import on_all_cores, run_together, scratch_folder, shared_folder
 
 
 def session_on(master, folder):
@@ -29,3 +30,9 @@ def test_concurrent_actions_keep_their_order_and_pass_failures_on(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize(("rows", "is_dealt_out"), [(10, False), (100_000, True), (10**12, False)])
+def test_only_middling_inputs_are_dealt_out(spark, rows, is_dealt_out):
+    has_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in plan_of(on_all_cores(spark.range(rows)))) == (is_dealt_out and has_cores)

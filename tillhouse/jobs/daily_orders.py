@@ -20,7 +20,9 @@ from tillhouse.sources.text_files import list_files
 
 log = logging.getLogger(__name__)
 
+# The date that an empty target is taken to have reached.
 BEFORE_ALL_ORDERS = date(1900, 1, 1)
+
 DAILY_FILE_SCHEMA = (
     "order_id bigint, customer_id bigint, quantity int, price decimal(10,2), order_date date"
 )

@@ -15,7 +15,9 @@ from tillhouse.runtime import run_together, written
 from tillhouse.sources.csv_files import FREE_TEXT_CSV
 from tillhouse.sources.parquet_files import publish_all
 
+# The largest amount that counts as a small sale.
 AMOUNT_LIMIT = 1500
+
 _ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "region", "order_date")
 
 

@@ -14,6 +14,7 @@ from tillhouse.operators.user_code import apply_to_row, apply_to_value
 from tillhouse.runtime import written
 from tillhouse.sources.csv_files import FREE_TEXT_CSV
 
+# The number under which each grade is reported.
 GRADE_NUMBERS = {"A": 1, "B": 2, "C": 3}
 
 

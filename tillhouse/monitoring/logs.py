@@ -9,6 +9,7 @@ from tillhouse.functions.parsing import parse_time
 from tillhouse.functions.text import WHITE_SPACE, strip
 from tillhouse.operators.cleaning import compute_once
 
+# The levels that an entry may have, from the least to the most severe.
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
 
 _TIME = rf"\d{{4}}-\d\d-\d\d[{WHITE_SPACE}]\d\d:\d\d:\d\d,\d{{3}}"

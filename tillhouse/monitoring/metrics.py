@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import without_suffix
 
+# The endings of a step's metric names, and the names of a whole run's metrics.
 SUCCESS, FAILURE, DURATION = "_success", "_failure", "_duration"
 RUN_SUCCESS, RUN_FAILURE, ROWS_LOADED = "RunSuccess", "RunFailure", "RowsLoaded"
 WHOLE_RUN = "(run)"

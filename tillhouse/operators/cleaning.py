@@ -43,7 +43,7 @@ def rename_all(df: DataFrame, rename: Callable[[str], str]) -> DataFrame:
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
-    """Turn headers such as ``Emp Id`` and ``Salary(INR)`` into ``emp_id`` and ``salaryinr``."""
+    """Turn headers such as ``Order Id`` and ``Discount(pct)`` into ``order_id`` and ``discountpct``."""
 
     def normalize(name: str) -> str:
         underscored = re.sub(f"[{WHITE_SPACE}]+|-", "_", name.strip(WHITE_SPACE).lower())

@@ -20,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A row group is the least that a task can read, and repetitive rows would make a very long one.
 SCRATCH_GROUP_ROWS = 250_000
 
+MIN_BYTES_PER_TASK = 64 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -90,9 +92,10 @@ def on_all_cores(df: DataFrame) -> DataFrame:
 
     This pays before costly parsing, since a few megabytes of Parquet can hold a great deal of text.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    smallest_split = _sql_settings(df).filesOpenCostInBytes()
-    return df.repartition(cores) if _estimated_bytes(df) < cores * smallest_split else df
+    size, cores = _estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    is_small = size < cores * _sql_settings(df).filesOpenCostInBytes()
+    return df.repartition(tasks) if is_small and tasks > 1 else df
 
 
 def measured(df: DataFrame, purpose: str) -> DataFrame:
