@@ -3,7 +3,7 @@ from unittest import mock
 import pytest
 
 from tests.support import plan_of
-from tillhouse.runtime import on_all_cores, run_together, scratch_folder, shared_folder
+from tillhouse.runtime import on_all_cores, run_together, scratch_folder, shared_folder, tidy_scratch, written
 
 
 def session_on(master, folder):
@@ -36,3 +36,14 @@ def test_concurrent_actions_keep_their_order_and_pass_failures_on(spark):
 def test_only_middling_inputs_are_dealt_out(spark, rows, is_dealt_out):
     has_cores = spark.sparkContext.defaultParallelism > 1
     assert ("Exchange" in plan_of(on_all_cores(spark.range(rows)))) == (is_dealt_out and has_cores)
+
+
+def test_only_scratch_tables_of_the_block_are_removed(spark, tmp_path):
+    with mock.patch("tillhouse.runtime.shared_folder", return_value=str(tmp_path)):
+        kept = written(spark.range(3), "kept")
+        with pytest.raises(ZeroDivisionError), tidy_scratch():
+            run_together(spark, lambda: written(kept, "passing"))
+            assert len(list(tmp_path.glob("*/*"))) == 2
+            raise ZeroDivisionError
+    assert [path.name.split("-")[0] for path in tmp_path.glob("*/*")] == ["kept"]
+    assert kept.count() == 3

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import fields_of, integer_at
 from tillhouse.operators.cleaning import flatten_structs
-from tillhouse.runtime import written
+from tillhouse.runtime import tidy_scratch, written
 from tillhouse.sources.api_clients import ApiClient
 from tillhouse.sources.api_paging import elements_of, fetch_pages, unanswered
 from tillhouse.sources.parquet_files import publish_all
@@ -43,11 +43,13 @@ class ApiIngest:
     first_wave: int = 2
     growth: int = 2
 
+    @tidy_scratch()
     def users(self, requests: DataFrame) -> DataFrame:
         """The users that each request, a ``site_id`` and an ``arg``, returns."""
         replies = written(self.client.send(USERS, requests), "api-users")
         return self._publish("users", users_in(replies), replies)
 
+    @tidy_scratch()
     def posts(self, sites: DataFrame) -> DataFrame:
         """The posts on all pages of every ``site_id``."""
         replies = fetch_pages(self.client, POSTS, sites, self.page_size, self.first_wave, self.growth)
@@ -61,6 +63,7 @@ class ApiIngest:
         )
         return self._publish("posts", posts, replies)
 
+    @tidy_scratch()
     def comments(self, posts: DataFrame) -> DataFrame:
         """The comments on posts, requested once for each distinct post of a site."""
         parents = posts.select("site_id", F.col("post_id").alias("arg")).dropna().distinct()

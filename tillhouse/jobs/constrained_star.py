@@ -12,10 +12,11 @@ from tillhouse.functions.dates import date_id
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.constraints import ACCEPTED, ForeignKey, with_verdict
 from tillhouse.retail.star import calendar_between
-from tillhouse.runtime import cached, run_together
+from tillhouse.runtime import cached, run_together, tidy_scratch
 from tillhouse.sources.parquet_files import publish, publish_all
 
 
+@tidy_scratch()
 def load_star(
     orders: DataFrame,
     customers: DataFrame,

@@ -20,7 +20,7 @@ from tillhouse.operators.changes import conform
 from tillhouse.operators.cleaning import compute_once
 from tillhouse.operators.ordering import descending
 from tillhouse.operators.windows import first_per_group
-from tillhouse.runtime import written
+from tillhouse.runtime import tidy_scratch, written
 from tillhouse.sources.literals import as_schema
 from tillhouse.sources.stored_tables import SlicedTable, StateLog, StoredTable
 
@@ -80,6 +80,7 @@ class Replica:
         self._marks = StateLog(spark, f"{path}/marks")
         self.rows = SlicedTable(spark, f"{path}/rows", schema, F.col(key), keys_per_slice)
 
+    @tidy_scratch()
     def run(self, source: DataFrame) -> None:
         """Merge the source's rows after the mark less the look-back, then advance the mark."""
         state = self._marks.latest()

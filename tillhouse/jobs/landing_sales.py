@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.retail.sales_exports import clean_sales, typed_sales
-from tillhouse.runtime import run_stamp, utc_now, written
+from tillhouse.runtime import run_stamp, tidy_scratch, utc_now, written
 from tillhouse.sources.parquet_files import publish, save_to_warehouse
 from tillhouse.sources.text_files import list_files, read_lines
 
@@ -35,6 +35,7 @@ def read_sales_exports(spark: SparkSession, raw_folder: str) -> DataFrame:
     return typed_sales(read_lines(spark, files).where(F.col("line") != ""))
 
 
+@tidy_scratch()
 def load_landing_sales(
     spark: SparkSession,
     raw_folder: str,

@@ -20,7 +20,7 @@ from tillhouse.retail.order_files import (
     after_header,
     current_orders,
 )
-from tillhouse.runtime import utc_now, written
+from tillhouse.runtime import tidy_scratch, utc_now, written
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.stored_tables import StoredTable
 from tillhouse.sources.text_files import FileSet, list_files, read_lines
@@ -78,6 +78,7 @@ class OrderLoader:
         lines = read_lines(self._spark, self.waiting_files())
         return record_errors(after_header(lines), KEYED_ORDER_LAYOUT)
 
+    @tidy_scratch()
     def run(self) -> DataFrame:
         """Try every waiting file, and return the audit rows of this run."""
         files = self.waiting_files()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import line_amount, money_sum
 from tillhouse.operators.ordering import ascending, descending, with_position
 from tillhouse.operators.windows import top_per_group
-from tillhouse.runtime import written
+from tillhouse.runtime import measured, tidy_scratch, written
 from tillhouse.sources.parquet_files import publish_all
 
 
@@ -21,6 +21,7 @@ def largest_orders(orders: DataFrame, count: int) -> DataFrame:
     return top_per_group(amounts, ["customer_id"], order, count)
 
 
+@tidy_scratch()
 def report_regional_leaders(
     orders: DataFrame, customers: DataFrame, output: str, count: int = 3
 ) -> dict[str, DataFrame]:
@@ -40,7 +41,9 @@ def report_regional_leaders(
         count,
         "customer_position",
     )
-    names = customers.groupBy("customer_id").agg(F.min("name").alias("customer_name"))
+    best = measured(best, "best-customers")
+    named = customers.join(best, "customer_id", "left_semi")
+    names = named.groupBy("customer_id").agg(F.min("name").alias("customer_name"))
     leaders = (
         best.join(names, "customer_id", "left")
         .join(regions.withColumnRenamed("region", "_region"), F.col("region").eqNullSafe(F.col("_region")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.runtime import scratch_folder, utc_now
+from tillhouse.runtime import scratch_folder, tidy_scratch, utc_now
 from tillhouse.sources.dataset import LINES_SCHEMA
 from tillhouse.sources.folders import OwnFolder
 from tillhouse.sources.stored_tables import StoredTable
@@ -66,6 +66,7 @@ class CopyTarget:
         self.rows = StoredTable(spark, f"{path}/rows", schema)
         self.history = StoredTable(spark, f"{path}/history", "file_name string, loaded_at timestamp_ntz")
 
+    @tidy_scratch()
     def copy_from(
         self,
         stage: Stage,

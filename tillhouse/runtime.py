@@ -9,12 +9,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A row group is the least that a task can read, and repetitive rows would make a very long one.
@@ -22,6 +25,8 @@ SCRATCH_GROUP_ROWS = 250_000
 
 MIN_BYTES_PER_TASK = 64 * 1024
 
+_disposable: ContextVar[list[OwnFolder] | None] = ContextVar("disposable_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -41,8 +46,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that no other run uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tillhouse-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tillhouse-{spark.sparkContext.applicationId}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -53,9 +61,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table, which later steps read column by column."""
-    path = scratch_folder(df.sparkSession, purpose)
+    spark, disposable = df.sparkSession, _disposable.get()
+    if disposable is None:
+        path = scratch_folder(spark, purpose)
+    else:
+        disposable.append(OwnFolder(spark, _application_folder(spark), purpose))
+        path = f"{disposable[-1].path}/rows"
     df.write.option("parquet.block.row.count.limit", SCRATCH_GROUP_ROWS).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Remove the tables that :func:`written` makes in this block, or decorated function, when it ends.
+
+    Use it around work whose results are all stored elsewhere.
+    """
+    made: list[OwnFolder] = []
+    token = _disposable.set(made)
+    try:
+        yield
+    finally:
+        _disposable.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -110,7 +139,9 @@ def measured(df: DataFrame, purpose: str) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
         return [action.result() for action in running]
 
 

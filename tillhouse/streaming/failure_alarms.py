@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.monitoring.metrics import failures_per_period
-from tillhouse.runtime import written
+from tillhouse.runtime import tidy_scratch, written
 from tillhouse.sources.stored_tables import SlicedTable
 from tillhouse.streaming.runner import run_stream
 
@@ -43,6 +43,7 @@ class FailureAlarms:
         """The periods whose failures have reached the threshold so far."""
         return self._periods.read().where(F.col("failures") >= self._threshold)
 
+    @tidy_scratch()
     def _store(self, changed: DataFrame, _batch_id: int) -> None:
         self._periods.merge(written(changed, "changed-periods"), _superseded)
 

@@ -19,7 +19,7 @@ from tillhouse.retail.order_files import (
     after_header,
     current_orders,
 )
-from tillhouse.runtime import cached
+from tillhouse.runtime import cached, tidy_scratch
 from tillhouse.sources.dataset import LINES_SCHEMA
 from tillhouse.sources.stored_tables import StoredTable
 from tillhouse.sources.text_files import number_lines, watch_folder
@@ -44,6 +44,7 @@ class _OrderFileStream(ABC):
         lines = watch_folder(self._spark, self._landing, CSV_SUFFIX, files_per_batch)
         run_stream(lines.writeStream.foreachBatch(self._load_batch), self._output, every)
 
+    @tidy_scratch()
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, self._landing)
         log.info("batch %d found %d files", batch_id, lines.select("file_name").distinct().count())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.retail import star
-from tillhouse.runtime import written
+from tillhouse.runtime import tidy_scratch, written
 from tillhouse.sources.stored_tables import StoredTable
 from tillhouse.streaming.runner import run_stream
 
@@ -27,6 +27,7 @@ class LiveTopProducts:
     def run(self, orders: DataFrame, products: DataFrame, every: str | None = None) -> None:
         """Continue from the saved totals over a stream of orders and a static catalogue."""
 
+        @tidy_scratch()
         def refresh(units: DataFrame, _batch_id: int) -> None:
             # Reading the batch in full commits all of its state, which a join might cut short.
             revenue = star.revenue_per_product(written(units, "product-units"), products)
