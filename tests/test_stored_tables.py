@@ -125,3 +125,11 @@ def test_changes_that_would_lose_values_are_refused(spark, tmp_path, change):
     with pytest.raises(ValueError):
         orders.alter(**change)
     assert orders.read().columns == ["id", "price"]
+
+
+def test_a_table_is_created_once_before_it_is_opened(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        EvolvingTable(spark, str(tmp_path))
+    EvolvingTable.create(spark, str(tmp_path), SCHEMA)
+    with pytest.raises(FileExistsError):
+        EvolvingTable.create(spark, str(tmp_path), SCHEMA)

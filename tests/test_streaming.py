@@ -113,3 +113,12 @@ def test_a_horizon_drops_messages_older_than_itself(spark, table, output, arrive
         events = [(f"m{day}", datetime(2025, 1, day), None, "job", "T", None, None) for day in days]
         delivery.run(arrive("error_events", table(events, SCHEMAS["error_events"])))
     assert_rows(delivery.delivered().select(F.dayofmonth("ts")), [(20,), (21,), (22,)])
+
+
+def test_a_horizon_closes_old_alarm_periods(spark, table, output, arrive):
+    watch = FailureAlarms(spark, output, horizon="1 day")
+    for days in ([9], [20], [9, 20]):
+        points = [("job", "load_failure", 1.0, None, *[datetime(2025, 3, day, 2, 31)] * 2) for day in days]
+        watch.run(arrive("job_metrics", table(points, SCHEMAS["job_metrics"])))
+    expected = [(datetime(2025, 3, 9, 2, 30), 1.0), (datetime(2025, 3, 20, 2, 30), 2.0)]
+    assert_rows(watch.alarms().select("period_start", "failures"), expected)

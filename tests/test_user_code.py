@@ -46,6 +46,11 @@ def test_parts_are_merged_across_batches_and_tasks(groups, setting):
     assert_rows(reduce_groups(groups, ["key"], "value", reducers), expected)
 
 
+def test_a_single_column_can_be_expanded_and_reduced(spark):
+    expanded = expand_rows(spark.range(5), "id", range, "int")
+    assert_rows(reduce_groups(expanded, [], "value", {"total": Reducer(sum, "int", sum)}), [(10, 10)])
+
+
 def test_a_function_without_merge_sees_whole_groups_of_checked_size(groups):
     reducers = {"middle": Reducer(statistics.median, "double")}
     expected = groups.groupBy("key").agg(F.count("value"), F.median("value"))

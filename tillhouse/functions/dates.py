@@ -11,6 +11,8 @@ from tillhouse.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_HOUR = 3600
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def time_literal(moment: datetime) -> Column:
     """A constant ``timestamp_ntz`` that reads the same on every machine."""
@@ -37,6 +39,16 @@ def whole_hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("interval hour").cast("bigint")
 
 
+def as_instant(moment: ColumnOrName) -> Column:
+    """A zoneless UTC time as the kind of timestamp that a watermark needs."""
+    return F.timestamp_seconds(seconds_between(time_literal(_EPOCH), moment))
+
+
+def as_utc_time(instant: ColumnOrName) -> Column:
+    """The inverse of :func:`as_instant`."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), time_literal(_EPOCH))
+
+
 def display_time(moment: ColumnOrName) -> Column:
     """A zoneless time as ``dd/MM/yyyy HH:mm``."""
     text = _full_text(moment)

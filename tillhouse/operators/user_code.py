@@ -102,9 +102,13 @@ def reduce_groups(
 ) -> DataFrame:
     """Per group, the ``value_count`` of non-null values and one column for each reducer.
 
-    A group without values gives nulls. If a reducer has no ``merge``, group sizes are checked
-    first, and one above ``max_gathered_values`` raises :class:`GroupTooLargeError`.
+    Without keys all rows form one group. A group without values gives nulls. If a reducer has no
+    ``merge``, group sizes are checked first, and one above ``max_gathered_values`` raises
+    :class:`GroupTooLargeError`.
     """
+    if not keys:
+        one_group = df.withColumn("_all", F.lit(True))
+        return reduce_groups(one_group, ["_all"], column, reducers, max_gathered_values).drop("_all")
     values = df.select(*keys, F.col(column).alias("_value"))
     if all(reducer.merge for reducer in reducers.values()):
         return _reduce_in_parts(values, keys, reducers)

@@ -21,16 +21,18 @@ class EvolvingTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._history = StateLog(spark, f"{path}/schemas")
+        self._history = _schema_history(spark, path)
+        if self._history.latest() is None:
+            raise FileNotFoundError(f"there is no table at {path}")
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: T.StructType | str) -> EvolvingTable:
         """Start an empty table."""
-        table = cls(spark, path)
-        if table._history.latest() is not None:
+        history = _schema_history(spark, path)
+        if history.latest() is not None:
             raise FileExistsError(f"there is a table at {path} already")
-        table._history.add({"generation": 1, "schema": as_schema(schema).jsonValue()})
-        return table
+        history.add({"generation": 1, "schema": as_schema(schema).jsonValue()})
+        return cls(spark, path)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows under the current schema."""
@@ -69,6 +71,10 @@ class EvolvingTable:
         return StoredTable(self._spark, path, T.StructType.fromJson(record["schema"]))
 
 
+def _schema_history(spark: SparkSession, path: str) -> StateLog:
+    return StateLog(spark, f"{path}/schemas")
+
+
 def _altered(rows: DataFrame, change: dict) -> DataFrame:
     unknown = {*change["drop"], *change["rename"]} - set(rows.columns)
     if unknown:

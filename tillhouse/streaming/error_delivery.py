@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import as_instant
 from tillhouse.monitoring.errors import standard_severity
 from tillhouse.operators.sets import thin_repeats
 from tillhouse.sources.literals import as_schema
@@ -37,7 +38,7 @@ class ErrorDelivery:
         if self._horizon is None:
             fresh = messages.dropDuplicates(["message_id"])
         else:
-            timed = messages.withColumn("_raised", messages["ts"].cast("timestamp"))
+            timed = messages.withColumn("_raised", as_instant("ts"))
             recent = timed.withWatermark("_raised", self._horizon)
             fresh = recent.dropDuplicatesWithinWatermark(["message_id"]).drop("_raised")
         sink = fresh.writeStream.format("parquet").partitionBy("source").option("path", self._path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import as_instant, as_utc_time
 from tillhouse.monitoring.metrics import failures_per_period
 from tillhouse.runtime import tidy_scratch, written
 from tillhouse.sources.stored_tables import SlicedTable
@@ -20,24 +21,35 @@ _PERIOD_KEY = ["job_name", "step", "period_start"]
 class FailureAlarms:
     """Stores the failures of each job step and period as soon as a batch changes them.
 
-    There is no watermark, because a data point counts however late it comes. The state has one sum
-    per period in which a step reported failures, and the table is sliced by day, so a batch
-    rewrites only the days that it touches.
+    The table is sliced by day, so a batch rewrites only the days that it touches. By default a data
+    point counts however late it comes, and the state keeps one sum per period in which a step
+    reported failures. With a ``horizon`` such as ``3 days``, older periods are closed and forgotten.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, period_seconds: int = 300, threshold: float = 1.0
+        self,
+        spark: SparkSession,
+        output: str,
+        period_seconds: int = 300,
+        threshold: float = 1.0,
+        horizon: str | None = None,
     ) -> None:
         self._output = output
         self._period_seconds = period_seconds
         self._threshold = threshold
+        self._horizon = horizon
         day = F.unix_date(F.to_date("period_start"))
         self._periods = SlicedTable(spark, f"{output}/periods", PERIOD_SCHEMA, day, span=1)
 
     def run(self, metrics: DataFrame, every: str | None = None) -> None:
         """Continue from the saved sums over a stream of job metrics."""
-        sums = failures_per_period(metrics, self._period_seconds).writeStream.outputMode("update")
-        run_stream(sums.foreachBatch(self._store), self._output, every)
+        if self._horizon is None:
+            sums = failures_per_period(metrics, self._period_seconds)
+        else:
+            recent = metrics.withColumn("ts", as_instant("ts")).withWatermark("ts", self._horizon)
+            bounds = {name: as_utc_time(name) for name in ("period_start", "period_end")}
+            sums = failures_per_period(recent, self._period_seconds).withColumns(bounds)
+        run_stream(sums.writeStream.outputMode("update").foreachBatch(self._store), self._output, every)
 
     def alarms(self) -> DataFrame:
         """The periods whose failures have reached the threshold so far."""
