@@ -58,6 +58,7 @@ def publish_assessment(assessment: Assessment, output: str) -> QualityRun:
 
 
 def _records(results: DataFrame) -> list[dict]:
+    # These tables have one row per rule, check or table, however large the data is.
     return [row.asDict() for row in results.collect()]
 
 

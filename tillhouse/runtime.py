@@ -23,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A row group is the least that a task can read, and repetitive rows would make a very long one.
 SCRATCH_GROUP_ROWS = 250_000
 
+# Less input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 64 * 1024
 
 _disposable: ContextVar[list[OwnFolder] | None] = ContextVar("disposable_scratch", default=None)

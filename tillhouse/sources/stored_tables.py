@@ -146,6 +146,7 @@ class SlicedTable(_WriteFolders):
 
         ``combine`` inserts and updates; it must not leave a slice empty.
         """
+        # The number of slices is fixed, so this list is short however large the changes are.
         touched = {f"slice={row[0]}" for row in changes.select(self._slice).distinct().collect()}
         if touched:
             stored = self._read([name for key, name in self._current().items() if key in touched])
