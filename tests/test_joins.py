@@ -12,7 +12,7 @@ from tillhouse.operators.skew import hot_keys, row_salt
 def facts(spark):
     """Key 0 holds a third of the rows, all identical, and null holds a fifth."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 10 < 7, F.col("id") % 500)
-    return spark.range(9000, numPartitions=16).select(
+    return spark.range(45_000, numPartitions=16).select(
         key.alias("key"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("fact")
     )
 
@@ -31,6 +31,11 @@ def test_hot_keys_include_null(facts, details):
     assert hot_keys(facts.where("false"), "key") is None
 
 
+def test_repeated_probes_agree(facts, setting):
+    setting("spark.sql.shuffle.partitions", "64")
+    assert len({frozenset(hot_keys(facts, "key").collect()) for _ in range(5)}) == 1
+
+
 def test_a_salt_does_not_depend_on_the_order_of_a_partition(facts):
     salted = [rows.select("*", row_salt(rows)) for rows in (facts, facts.sortWithinPartitions("key"))]
     assert_rows(*salted)

@@ -13,21 +13,26 @@ PROBE_SHARE = 0.01
 MIN_PROBE_HITS = 5
 PARTS_PER_PARTITION = 4
 
+# Keys count as hot well before they fill a partition, so that the probe's noise hides none that does.
+HOT_PARTITION_SHARE = 0.5
+
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
-    """The values of ``key`` that would fill more than an average shuffle partition, if any.
+    """The values of ``key`` that would fill more than half of an average shuffle partition, if any.
 
     Each ``hot_key``, which may be null, comes with the number of ``parts`` that makes it harmless.
-    There are necessarily fewer of them than partitions. They are estimated from a probe of the
+    There are necessarily fewer than two per partition. They are estimated from a seeded probe of the
     rows, and the estimate only steers how work is divided: no result depends on it.
     """
     spark = df.sparkSession
-    hits = df.select(F.col(key).alias("hot_key")).sample(PROBE_SHARE, seed=0).groupBy("hot_key").count()
+    # PySpark ignores the seed unless the fraction is also given by keyword.
+    probe = df.select(F.col(key).alias("hot_key")).sample(fraction=PROBE_SHARE, seed=0)
+    hits = probe.groupBy("hot_key").count()
     partitions_filled = F.col("count") * shuffle_width(spark) / hits.agg(F.sum("count")).scalar()
     hot = (
         hits.where(F.col("count") >= MIN_PROBE_HITS)
         .select("hot_key", F.ceil(partitions_filled * PARTS_PER_PARTITION).cast("int").alias("parts"))
-        .where(F.col("parts") > PARTS_PER_PARTITION)
+        .where(F.col("parts") > PARTS_PER_PARTITION * HOT_PARTITION_SHARE)
     )
     found = hot.toArrow()
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
