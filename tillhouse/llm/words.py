@@ -34,6 +34,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def of_text(self, text: int) -> np.ndarray:
+        """The hashes of the words of one text."""
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
     def stem_hashes(self, size: int) -> np.ndarray:
         """A hash of the first ``size`` bytes, at most eight, of every word."""
         return mix(mix(self.heads & _FIRST_BYTES[size]) + np.uint64(size))
