@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.exact_duplicates import find_exact_duplicates
 from tillhouse.llm.mixing import mix_sources, weights_in_turn
+from tillhouse.llm.near_duplicates import find_near_duplicates
 from tillhouse.llm.personal_data import DISCOVERED, SEED_FORMS, find_personal_data
 from tillhouse.llm.repeated_passages import remove_repeated_passages
 from tillhouse.llm.tables import read_table
 from tillhouse.llm.token_counts import TokenizerFile, count_tokens
+from tillhouse.llm.toxicity import DEFAULT_THRESHOLD, is_held_out, score_toxicity
 from tillhouse.llm.warc import index_records, read_archives, write_archives
 from tillhouse.runtime import scratch_folder
 
@@ -71,6 +74,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near duplicates by five-word shingles at a similarity of 0.8."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from whitespace."""
     groups = find_exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -90,6 +98,19 @@ FROM contents
 """
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it is contaminated, by which benchmark items, and the largest overlap."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    found = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap"))
+    return docs.join(found, "doc_id", "left").select(
+        "doc_id",
+        F.col("overlap").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context. The cache is new unless given."""
     docs = read_table(spark, data_dir, "documents")
@@ -106,3 +127,21 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learnt from: all but the held-out fifth."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, the prediction at 0.5, and the verdict at its language's threshold."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
