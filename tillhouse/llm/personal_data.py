@@ -75,8 +75,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     vouched = spread_join(sightings.where("NOT is_seed"), trusted, "pattern", right_is_unique=True)
     discovered = vouched.groupBy(*place).agg(F.max("confidence").alias("confidence"))
     seeds = mentions.where("is_seed").select(*place, F.lit(1.0).alias("confidence"))
-    ordered = F.sort_array(F.collect_list(F.struct(*place[1:], "confidence")))
-    spans = F.transform(ordered, lambda span: span.dropFields("kind_no"))
+    span = F.struct("kind", "start", "end", "confidence").alias("span")
+    spans = F.sort_array(F.collect_list(F.struct("start", "kind_no", span)))["span"]
     found = seeds.unionByName(discovered).groupBy("row").agg(spans.alias("spans"))
     rows = texts.select("doc_id", "row").join(found, "row", "left")
     return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
