@@ -28,6 +28,8 @@ TEXTS = [
 ]
 DAY_TEXTS = [None, "", "2020-02-29", "2023-02-29", "2026-01-01", "2026-01-02", "2026-1-3", " 2027-01-01"]
 CUSTOMER_IDS = [None, 1, 2, 3, 4, 5, -6, BEYOND_DOUBLE]
+# Names that Spark's readers would pass over or fail on.
+ODD_FILE_NAMES = ["_b.csv", ".c.csv", "_x/d.csv", "b_10:30.csv"]
 ORDER_HEADER = "order_id,customer_id,customer_name,product,category,quantity,amount,updated_at"
 
 
@@ -100,7 +102,11 @@ def _orders() -> list[tuple]:
     files = [f"orders_{day:%Y%m%d}.csv" for day in delivered]
     nothing_known = (None,) * 9 + ("orders_20240101.csv",)
     unpriced = (700, 22, 21, days[2], None, None, None, None, "Empty", "orders_20240301.csv")
-    return [(*row, name) for row, name in zip(rows, files)] + [nothing_known, unpriced] * 2
+    oddly_named = [
+        (800 + n, 22, 20, date(2023, 12, 1 + n), None, 1, None, None, None, name)
+        for n, name in enumerate(sorted(ODD_FILE_NAMES))
+    ]
+    return [(*row, name) for row, name in zip(rows, files)] + [nothing_known, unpriced] * 2 + oddly_named
 
 
 def _customers() -> list[tuple]:
@@ -166,6 +172,8 @@ def _order_files() -> dict[str, list[str]]:
             line("1" * 19, "x", 1, "0", "123456789"), line(12, "x", 1) + "\r",
         ],
         "d.csv": [ORDER_HEADER],
+        "d.csv.from-line-7": ["no part of d.csv"],
+        **{name: [ORDER_HEADER, line(20 + n, "oddly named", 1)] for n, name in enumerate(ODD_FILE_NAMES)},
         "e.CSV": [ORDER_HEADER, line(1, "wrong ending", 9)],
         "f.csv.tmp": [ORDER_HEADER, line(1, "wrong ending", 9)],
         "g.csv": ["", line(1, "stale", 2), line(BEYOND_DOUBLE, "after a blank header", 1)],
@@ -189,6 +197,7 @@ def _sales_exports() -> dict[str, list[str]]:
         ],
         "3.csv": [header, sale],
         "4.csv": [header],
+        **dict.fromkeys(ODD_FILE_NAMES, [header, sale]),
         "5.csv": ['order_id,"broken', sale],
         "6.csv.bak": [header, sale.replace("1,", "77,", 1)],
     }

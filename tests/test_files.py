@@ -1,18 +1,20 @@
 """Round trips through text, CSV, JSON and Parquet files."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.awkward_data import TEXTS, numbered
+from tests.awkward_data import ODD_FILE_NAMES, TEXTS, numbered
 from tests.support import assert_rows, write_files
 from tillhouse.functions.json_values import integer_at
 from tillhouse.sources.csv_files import PLAIN_CSV, CsvFormat
 from tillhouse.sources.dataset import LINES_SCHEMA
+from tillhouse.sources.file_sets import list_files
 from tillhouse.sources.json_files import read_documents, read_records, write_records
 from tillhouse.sources.parquet_files import publish, save_and_count
-from tillhouse.sources.text_files import list_files, read_lines, write_lines
+from tillhouse.sources.text_files import read_lines, write_lines
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting, no_broadcast):
@@ -29,20 +31,34 @@ def test_a_large_file_is_written_in_pieces_and_read_as_one(spark, table, tmp_pat
     lines = numbered({"a/big.csv": ["n", *map(str, range(24))], "small.csv": ["n", "7"]})
     write_lines(table(lines, LINES_SCHEMA), str(tmp_path), piece_lines=10)
     files = list_files(spark, str(tmp_path), ".csv")
-    assert {name: len(pieces) for name, pieces in files.pieces.items()} == {"a/big.csv": 3, "small.csv": 1}
+    assert Counter(piece.file_name for piece in files.pieces) == {"a/big.csv": 3, "small.csv": 1}
     assert_rows(read_lines(spark, files), lines)
-    records = PLAIN_CSV.read_tagged(spark, files, "n int", "file")
+    records = PLAIN_CSV.read_tagged(files, "n int", "file")
     assert_rows(records, [*((n, "a/big.csv") for n in range(24)), (7, "small.csv")])
 
 
-def test_writing_lines_neither_replaces_a_file_nor_leaves_the_folder(table, tmp_path):
+def test_writing_lines_neither_replaces_a_file_nor_leaves_the_folder(spark, table, tmp_path):
     folder = write_files(tmp_path / "drop", {"a.csv": ["kept"]})
     with pytest.raises(FileExistsError):
         write_lines(table([("a.csv", 1, "new")], LINES_SCHEMA), folder)
-    with pytest.raises(ValueError, match="inside"):
-        write_lines(table([("../b.csv", 1, "new")], LINES_SCHEMA), folder)
-    assert (tmp_path / "drop/a.csv").read_text() == "kept\n"
-    assert not (tmp_path / "b.csv").exists()
+    write_lines(table([("../b.csv", 1, "new")], LINES_SCHEMA), folder)
+    with pytest.raises(FileExistsError):
+        write_lines(table([("../b.csv", 1, "newer")], LINES_SCHEMA), folder)
+    assert_rows(read_lines(spark, list_files(spark, folder)), [("a.csv", 1, "kept"), ("../b.csv", 1, "new")])
+    assert [entry.name for entry in tmp_path.iterdir()] == ["drop"]
+
+
+@pytest.mark.parametrize("staged", [False, True])
+def test_no_file_is_lost_or_joined_to_another_for_its_name(spark, table, tmp_path, staged):
+    files = {name: ["n", str(n)] for n, name in enumerate(["a.csv", "_é:%41@7.csv", *ODD_FILE_NAMES])}
+    delivered = files | {"a.csv.from-line-7": ["stray"]}
+    if staged:
+        write_lines(table(numbered(delivered), LINES_SCHEMA), str(tmp_path))
+    else:
+        write_files(tmp_path, delivered)
+    found = list_files(spark, str(tmp_path), ".csv")
+    assert_rows(read_lines(spark, found), numbered(files))
+    assert_rows(PLAIN_CSV.read_tagged(found, "n int", "file"), enumerate(files))
 
 
 @pytest.mark.parametrize("options", [{}, {"delimiter": "|", "compression": "gzip", "header": False}])

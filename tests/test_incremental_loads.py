@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_data import ORDER_HEADER, numbered
+from tests.awkward_data import ODD_FILE_NAMES, ORDER_HEADER, numbered
 from tests.support import assert_rows, stopped_at, write_files
 from tillhouse.jobs.daily_orders import DailyOrders
 from tillhouse.jobs.high_water import IncrementalExtract, Replica
@@ -16,8 +16,9 @@ from tillhouse.jobs.staged_copy import CopyTarget, Stage
 from tillhouse.operators.records import parse_records
 from tillhouse.retail.order_files import ORDER_LAYOUT, ORDER_SCHEMA, after_header
 from tillhouse.sources.dataset import LINES_SCHEMA
+from tillhouse.sources.file_sets import list_files
 from tillhouse.sources.stored_tables import StateLog
-from tillhouse.sources.text_files import list_files, read_lines
+from tillhouse.sources.text_files import read_lines
 
 
 def order_file(*orders):
@@ -50,6 +51,15 @@ def test_a_failed_file_loads_once_it_is_mended(loader, tmp_path):
     assert loader.raw.read().count() == 5
 
 
+def test_oddly_named_files_load_once_and_a_stray_spoils_none(spark, tmp_path):
+    names = ["a.csv", *ODD_FILE_NAMES]
+    files = {name: order_file((n, name, 1)) for n, name in enumerate(names)} | {"a.csv.from-line-7": ["stray"]}
+    loader = OrderLoader(spark, LoaderConfig.under(write_files(tmp_path / "drop", files), str(tmp_path / "wh")))
+    assert_rows(loader.run().select("file_name", "status"), [(name, "SUCCESS") for name in names])
+    assert_rows(loader.orders.read().select("order_id", "customer_name"), enumerate(names))
+    assert loader.run().count() == 0
+
+
 def test_the_loader_survives_a_stop_before_the_merge_and_before_the_audit(loader):
     with stopped_at(loader.orders, "merge"):
         loader.run()

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_data import ORDER_HEADER
+from tests.awkward_data import ODD_FILE_NAMES, ORDER_HEADER
 from tests.support import assert_matches_sql, assert_rows, write_files
 from tillhouse.plans import streams
 from tillhouse.sources.dataset import SCHEMAS, read_table, stream_table
@@ -70,6 +70,16 @@ def test_files_are_ingested_exactly_once(spark, tmp_path, output, lose_last_comm
     assert_rows(restarted.rejects.read(), [("a.csv", 3, "bad")])
 
 
+def test_oddly_named_files_are_ingested_once(spark, tmp_path, output):
+    files = {name: [ORDER_HEADER, order(n, "x", 1)] for n, name in enumerate(ODD_FILE_NAMES)}
+    strays = {"part-0.txt": ["stray"] * 2, "_b.csv.from-line-7": ["stray"] * 2}
+    stream = OrderIngest(spark, write_files(tmp_path / "in", files | strays), output)
+    stream.run()
+    stream.run()
+    assert_rows(stream.records.read().select("order_id", "file_name"), enumerate(ODD_FILE_NAMES))
+    assert stream.rejects.read().count() == 0
+
+
 def test_ties_go_to_the_first_file_even_if_it_arrives_last(spark, tmp_path, output, lose_last_commit):
     landing = write_files(tmp_path / "in", {"b.csv": [ORDER_HEADER, order(1, "b", 1), order(2, "b", 5)]})
     OrderUpsert(spark, landing, output).run()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterable
 from datetime import date
 from itertools import accumulate
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.joins import spread_join
 from tillhouse.sources.csv_files import PLAIN_CSV, CsvFormat
+from tillhouse.sources.file_sets import list_files
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.stored_tables import StoredTable
-from tillhouse.sources.text_files import list_files
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +58,8 @@ class DailyOrders:
         """Load the files of the given days, or all files, unless loaded before. Returns their names."""
         files = list_files(self._spark, self._folder, self._suffix)
         if days is not None:
-            stamps = {f"{day:%Y%m%d}" for day in days}
-            files = files.where(lambda name: not stamps.isdisjoint(re.findall(r"\d+", name)))
+            stamps = F.lit([f"{day:%Y%m%d}" for day in days])
+            files = files.where(F.arrays_overlap(F.regexp_extract_all("file_name", F.lit("[0-9]+"), 0), stamps))
         history = self.history.read()
         files = files.without(history)
         log.info("%d daily files to load from %s", len(files), self._folder)
@@ -68,7 +67,7 @@ class DailyOrders:
             return []
 
         label = f"run-{len(self.history.labels()) + 1}"
-        rows = self._format.read_tagged(self._spark, files, DAILY_FILE_SCHEMA, "source_file")
+        rows = self._format.read_tagged(files, DAILY_FILE_SCHEMA, "source_file")
         batch = self.raw.append(rows, label)
         # One date per file is all that the order of the files affects, and there is one file per day.
         latest = dict(batch.groupBy("source_file").agg(F.max("order_date")).dropna().collect())

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
+from tillhouse.operators.headers import split_lines
 from tillhouse.retail.sales_exports import clean_sales, typed_sales
-from tillhouse.runtime import run_stamp, tidy_scratch, utc_now, written
+from tillhouse.runtime import cached, run_stamp, tidy_scratch, utc_now
+from tillhouse.sources.file_sets import list_files
 from tillhouse.sources.parquet_files import publish, save_to_warehouse
-from tillhouse.sources.text_files import list_files, read_lines
+from tillhouse.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ def read_sales_exports(spark: SparkSession, raw_folder: str) -> DataFrame:
     files = list_files(spark, raw_folder, ".csv")
     if not files:
         raise FileNotFoundError(f"there is no .csv file under {raw_folder}")
-    return typed_sales(read_lines(spark, files).where(F.col("line") != ""))
+    return typed_sales(read_lines(spark, files, split_lines).where(F.col("fields") != F.lit([""])))
 
 
 @tidy_scratch()
@@ -51,12 +53,11 @@ def load_landing_sales(
     warehouse = warehouse or spark.conf.get("spark.sql.warehouse.dir")
     started = utc_now()
     run_id = run_stamp(started)
-    records = written(read_sales_exports(spark, raw_folder), "sales-records")
-    rows_read, bad_dates = records.agg(F.count("*"), F.count_if(F.isnull("order_date"))).first()
-
-    cleaned = clean_sales(records, across_files)
-    stamped = cleaned.withColumn("loaded_at", time_literal(started))
-    processed = publish(stamped, f"{processed_folder}/run_id={run_id}")
+    with cached(read_sales_exports(spark, raw_folder)) as records:
+        rows_read, bad_dates = records.agg(F.count("*"), F.count_if(F.isnull("order_date"))).first()
+        cleaned = clean_sales(records, across_files)
+        stamped = cleaned.withColumn("loaded_at", time_literal(started))
+        processed = publish(stamped, f"{processed_folder}/run_id={run_id}")
     sales = processed.select(*cleaned.columns, F.lit(run_id).alias("run_id"), "loaded_at")
     save_to_warehouse(sales, f"{warehouse}/{table}", "append")
     kept = processed.count()

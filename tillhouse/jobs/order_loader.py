@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.changes import upsert_newer
 from tillhouse.operators.joins import spread_join
-from tillhouse.operators.records import parse_records, record_errors
+from tillhouse.operators.records import record_errors, typed_records
 from tillhouse.retail.order_files import (
     CSV_SUFFIX,
     KEYED_ORDER_LAYOUT,
@@ -21,9 +21,10 @@ from tillhouse.retail.order_files import (
     current_orders,
 )
 from tillhouse.runtime import tidy_scratch, utc_now, written
+from tillhouse.sources.file_sets import FileSet, list_files
 from tillhouse.sources.literals import literal_table
 from tillhouse.sources.stored_tables import StoredTable
-from tillhouse.sources.text_files import FileSet, list_files, read_lines
+from tillhouse.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +87,7 @@ class OrderLoader:
         if not files:
             return literal_table(self._spark, [], AUDIT_SCHEMA)
         run_no = len(self.audit.labels()) + 1
-        records = parse_records(after_header(read_lines(self._spark, files)), KEYED_ORDER_LAYOUT)
+        records = after_header(read_lines(self._spark, files, partial(typed_records, layout=KEYED_ORDER_LAYOUT)))
         outcomes = written(self._outcomes(files, records), "file-outcomes")
         failed = outcomes.where(F.col("status") == FAILED).select("file_name")
         accepted = spread_join(records, failed, "file_name", "left_anti", right_is_unique=True)
@@ -99,7 +100,7 @@ class OrderLoader:
     def _outcomes(self, files: FileSet, records: DataFrame) -> DataFrame:
         # Stacking the names in gives a row to the files that have no records.
         verdicts = records.select("file_name", "is_valid").unionByName(
-            files.as_table(self._spark), allowMissingColumns=True
+            files.listing.select("file_name"), allowMissingColumns=True
         )
         bad_lines = F.count_if(~F.col("is_valid"))
         return verdicts.groupBy("file_name").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from posixpath import dirname, relpath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_literal
 from tillhouse.runtime import scratch_folder, tidy_scratch, utc_now
 from tillhouse.sources.dataset import LINES_SCHEMA
+from tillhouse.sources.file_sets import FileSet, list_files
 from tillhouse.sources.folders import OwnFolder
 from tillhouse.sources.stored_tables import StoredTable
-from tillhouse.sources.text_files import FileSet, list_files, read_lines, write_lines
+from tillhouse.sources.text_files import read_lines, write_lines
 
 
 class Stage:
@@ -31,12 +33,10 @@ class Stage:
         """The files that are staged now."""
         return list_files(self._spark, self._folder.path)
 
-    def purge(self, names: Collection[str]) -> None:
-        """Remove the staged copies of these names."""
-        for name, pieces in self.files().pieces.items():
-            if name in names:
-                for piece in pieces:
-                    self._folder.remove(piece)
+    def purge(self, files: FileSet) -> None:
+        """Remove the staged copies of some of the :meth:`files`."""
+        for piece in files.pieces:
+            self._folder.remove(relpath(dirname(piece.path), self._folder.path))
 
 
 class CopyResult(NamedTuple):
@@ -80,10 +80,9 @@ class CopyTarget:
         """
         files = stage.files()
         if names is not None:
-            missing = set(names).difference(files.pieces)
-            if missing:
+            files = files.where(F.col("file_name").isin(list(names)))
+            if missing := set(names).difference(files.names):
                 raise FileNotFoundError(f"not staged: {', '.join(sorted(missing))}")
-            files = files.where(set(names).__contains__)
         if not force:
             files = files.without(self.history.read())
         if not files:
@@ -91,10 +90,10 @@ class CopyTarget:
 
         label = f"copy-{len(self.history.labels()) + 1}"
         loaded = self.rows.append(self._to_rows(read_lines(self._spark, files)), label)
-        entries = files.as_table(self._spark).withColumn("loaded_at", time_literal(utc_now()))
+        entries = files.as_table().withColumn("loaded_at", time_literal(utc_now()))
         self.history.append(entries, label)
         if purge:
-            stage.purge(files.pieces.keys())
+            stage.purge(files)
         return CopyResult(len(files), loaded.count())
 
     def truncate(self) -> None:

@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one header to all files, and silently swaps values when another file
 orders its columns differently. Here every line is matched to the header of its own file, in one
-plan for any number of files and layouts. Lines with broken quoting are dropped.
+plan for any number of files and layouts. Lines with broken quoting are dropped. Lines may come as
+text, or already cut by :func:`split_lines`.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from tillhouse.runtime import measured, on_all_cores
 _INTEGER, _DOUBLE, _DATE, _STRING = range(4)
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by its ``fields``, which are null if its quoting is broken."""
+    return compute_once(lines, "fields", split_csv("line")).drop("line")
+
+
 def align_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``file_name`` and the wanted columns of every record, as stripped text.
 
@@ -99,11 +105,11 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return on_all_cores(lines.where("line_no > 1").select("file_name", "line"))
+    return on_all_cores(lines.where("line_no > 1").drop("line_no"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return compute_once(lines, "fields", split_csv("line")).where(F.isnotnull("fields"))
+    return (lines if "fields" in lines.columns else split_lines(lines)).where(F.isnotnull("fields"))
 
 
 def _stripped(index: Column | int) -> Column:

@@ -52,6 +52,14 @@ def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     return compute_once(parsed, "is_valid", F.coalesce(*problems).isNull()).drop("_fields")
 
 
+def typed_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Like :func:`parse_records`, but only a bad ``line`` is kept, and comes with its first ``problem``."""
+    of_fields = (F.concat(problem, F.lit(f" in {name}")) for name, _, problem in _field_problems(layout))
+    judged = compute_once(_with_values(lines, layout), "problem", F.coalesce(_line_problem(layout), *of_fields))
+    is_valid = F.isnull("problem")
+    return judged.withColumns({"is_valid": is_valid, "line": F.when(~is_valid, F.col("line"))}).drop("_fields")
+
+
 def record_errors(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """One row per error, with its ``column_name``, ``problem`` and ``raw_value``.
 

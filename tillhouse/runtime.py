@@ -60,14 +60,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def disposable_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`scratch_folder` that is removed at the end of the enclosing :func:`tidy_scratch`, if any."""
+    disposable = _disposable.get()
+    if disposable is None:
+        return scratch_folder(spark, purpose)
+    folder = OwnFolder(spark, _application_folder(spark), purpose)
+    disposable.append(folder)
+    return f"{folder.path}/rows"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table, which later steps read column by column."""
-    spark, disposable = df.sparkSession, _disposable.get()
-    if disposable is None:
-        path = scratch_folder(spark, purpose)
-    else:
-        disposable.append(OwnFolder(spark, _application_folder(spark), purpose))
-        path = f"{disposable[-1].path}/rows"
+    spark = df.sparkSession
+    path = disposable_folder(spark, purpose)
     df.write.option("parquet.block.row.count.limit", SCRATCH_GROUP_ROWS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

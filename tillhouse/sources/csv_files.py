@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.operators.sets import stack
+from tillhouse.sources.file_sets import FileSet, locate, piece_of, stage_files
 from tillhouse.sources.folders import careful_writer
-from tillhouse.sources.text_files import FileSet, file_name_of
 
 # A Unicode noncharacter. With it as the text for null, Spark tells an empty field from "".
 _UNUSED_TEXT = chr(0xFFFF)
@@ -50,20 +49,21 @@ class CsvFormat:
 
         Without a schema the types are inferred from all values, which costs a second pass.
         """
-        reader = spark.read.options(**self.options, header=self.header, mode="FAILFAST")
-        if self.multi_line:
-            reader = reader.options(multiLine=True)
-        if not self.empty_text_is_null:
-            reader = reader.options(nullValue=_UNUSED_TEXT)
-        return reader.csv(path, schema=schema, inferSchema=schema is None)
+        return self._load(spark.read, path, schema)
 
-    def read_tagged(self, spark: SparkSession, files: FileSet, schema: str, tag: str) -> DataFrame:
+    def read_tagged(self, files: FileSet, schema: str, tag: str) -> DataFrame:
         """Read at least one delivered file, with each record's file name in the column ``tag``."""
-        groups = [(self, files.paths(True)), (replace(self, header=False), files.paths(False))]
-        name = file_name_of(F.col("_metadata.file_path"), files.folder)
-        return stack(
-            form.read(spark, paths, schema).withColumn(tag, name) for form, paths in groups if paths
-        )
+        name, _ = locate(F.col("_metadata.file_path"), files.folder)
+
+        def load(reader: DataFrameReader, paths: list[str], starting: bool) -> DataFrame:
+            return replace(self, header=self.header and starting)._load(reader, paths, schema).withColumn(tag, name)
+
+        return files.read(load)
+
+    def stage(self, rows: DataFrame, folder: str, tag: str) -> None:
+        """The inverse of :meth:`read_tagged`, in no particular order. Spark divides the large files."""
+        pieces = rows.withColumn("piece", piece_of(F.col(tag), F.lit(1))).drop(tag)
+        stage_files(pieces.hint("rebalance", "piece"), folder, self._save)
 
     def write(
         self, rows: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False
@@ -73,8 +73,18 @@ class CsvFormat:
             # Merged partitions may be read in any order, so each row's place is noted first.
             placed = rows.withColumn("_place", F.monotonically_increasing_id())
             rows = placed.repartition(1).sortWithinPartitions("_place").drop("_place")
-        writer = careful_writer(rows, path, mode).options(**self.options)
-        writer.csv(path, header=self.header, compression=self.compression)
+        self._save(careful_writer(rows, path, mode), path)
+
+    def _load(self, reader: DataFrameReader, path: str | list[str], schema: T.StructType | str | None) -> DataFrame:
+        reader = reader.options(**self.options, header=self.header, mode="FAILFAST")
+        if self.multi_line:
+            reader = reader.options(multiLine=True)
+        if not self.empty_text_is_null:
+            reader = reader.options(nullValue=_UNUSED_TEXT)
+        return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.options(**self.options).csv(path, header=self.header, compression=self.compression)
 
 
 PLAIN_CSV = CsvFormat()

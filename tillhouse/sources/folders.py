@@ -5,9 +5,16 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Hadoop keeps a checksum file beside each local file, and cannot name it if the file's name has a colon.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def literal_path(path: str) -> str:
     """A path whose brackets and wildcards are not taken as a pattern when it is read."""
@@ -44,6 +51,32 @@ class Folder:
         found = self._files.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}"))
         return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found or ())
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._at("")) if entry.isDirectory()]
+
+    def walk(self, skip: Callable[[str], object]) -> Iterator[str]:
+        """The relative names of all files, hidden ones too, except those in subfolders that are to be skipped."""
+        waiting = [""]
+        while waiting:
+            parent = waiting.pop()
+            for entry in self._files.listStatus(self._at(parent)):
+                name = posixpath.join(parent, entry.getPath().getName())
+                if not entry.isDirectory():
+                    yield name
+                elif not skip(name):
+                    waiting.append(name)
+
+    def copy_in(self, path: str, name: str) -> None:
+        """Copy a file from anywhere to a name that is still free, where it appears whole or not at all."""
+        hadoop, source, draft = self._jvm.org.apache.hadoop, self._new_path(path), f"_draft-{uuid.uuid4().hex}"
+        settings = hadoop.conf.Configuration(self._files.getConf())
+        for option, value in NO_CHECKSUM_FILES.items():
+            settings.set(option, value)
+        hadoop.fs.FileUtil.copy(source.getFileSystem(settings), source, self._files, self._at(draft), False, settings)
+        self.create(posixpath.dirname(name))
+        self.move(draft, name)
+
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
         source, target = self._at(name), self._at(new_name)

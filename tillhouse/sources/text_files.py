@@ -1,122 +1,51 @@
-"""Delivered text files as a table of ``file_name``, ``line_no`` and ``line``.
-
-A file's name is its path below the delivery folder. As everywhere in Spark, names that begin with
-``_`` or ``.`` are hidden. A very large file may come in pieces, so that no single task has to
-write it: ``orders.csv`` is continued by ``orders.csv.from-line-100001``, and so on. No other
-name may contain ``.from-line-``.
-"""
+"""Delivered text files as a table of ``file_name``, ``line_no`` and ``line``, or of what is parsed from it."""
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from posixpath import dirname
-from urllib.parse import unquote
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import without_suffix
 from tillhouse.operators.joins import spread_join
 from tillhouse.runtime import measured, shuffle_width, written
-from tillhouse.sources.dataset import LINES_SCHEMA
-from tillhouse.sources.folders import Folder, OwnFolder, literal_path, require_inside
+from tillhouse.sources.file_sets import STAGED_FILES, FileSet, locate, piece_of, stage_files
+from tillhouse.sources.folders import NO_CHECKSUM_FILES, Folder
 from tillhouse.sources.literals import literal_table
 
 PIECE_LINES = 100_000
-PIECE_MARK = ".from-line-"
-
-_PIECE_ENDING = re.escape(PIECE_MARK) + "([0-9]+)$"
-_SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
-_PARALLEL_MOVES = 8
-
-
-@dataclass(frozen=True)
-class FileSet:
-    """Some files of a folder: each name with the names of the pieces that hold it."""
-
-    folder: str
-    pieces: Mapping[str, list[str]]
 
-    def __len__(self) -> int:
-        return len(self.pieces)
+_SPLIT = ["address", "split_start"]
 
-    @property
-    def names(self) -> list[str]:
-        """The file names in code-point order."""
-        return sorted(self.pieces)
+# Replaces the column ``line`` by what is wanted of it, keeping every row and all other columns.
+Parser = Callable[[DataFrame], DataFrame]
 
-    def where(self, keep: Callable[[str], bool]) -> FileSet:
-        """The files whose name passes a test."""
-        return replace(self, pieces={name: self.pieces[name] for name in self.names if keep(name)})
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """The names, in a column ``file_name``."""
-        return literal_table(spark, ((name,) for name in self.pieces), "file_name string")
+def unparsed(lines: DataFrame) -> DataFrame:
+    """The parser that keeps each line as it is."""
+    return lines
 
-    def without(self, done: DataFrame) -> FileSet:
-        """The files that have no row in a table, of any size, with a column ``file_name``."""
-        listed = self.as_table(done.sparkSession)
-        known = done.select("file_name").join(listed, "file_name", "left_semi").distinct()
-        skipped = {row.file_name for row in known.collect()}
-        return self.where(lambda name: name not in skipped)
 
-    def paths(self, starting: bool | None = None) -> list[str]:
-        """The paths of all pieces, or of only those that do, or do not, start a file."""
-        return [
-            literal_path(f"{self.folder}/{piece}")
-            for name in self.names
-            for piece in self.pieces[name]
-            if starting in (None, piece == name)
-        ]
-
-
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> FileSet:
-    """The files in a folder and its subfolders whose name ends in exactly ``suffix``.
-
-    A file in pieces is listed once its first piece, which is delivered last, has arrived.
-    """
-    root = Folder(spark, folder).path
-    listing = spark.read.text(literal_path(root), recursiveFileLookup=True)
-    skipped = len(re.sub(_SCHEME_AND_HOST, "", root)) + 1
-    pieces = defaultdict(list)
-    for address in listing.inputFiles():
-        piece = unquote(re.sub(_SCHEME_AND_HOST, "", address))[skipped:]
-        pieces[re.sub(_PIECE_ENDING, "", piece)].append(piece)
-    return FileSet(root, pieces).where(lambda name: name.endswith(suffix) and name in pieces[name])
-
-
-def file_name_of(address: Column, root: str) -> Column:
-    """The name of a file below ``root``, from the address that Spark reports for one of its pieces."""
-    path = F.regexp_replace(address, f"{_SCHEME_AND_HOST}|{_PIECE_ENDING}", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    # Most addresses are simply the root and the name, which is far cheaper to see than to decode.
-    is_plain = address.startswith(f"{root}/") & ~address.contains("%")
-    plain_name = F.substring_index(F.substr(address, F.lit(len(root) + 2)), PIECE_MARK, 1)
-    return F.when(is_plain, plain_name).otherwise(
-        F.substr(decoded, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
-    )
-
-
-def read_lines(spark: SparkSession, files: FileSet) -> DataFrame:
-    """Every line of the files, blank ones too, numbered from 1 within its file."""
+def read_lines(spark: SparkSession, files: FileSet, parse: Parser = unparsed) -> DataFrame:
+    """Every line of the files, blank ones too, parsed and numbered from 1 within its file."""
     if not files:
-        return literal_table(spark, [], LINES_SCHEMA)
-    return number_lines(_located(spark.read.text(files.paths(), lineSep="\n")), files.folder)
+        return parse(literal_table(spark, [], "file_name string, line_no bigint, line string"))
+    located = files.read(lambda reader, paths, _: _located(reader.text(paths, lineSep="\n")))
+    return number_lines(located, files.folder, parse)
 
 
 def watch_folder(
     spark: SparkSession, folder: str, suffix: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the lines of arriving files. Pass each of its batches to :func:`number_lines`."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**NO_CHECKSUM_FILES)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    names = f"{{*{suffix},*{suffix}{PIECE_MARK}*}}"
-    return _located(reader.text(folder, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True))
+    names = f"{{*{suffix},{STAGED_FILES}}}"
+    lines = _located(reader.text(folder, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True))
+    file_name, _ = locate(F.col("address"), Folder(spark, folder).path)
+    return lines.where(file_name.endswith(suffix))
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -127,62 +56,30 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame, folder: str) -> DataFrame:
-    """Number lines within their files, while large files are still read by many tasks.
+def number_lines(located: DataFrame, folder: str, parse: Parser = unparsed) -> DataFrame:
+    """Parse lines and number them within their files, while large files are still read by many tasks.
 
-    Each task counts off its own split, and the sizes of the earlier splits give its offset. The
-    lines are copied once, so all later steps see the same ones even if the files change.
+    The files are read and parsed once, and the outcome is stored, so all later steps see the same
+    rows even if the files change. Each task counts off its own split, and the sizes of the earlier
+    splits give its offset.
     """
-    lines = written(located.withColumn("id", F.monotonically_increasing_id()), "lines")
-    splits = lines.groupBy("address", "split_start").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("lines")
-    )
-    piece_start = F.coalesce(F.regexp_extract("address", _PIECE_ENDING, 1).try_cast("bigint"), F.lit(1))
-    in_piece = Window.partitionBy("address").orderBy("split_start")
-    first_line = piece_start + F.sum("lines").over(in_piece) - F.col("lines")
-    root = Folder(located.sparkSession, folder).path
-    offsets = splits.select(
-        "address",
-        "split_start",
-        file_name_of(F.col("address"), root).alias("file_name"),
-        (first_line - F.col("first_id")).alias("shift"),
+    rows = written(parse(located.withColumn("_id", F.monotonically_increasing_id())), "parsed-lines")
+    splits = rows.groupBy(*_SPLIT).agg(F.min("_id").alias("first_id"), F.count("*").alias("lines"))
+    splits = splits.select("*", *locate(F.col("address"), Folder(located.sparkSession, folder).path))
+    lines_before = F.sum("lines").over(Window.partitionBy("address").orderBy("split_start")) - F.col("lines")
+    shift = F.col("first_line") + lines_before - F.col("first_id")
+    offsets = measured(splits.select(*_SPLIT, "file_name", shift.alias("_shift")), "splits")
+    return spread_join(rows, offsets, _SPLIT, right_is_unique=True).select(
+        "file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), *rows.drop(*_SPLIT, "_id").columns
     )
-    placed = spread_join(
-        lines, measured(offsets, "splits"), ["address", "split_start"], right_is_unique=True
-    )
-    return placed.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def write_lines(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
-    """Deliver numbered lines as new files of their own names; existing files are never replaced.
-
-    Files appear only when they are complete, and a file's first piece appears last.
-    """
-    spark = lines.sparkSession
-    piece_start = F.col("line_no") - (F.col("line_no") - 1) % piece_lines
-    piece = F.when(piece_start == 1, F.col("file_name")).otherwise(
-        F.concat("file_name", F.lit(PIECE_MARK), piece_start.cast("string"))
-    )
-    target, drafts = Folder(spark, folder), OwnFolder(spark, folder, "_drafts")
-    (
-        lines.withColumn("piece", piece)
-        .repartition(shuffle_width(spark), "piece")
+    """Stage numbered lines as new files of their own names, in pieces that many tasks can write."""
+    first_line = F.col("line_no") - (F.col("line_no") - 1) % piece_lines
+    pieces = (
+        lines.select("*", piece_of(F.col("file_name"), first_line))
+        .repartition(shuffle_width(lines.sparkSession), "piece")
         .sortWithinPartitions("piece", "line_no")
-        .select("line", "piece")
-        .write.partitionBy("piece")
-        .option("maxRecordsPerFile", 0)
-        .text(f"{drafts.path}/files", lineSep="\r\n")
     )
-    names = {
-        f"{drafts.name}/{part}": unquote(dirname(part).removeprefix("files/piece="))
-        for part in drafts.glob("files/piece=*/part-*")
-    }
-    for name in names.values():
-        require_inside(name)
-    for parent in set(map(dirname, names.values())):
-        target.create(parent)
-    later = [part for part, name in names.items() if re.search(_PIECE_ENDING, name)]
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        for parts in (later, names.keys() - later):
-            list(pool.map(lambda part: target.move(part, names[part]), parts))
-    drafts.remove()
+    stage_files(pieces.select("line", "piece"), folder, lambda writer, path: writer.text(path, lineSep="\r\n"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import ascending, descending
-from tillhouse.operators.records import RecordLayout, parse_records
+from tillhouse.operators.records import RecordLayout, typed_records
 from tillhouse.operators.windows import first_per_group
 from tillhouse.retail.order_files import (
     CSV_SUFFIX,
@@ -19,8 +20,9 @@ from tillhouse.retail.order_files import (
     after_header,
     current_orders,
 )
-from tillhouse.runtime import cached, tidy_scratch
+from tillhouse.runtime import tidy_scratch
 from tillhouse.sources.dataset import LINES_SCHEMA
+from tillhouse.sources.file_sets import copy_hidden_files
 from tillhouse.sources.stored_tables import StoredTable
 from tillhouse.sources.text_files import number_lines, watch_folder
 from tillhouse.streaming.runner import batch_label, run_stream
@@ -41,17 +43,20 @@ class _OrderFileStream(ABC):
 
     def run(self, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Load the files that are new since the last run; see :func:`run_stream` for ``every``."""
-        lines = watch_folder(self._spark, self._landing, CSV_SUFFIX, files_per_batch)
-        run_stream(lines.writeStream.foreachBatch(self._load_batch), self._output, every)
+        copies = f"{self._output}/copies"
+        copy_hidden = partial(copy_hidden_files, self._spark, self._landing, CSV_SUFFIX, copies)
+        copy_hidden()
+        watch = partial(watch_folder, self._spark, suffix=CSV_SUFFIX, files_per_batch=files_per_batch)
+        lines = watch(self._landing).union(watch(copies))
+        run_stream(lines.writeStream.foreachBatch(self._load_batch), self._output, every, copy_hidden)
 
     @tidy_scratch()
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, self._landing)
-        log.info("batch %d found %d files", batch_id, lines.select("file_name").distinct().count())
-        with cached(parse_records(after_header(lines), self.layout)) as records:
-            unusable = records.where(~F.col("is_valid")).select(*lines.columns)
-            self.rejects.append(unusable, batch_label(batch_id))
-            self._store(records.where("is_valid").drop("line", "is_valid"), batch_id)
+        lines = number_lines(batch, self._landing, partial(typed_records, layout=self.layout))
+        log.info("batch %d found %d files", batch_id, lines.where("line_no = 1").count())
+        records = after_header(lines)
+        self.rejects.append(records.where("NOT is_valid").select(*self.rejects.schema.names), batch_label(batch_id))
+        self._store(records.where("is_valid").drop("line", "is_valid", "problem"), batch_id)
 
     @abstractmethod
     def _store(self, records: DataFrame, batch_id: int) -> None:

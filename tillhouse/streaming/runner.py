@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql.streaming import DataStreamWriter
 
 log = logging.getLogger(__name__)
 
+CHORE_SECONDS = 30
 
-def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None) -> None:
-    """Process what has arrived and return, or with ``every``, such as ``1 minute``, keep watching."""
+
+def run_stream(
+    writer: DataStreamWriter, folder: str, every: str | None = None, chore: Callable[[], None] | None = None
+) -> None:
+    """Process what has arrived and return, or with ``every``, such as ``1 minute``, keep watching.
+
+    A ``chore`` is done every ``CHORE_SECONDS`` for as long as the stream runs.
+    """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     log.info("stream into %s started", folder)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(CHORE_SECONDS):
+            if chore is not None:
+                chore()
     finally:
         query.stop()
         log.info("stream into %s ended", folder)
