@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from tests.awkward_data import BEYOND_DOUBLE
 from tests.support import assert_rows, csv_rows
 from tillhouse.jobs.mark_sheets import grade_sheets
-from tillhouse.operators.user_code import (
-    GroupTooLargeError,
-    Reducer,
-    apply_to_row,
-    apply_to_value,
-    expand_rows,
-    reduce_groups,
-)
+from tillhouse.operators import user_code
+from tillhouse.operators.user_code import Reducer, apply_to_row, apply_to_value, expand_rows, reduce_groups
 
 
 @pytest.fixture
@@ -38,7 +32,9 @@ def test_a_generator_may_yield_nothing_or_several_batches(table):
     assert_rows(expanded, [*(("many", n + 1, n) for n in range(25_000)), (None, 1, 0)])
 
 
-def test_parts_are_merged_across_batches_and_tasks(groups, setting):
+@pytest.mark.parametrize("groups_in_memory", [2, 100])
+def test_parts_are_merged_across_batches_and_tasks(groups, setting, monkeypatch, groups_in_memory):
+    monkeypatch.setattr(user_code, "GROUPS_IN_MEMORY", groups_in_memory)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     reducers = {"most": Reducer(max, "bigint", merge=max), "size": Reducer(len, "bigint", merge=sum)}
     size = F.count("value")
@@ -51,12 +47,16 @@ def test_a_single_column_can_be_expanded_and_reduced(spark):
     assert_rows(reduce_groups(expanded, [], "value", {"total": Reducer(sum, "int", sum)}), [(10, 10)])
 
 
-def test_a_function_without_merge_sees_whole_groups_of_checked_size(groups):
+def test_a_function_without_merge_sees_whole_groups(groups):
     reducers = {"middle": Reducer(statistics.median, "double")}
     expected = groups.groupBy("key").agg(F.count("value"), F.median("value"))
     assert_rows(reduce_groups(groups, ["key"], "value", reducers), expected)
-    with pytest.raises(GroupTooLargeError):
-        reduce_groups(groups, ["key"], "value", reducers, max_gathered_values=999)
+
+
+def test_a_group_of_millions_streams_through_a_function_without_merge(spark):
+    size = 5_000_001
+    reducers = {"total": Reducer(sum, "bigint"), "any": Reducer(any, "boolean"), "top": Reducer(max, "int", max)}
+    assert_rows(reduce_groups(spark.range(size), [], "id", reducers), [(size, sum(range(size)), True, size - 1)])
 
 
 def test_graded_sheets_are_exported(table, tmp_path):

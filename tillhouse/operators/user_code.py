@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 from typing import Any
 
 import pyarrow as pa
@@ -18,28 +18,27 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from tillhouse.functions.columns import ColumnOrName
-from tillhouse.runtime import ship_with_tasks, written
+from tillhouse.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BATCH_ROWS = 10_000
-MAX_GATHERED_VALUES = 5_000_000
 
-
-class GroupTooLargeError(ValueError):
-    """A function that needs a whole group at once was given one too large for a task."""
+# A task sends on its partial results whenever it holds those of so many groups.
+GROUPS_IN_MEMORY = 100_000
 
 
 @dataclass(frozen=True)
 class Reducer:
-    """A function from a list of a group's values, in any order, to one value of ``data_type``.
+    """A function from a group's values, in any order, to one value of ``data_type``.
 
     ``merge`` turns the results for parts of a group into the result for all of it; for a sum, a
     maximum or a greatest common divisor it is the function itself. With it, groups of any size
-    are reduced where their rows lie. Without it, the function must see each group whole.
+    are reduced where their rows lie, and the function is given lists. Without it, the function is
+    given a lazy iterator over its whole group, and one task has to read that group.
     """
 
-    function: Callable[[list[Any]], Any]
+    function: Callable[[Iterable[Any]], Any]
     data_type: str
     merge: Callable[[list[Any]], Any] | None = None
 
@@ -93,40 +92,35 @@ def expand_rows(
     return df.mapInArrow(expand, schema)
 
 
-def reduce_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    reducers: Mapping[str, Reducer],
-    max_gathered_values: int = MAX_GATHERED_VALUES,
-) -> DataFrame:
+def reduce_groups(df: DataFrame, keys: Sequence[str], column: str, reducers: Mapping[str, Reducer]) -> DataFrame:
     """Per group, the ``value_count`` of non-null values and one column for each reducer.
 
-    Without keys all rows form one group. A group without values gives nulls. If a reducer has no
-    ``merge``, group sizes are checked first, and one above ``max_gathered_values`` raises
-    :class:`GroupTooLargeError`.
+    Without keys all rows form one group. A group without values gives nulls.
     """
     if not keys:
-        one_group = df.withColumn("_all", F.lit(True))
-        return reduce_groups(one_group, ["_all"], column, reducers, max_gathered_values).drop("_all")
+        return reduce_groups(df.withColumn("_all", F.lit(True)), ["_all"], column, reducers).drop("_all")
     values = df.select(*keys, F.col(column).alias("_value"))
-    if all(reducer.merge for reducer in reducers.values()):
-        return _reduce_in_parts(values, keys, reducers)
-
-    values = written(values, "group-values")
-    sizes = values.groupBy(*keys).agg(F.count("_value").alias("value_count"))
-    too_large = sizes.where(F.col("value_count") > max_gathered_values).head()
-    if too_large is not None:
-        raise GroupTooLargeError(f"give every reducer a merge function to reduce {too_large}")
-    gathered = values.groupBy(*keys).agg(F.collect_list("_value").alias("_values"))
-    return gathered.select(
-        *keys,
-        F.size("_values").cast("bigint").alias("value_count"),
-        *(
-            _reduce_list(reducer.function, "_values", reducer.data_type).alias(name)
-            for name, reducer in reducers.items()
-        ),
-    )
+    reduced = _reduce_in_parts(values, keys, {name: r for name, r in reducers.items() if r.merge})
+    for name, reducer in reducers.items():
+        if not reducer.merge:
+            grouped = values.where(F.isnotnull("_value")).select(F.struct(*keys).alias("_group"), "_value")
+            streamed = _reduce_streamed(grouped, reducer).toDF("_group", name)
+            reduced = reduced.withColumn("_group", F.struct(*keys)).join(streamed, "_group", "left")
+    return reduced.select(*keys, "value_count", *reducers)
+
+
+def _reduce_streamed(grouped: DataFrame, reducer: Reducer) -> DataFrame:
+    """Pass each group through the function batch by batch, so that its size costs no memory here."""
+    schema = grouped.select("_group").schema.add("_result", T.DataType.fromDDL(reducer.data_type))
+    result_type = to_arrow_type(schema["_result"].dataType)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        values = (value for batch in chain([first], batches) for value in batch["_value"].to_pylist())
+        result = pa.array([reducer.function(values)], result_type)
+        yield pa.record_batch({"_group": first["_group"][:1], "_result": result})
+
+    return grouped.groupBy("_group").applyInArrow(reduce, schema)
 
 
 def _reduce_in_parts(
@@ -165,6 +159,13 @@ def _reduce_task(
                 if count:
                     results = [r.merge(pair) for r, *pair in zip(reducers, earlier, results)]
                 groups[tuple(key)] = (count + len(values), results)
+        if len(groups) >= GROUPS_IN_MEMORY:
+            yield from _as_batches(groups, schema)
+            groups = {}
+    yield from _as_batches(groups, schema)
+
+
+def _as_batches(groups: dict[tuple, tuple[int, list[Any]]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for chunk in batched(groups.items(), BATCH_ROWS):
         columns = zip(*((*key, count, *results) for key, (count, results) in chunk))
         yield pa.record_batch(list(map(list, columns)), schema=schema)
