@@ -106,6 +106,19 @@ def test_a_stage_purges_its_own_copies_and_only_after_loading(spark, tmp_path):
     assert len(list_files(spark, originals)) == 2
 
 
+def test_rows_and_history_are_truncated_together_or_not_at_all(spark, table, tmp_path):
+    stage, target = Stage(spark), CopyTarget(spark, str(tmp_path))
+    stage.put(table(numbered({"a.csv": ["header", "1"]}), LINES_SCHEMA))
+    target.copy_from(stage)
+    with stopped_at(StateLog, "add"):
+        target.truncate()
+    assert (target.copy_from(stage), target.rows.read().count()) == ((0, 0), 1)
+    target.truncate()
+    reopened = CopyTarget(spark, str(tmp_path))
+    assert reopened.rows.read().count() == 0
+    assert (reopened.copy_from(stage), reopened.rows.read().count()) == ((1, 1), 1)
+
+
 def test_a_copy_can_parse_its_records(spark, table, tmp_path):
     def orders(lines):
         return parse_records(after_header(lines), ORDER_LAYOUT).where("is_valid").select(*ORDER_LAYOUT.names)
@@ -160,3 +173,9 @@ def test_the_summary_takes_each_batch_once_without_reading_old_facts(spark, tabl
     assert_rows(spark.table("revenue_so_far"), [(7, Decimal("5.00"), 2)])
     monkeypatch.undo()
     assert_rows(job.delete(F.col("status") == "cancelled"), [(7, Decimal("5.00"), 2)])
+
+    with stopped_at(job.summary, "replace"):
+        job.append(orders, products, "wednesday")
+    job.delete(F.col("status") == "cancelled")
+    assert_rows(job.append(orders, products, "wednesday"), [(7, Decimal("7.50"), 3)])
+    assert job.facts.read().count() == 3

@@ -37,6 +37,9 @@ class RevenueSummary:
 
     def delete(self, where: Column) -> DataFrame:
         """Remove the facts that meet a condition, and sum the others afresh."""
+        # A delete rewrites the facts without their labels, so a stopped append must be completed first.
+        for batch in sorted(self.facts.labels() - self.summary.labels()):
+            self.summary.replace(_summed(_as_summary_rows(self.facts.read())), batch)
         self.summary.replace(_summed(_as_summary_rows(self.facts.delete(where))))
         return self._exposed()
 

@@ -14,7 +14,7 @@ from tillhouse.runtime import scratch_folder, tidy_scratch, utc_now
 from tillhouse.sources.dataset import LINES_SCHEMA
 from tillhouse.sources.file_sets import FileSet, list_files
 from tillhouse.sources.folders import OwnFolder
-from tillhouse.sources.stored_tables import StoredTable
+from tillhouse.sources.stored_tables import StateLog, StoredTable
 from tillhouse.sources.text_files import read_lines, write_lines
 
 
@@ -63,8 +63,20 @@ class CopyTarget:
     ) -> None:
         self._spark = spark
         self._to_rows = to_rows
-        self.rows = StoredTable(spark, f"{path}/rows", schema)
-        self.history = StoredTable(spark, f"{path}/history", "file_name string, loaded_at timestamp_ntz")
+        self._path = path
+        self._schema = schema
+        self._truncations = StateLog(spark, f"{path}/truncations")
+
+    @property
+    def rows(self) -> StoredTable:
+        """The rows loaded since the last truncation."""
+        return StoredTable(self._spark, f"{self._path}/rows{self._generation()}", self._schema)
+
+    @property
+    def history(self) -> StoredTable:
+        """The files loaded since the last truncation."""
+        schema = "file_name string, loaded_at timestamp_ntz"
+        return StoredTable(self._spark, f"{self._path}/history{self._generation()}", schema)
 
     @tidy_scratch()
     def copy_from(
@@ -97,6 +109,8 @@ class CopyTarget:
         return CopyResult(len(files), loaded.count())
 
     def truncate(self) -> None:
-        """Empty the table and forget its history, so that every file may load again."""
-        self.rows.delete()
-        self.history.delete()
+        """Empty the table and forget its history in one step, by starting a new generation of both."""
+        self._truncations.add({"generation": f"-{len(self._truncations.records()) + 1}"})
+
+    def _generation(self) -> str:
+        return (self._truncations.latest() or {}).get("generation", "")
