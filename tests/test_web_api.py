@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, write_files
-from tillhouse.jobs.api_ingest import ApiIngest
-from tillhouse.sources.api_clients import LiveApi, RecordedApi, http_get
+from tests.support import assert_rows, given_data, write_files
+from tillhouse.jobs.api_ingest import PAGE_SIZE, ApiIngest
+from tillhouse.plans.web_api import api_paged_posts
+from tillhouse.sources.api_clients import LiveApi, RecordedApi, StoredAnswers, http_get
 from tillhouse.sources.api_paging import fetch_pages
 
 
@@ -61,6 +62,20 @@ def test_waves_of_one_page_ask_for_nothing_beyond_the_end(spark, service, calls)
     assert sorted(calls()) == ["1 posts 1", "1 posts 2", "1 posts 3"]
 
 
+def test_the_report_asks_no_site_for_more_than_twice_the_pages_it_needs(spark, monkeypatch):
+    asked, send = Counter(), StoredAnswers.send
+
+    def count_and_send(client, endpoint, requests):
+        asked.update(row.site_id for row in requests.collect())
+        return send(client, endpoint, requests)
+
+    monkeypatch.setattr(StoredAnswers, "send", count_and_send)
+    posts = api_paged_posts(spark, given_data("sf0.01"))
+    full_pages = Counter(row.site_id for row in posts.where(F.col("position") == PAGE_SIZE).collect())
+    assert max(full_pages.values()) > 10
+    assert asked and all(count <= 2 * (full_pages[site] + 1) for site, count in asked.items())
+
+
 def test_a_site_with_thousands_of_pages(spark):
     recording = spark.range(1, 6000).selectExpr(
         "7L AS site_id",

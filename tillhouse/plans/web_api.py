@@ -11,9 +11,6 @@ from tillhouse.sources.api_clients import RecordedApi
 from tillhouse.sources.api_paging import fetch_pages, unanswered
 from tillhouse.sources.dataset import read_table
 
-# Asking a recording for a page that it lacks costs next to nothing, so its waves grow quickly.
-_REPLAY_WAVES = {"first_wave": 16, "growth": 16}
-
 _ANSWERS_SQL = f"""
     answers AS (
         SELECT site_id, endpoint, arg, json_extract(arg_min(reply, attempt), '$[*]') AS items
@@ -47,7 +44,7 @@ API_USERS_FLATTEN_SQL = f"""
 def api_paged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of every site, page after page until a short or unanswered one."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
-    return ApiIngest(api, scratch_folder(spark, "api"), **_REPLAY_WAVES).posts(api.sites())
+    return ApiIngest(api.stored(POSTS), scratch_folder(spark, "api")).posts(api.sites())
 
 
 API_PAGED_POSTS_SQL = f"""
@@ -66,7 +63,7 @@ API_PAGED_POSTS_SQL = f"""
 def api_unanswered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose posts may be incomplete, each with the page that was never answered."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
-    replies = fetch_pages(api, POSTS, api.sites(), PAGE_SIZE, **_REPLAY_WAVES)
+    replies = fetch_pages(api.stored(POSTS), POSTS, api.sites(), PAGE_SIZE)
     return unanswered(replies).withColumnRenamed("arg", "page")
 
 
@@ -83,8 +80,7 @@ API_UNANSWERED_PAGES_SQL = f"""
 def api_post_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments on every post that paging reaches."""
     api = RecordedApi(read_table(spark, data_dir, "api_responses"))
-    ingest = ApiIngest(api, scratch_folder(spark, "api"), **_REPLAY_WAVES)
-    return ingest.comments(ingest.posts(api.sites()))
+    return ApiIngest(api, scratch_folder(spark, "api")).comments(api_paged_posts(spark, data_dir))
 
 
 API_POST_COMMENTS_SQL = f"""

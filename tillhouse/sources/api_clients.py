@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import elements_at
 from tillhouse.operators.documents import with_document
-from tillhouse.runtime import ship_with_tasks
+from tillhouse.runtime import ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ class ApiClient(Protocol):
     """Anything that can answer a table of requests."""
 
     def send(self, endpoint: str, requests: DataFrame) -> DataFrame:
-        """One row per distinct request: ``site_id``, ``arg`` and ``elements``, null if unanswered."""
+        """One row for each of the distinct requests: ``site_id``, ``arg`` and ``elements``, null if unanswered."""
 
 
 @dataclass(frozen=True)
@@ -58,17 +58,40 @@ class RecordedApi:
 
     def send(self, endpoint: str, requests: DataFrame) -> DataFrame:
         """See :meth:`ApiClient.send`."""
-        replies = self.responses.where(
+        return self._first_valid(requests.join(self._replies(endpoint), REQUEST, "left"))
+
+    def stored(self, endpoint: str) -> StoredAnswers:
+        """A client for many waves of requests to one endpoint, whose tries are judged and parsed only once."""
+        return StoredAnswers(endpoint, written(self._first_valid(self._replies(endpoint)), "api-answers"))
+
+    def _replies(self, endpoint: str) -> DataFrame:
+        return self.responses.where(
             (F.col("endpoint") == endpoint)
             & F.col("attempt").between(1, self.tries)
             & (F.col("status_code") == HTTPStatus.OK.value)
         )
-        tried = with_document(requests.join(replies, REQUEST, "left"), "body", kind="array")
+
+    def _first_valid(self, replies: DataFrame) -> DataFrame:
+        tried = with_document(replies, "body", kind="array")
         valid_attempt = F.when(F.isnotnull("document"), F.col("attempt"))
         answer = F.min_by("document", valid_attempt)
         return tried.groupBy(*REQUEST).agg(elements_at(answer).alias("elements"))
 
 
+@dataclass(frozen=True)
+class StoredAnswers:
+    """The answers of one endpoint of a recording; see :meth:`RecordedApi.stored`."""
+
+    endpoint: str
+    answers: DataFrame
+
+    def send(self, endpoint: str, requests: DataFrame) -> DataFrame:
+        """See :meth:`ApiClient.send`."""
+        if endpoint != self.endpoint:
+            raise ValueError(f"these are the answers of {self.endpoint}, not of {endpoint}")
+        return requests.select(*REQUEST).join(self.answers, REQUEST, "left")
+
+
 @dataclass(frozen=True)
 class LiveApi:
     """Answers by calling ``fetch(site_id, endpoint, arg)``, which returns a status and a body.

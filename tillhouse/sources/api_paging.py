@@ -26,8 +26,9 @@ def fetch_pages(
 
     Pages are requested in waves, each ``growth`` times as wide as the one before, from the sites
     whose pages were all full so far. A site with n pages takes about log(n) waves, whose requests
-    run in parallel. The price is that its last wave asks for some pages beyond its end; a first
-    wave and a growth of 1 ask for none. Each wave is stored, so no page is requested again.
+    run in parallel. The price is that its last wave asks for some pages beyond its end: by default
+    at most n, and none with a first wave and a growth of 1. Each wave is stored, so no page is
+    requested again.
     """
     if min(page_size, first_wave, growth) < 1:
         raise ValueError("page_size, first_wave and growth must be at least 1")
