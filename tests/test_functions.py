@@ -104,6 +104,7 @@ def test_a_document_is_one_object_and_nothing_more(table):
     parsed = with_document(table([(body,) for body in texts], "body string"), "body")
     values = [row[0] for row in parsed.select(json_values.integer_at("document", "$.a")).collect()]
     assert values == [1, 1, None, None, None, None, None, None]
+    assert parsed.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_json_integers_must_be_whole_and_fit(gives):
@@ -112,6 +113,17 @@ def test_json_integers_must_be_whole_and_fit(gives):
     gives(json_values.integer_at(F.parse_json("x"), "$"), "string", cases | refused)
 
 
+def test_only_json_numbers_may_have_an_exponent(gives):
+    document, strings = F.parse_json("x"), dict.fromkeys(['"1E2"', '"1e2"', '" 2E1 "', '"1.5E2"'])
+    for number_at in (json_values.integer_at, json_values.decimal_at):
+        gives(number_at(document, "$"), "string", {"1E2": 100, "1.5E7": 15_000_000, '"100"': 100} | strings)
+
+
+def test_objects_and_arrays_are_no_text(gives):
+    cases = {'{"k": 1}': None, "[1]": None, '"{k}"': "{k}", '"[1]"': "[1]", "5": "5", '""': ""}
+    gives(json_values.text_at(F.parse_json("x"), "$"), "string", cases)
+
+
 def test_only_plain_json_values_become_entries(table):
     body = '{"s": "1.5", "i": -3, "big": 12345678901234567890123, "b": true, "f": 1.0, "n": null, "l": []}'
     parsed = with_document(table([(body,)], "body string"), "body")

@@ -18,25 +18,40 @@ _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+(?:E-?[0-9]+)?)?"
 
 
 def text_at(document: ColumnOrName, path: str) -> Column:
-    """The unescaped text at a path."""
+    """The unescaped text at a path. Numbers and booleans are spelt out; objects and arrays are null."""
+    text = _spelt_out(document, path)
+    return F.when(~(text.startswith("{") | text.startswith("[")) | _is_string(document, path), text)
+
+
+def _spelt_out(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, path, "string")
 
 
+def _is_string(document: ColumnOrName, path: str) -> Column:
+    return F.to_json(F.try_variant_get(document, path, "variant")).startswith('"')
+
+
+def _number_text(document: ColumnOrName, path: str) -> Column:
+    """The text at a path, but null for a string with an exponent, which only a JSON number may have."""
+    text = _spelt_out(document, path)
+    return F.when(~text.contains("E") | ~_is_string(document, path), text)
+
+
 def integer_at(document: ColumnOrName, path: str, data_type: str = "bigint") -> Column:
     """A whole number given as a JSON number or as digits. Fractions are not cut off but null."""
-    text = text_at(document, path)
-    plain = F.when(text.contains("E"), text.try_cast("decimal(38,18)").cast("string")).otherwise(text)
+    text, expanded = _spelt_out(document, path), _number_text(document, path).try_cast("decimal(38,18)")
+    plain = F.when(text.contains("E"), expanded.cast("string")).otherwise(text)
     return F.regexp_extract(plain, r"\A([+-]?[0-9]+)(?:\.0+)?\z", 1).try_cast(data_type)
 
 
 def decimal_at(document: ColumnOrName, path: str, data_type: str = "decimal(10,2)") -> Column:
     """A JSON number or numeric string, rounded half away from zero to the type's places."""
-    return parse_matching(text_at(document, path), _NUMBER, data_type)
+    return parse_matching(_number_text(document, path), _NUMBER, data_type)
 
 
 def date_at(document: ColumnOrName, path: str) -> Column:
     """A real ``yyyy-MM-dd`` date."""
-    return parse_date(text_at(document, path))
+    return parse_date(_spelt_out(document, path))
 
 
 def elements_at(document: ColumnOrName, path: str = "$") -> Column:
@@ -46,8 +61,7 @@ def elements_at(document: ColumnOrName, path: str = "$") -> Column:
 
 def string_at(document: ColumnOrName, path: str) -> Column:
     """Like :func:`text_at`, but null unless the value is a JSON string."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(kind == "STRING", text_at(document, path))
+    return F.when(_is_string(document, path), _spelt_out(document, path))
 
 
 def plain_entries(document: ColumnOrName) -> Column:
@@ -58,7 +72,7 @@ def plain_entries(document: ColumnOrName) -> Column:
         F.try_variant_get(document, "$", "map<string,variant>"),
         lambda _, value: F.schema_of_variant(value).rlike(plain),
     )
-    as_text = F.transform_values(entries, lambda _, value: text_at(value, "$"))
+    as_text = F.transform_values(entries, lambda _, value: _spelt_out(value, "$"))
     return F.coalesce(as_text, F.create_map())
 
 
@@ -72,6 +86,8 @@ def value_at(document: ColumnOrName, path: str, data_type: T.DataType) -> Column
         return decimal_at(document, path, data_type.simpleString())
     if isinstance(data_type, T.DateType):
         return date_at(document, path)
+    if isinstance(data_type, T.StringType):
+        return text_at(document, path)
     return F.try_variant_get(document, path, data_type.simpleString())
 
 

@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import compute_once
+from tillhouse.runtime import session_setting
 
 _OPENERS = {"object": r"\{", "array": r"\["}
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_document(df: DataFrame, text: str, name: str = "document", kind: str = "object") -> DataFrame:
     """Add the parsed JSON of a text column, null unless it is exactly one valid object or array.
 
     The text is parsed once, however many paths are read from the document. JSON allows an object
-    to repeat a key, so the session is told to accept that; the last value counts.
+    to repeat a key; the last value counts.
     """
-    df.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     # Spark's parser ignores whatever follows the first value. Parsed as "[text,checksum]", the
     # checksum is the second element only if the text was one value and nothing more.
     checksum = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     opens_right = F.col(text).rlike(rf"\A[ \t\r\n]*{_OPENERS[kind]}")
-    parsed = df.withColumn("_sealed", F.when(opens_right, F.try_parse_json(sealed)))
+    # from_json keeps the setting that holds while the plan is built, so the session can have it back.
+    with session_setting(df.sparkSession, _REPEATED_KEYS_SETTING, "true"):
+        parsed = df.withColumn("_sealed", F.when(opens_right, _parsed_array(sealed)))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == checksum
     document = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
     return compute_once(parsed, name, document).drop("_sealed")
 
 
+def _parsed_array(array_text: Column) -> Column:
+    """The parsed array, or null. Only a text that the quick parser refuses is tried with repeated keys."""
+    is_valid = F.from_json(array_text, "array<string>", _STRICT).isNotNull()
+    return F.coalesce(F.try_parse_json(array_text), F.when(is_valid, F.from_json(array_text, "variant")))
+
+
 def explode_numbered(df: DataFrame, items: str, position: str, item: str) -> DataFrame:
     """Replace a list column by one row per element, numbered from 1."""
     exploded = df.select("*", F.posexplode(items).alias(position, item)).drop(items)

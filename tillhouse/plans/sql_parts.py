@@ -51,8 +51,9 @@ def strict_json(text: str, kind: str) -> str:
 
 
 def json_text(document: str, path: str) -> str:
-    """The text at a JSON path."""
-    return f"json_extract_string({document}, '{path}')"
+    """The text at a JSON path, unless it leads to an object or array."""
+    is_scalar = f"json_type({document}, '{path}') NOT IN ('OBJECT', 'ARRAY')"
+    return f"CASE WHEN {is_scalar} THEN json_extract_string({document}, '{path}') END"
 
 
 def json_integer(document: str, path: str, data_type: str = "BIGINT") -> str:
