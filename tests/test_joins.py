@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, largest_share, plan_of
+from tillhouse.operators import joins
 from tillhouse.operators.joins import RepeatedKeyError, join_many_to_one, reconcile, spread_join
 from tillhouse.operators.skew import hot_keys, row_salt
 
@@ -67,6 +68,15 @@ def test_salting_spreads_identical_rows(facts, details, no_broadcast, setting):
     assert largest_share(spread_join(facts, unique, "key", "left")) < 1 / 4
 
 
+def test_nested_joins_probe_only_their_base_tables(facts, details, no_broadcast, monkeypatch):
+    probed = []
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key: probed.append(plan_of(df)) or hot_keys(df, key))
+    first, second = details.where("detail < 400"), details.select(F.col("detail").alias("fact"))
+    joined = joins.join_dimensions(facts, {"key": first, "fact": second})
+    assert len(probed) == 4 and not any("Join" in plan for plan in probed)
+    assert_rows(joined, facts.join(first, "key").join(second, "fact"))
+
+
 def test_a_small_side_is_broadcast_without_salting(facts, details):
     plan = plan_of(spread_join(facts, details, "key", "left"))
     assert "BroadcastHashJoin" in plan and "salt" not in plan

@@ -13,7 +13,7 @@ from tillhouse.quality import rules
 from tillhouse.quality.assessment import assess
 from tillhouse.quality.service_levels import ServiceLevel
 from tillhouse.quality.suite import TableRules, evaluate
-from tillhouse.retail.standards import customer_rules
+from tillhouse.retail.standards import customer_rules, ruled_tables
 from tillhouse.sources.dataset import SCHEMAS, read_table
 
 NOW = datetime(2025, 6, 1)
@@ -57,6 +57,12 @@ def test_row_rules_share_one_scan(spark, awkward_dir):
     assert plan_of(evaluate(suite)).count("FileScan") == 1
 
 
+def test_the_standard_suite_scans_the_orders_three_times(spark, awkward_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(evaluate(ruled_tables(spark, awkward_dir, NOW.date())))
+    assert (plan.count("retail_orders.parquet"), plan.count("retail_customers.parquet")) == (3, 2)
+
+
 @pytest.fixture
 def assessment(table):
     """``edge`` is exactly at every limit; ``bare`` has no rows, rules or metrics."""

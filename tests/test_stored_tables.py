@@ -44,6 +44,15 @@ def test_changes_without_a_condition_affect_every_row(stored):
     assert len(stored.superseded()) == 2
 
 
+def test_a_writer_drops_only_its_own_superseded_writes(spark, stored, tmp_path):
+    writer = StoredTable(spark, str(tmp_path / "orders"), SCHEMA)
+    for status in ("a", "b", "c"):
+        writer.update({"status": status})
+    writer.drop_own_superseded()
+    assert sorted(int(write.name[:9]) for write in (tmp_path / "orders").iterdir()) == [1, 4]
+    assert_rows(stored.read(), [(1, "c"), (2, "c"), (3, "c")])
+
+
 def test_a_change_that_fails_leaves_the_table_as_it_was(stored):
     before = stored.read().collect()
     with pytest.raises(Exception, match="lost midway"):

@@ -92,6 +92,14 @@ def test_ties_go_to_the_first_file_even_if_it_arrives_last(spark, tmp_path, outp
     assert restarted.rejects.read().count() == 1
 
 
+def test_a_stream_keeps_two_versions_of_a_slice_at_most(spark, tmp_path, output):
+    files = {f"{day}.csv": [ORDER_HEADER, order(1, f"day {day}", day)] for day in (1, 2, 3)}
+    stream = OrderUpsert(spark, write_files(tmp_path / "in", files), output)
+    stream.run(files_per_batch=1)
+    assert sorted(int(write.name[:9]) for write in (tmp_path / "out/orders").iterdir()) == [2, 3]
+    assert_rows(stream.orders.read().select("customer_name"), [("day 3",)])
+
+
 def test_top_products_resume_from_their_totals(spark, awkward_dir, output, arrive, halves, lose_last_commit):
     products = read_table(spark, awkward_dir, "retail_products")
     for rows in halves("retail_orders"):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import line_amount, money_sum
 from tillhouse.functions.parsing import parse_time
 from tillhouse.functions.text import null_if_empty
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import join_dimensions
 from tillhouse.sources.csv_files import PLAIN_CSV, CsvFormat
 from tillhouse.sources.json_files import read_records
 from tillhouse.sources.parquet_files import publish
@@ -41,7 +41,7 @@ def enriched_orders(orders: DataFrame, customers: DataFrame, products: DataFrame
     )
     items = products.withColumn("category", null_if_empty("category"))
     buyers = customers.withColumn("city", F.upper("city"))
-    wide = spread_join(spread_join(priced, items, "product_id", "left"), buyers, "customer_id", "left")
+    wide = join_dimensions(priced, {"product_id": items, "customer_id": buyers}, "left")
     return wide.select(
         "order_id",
         "name",

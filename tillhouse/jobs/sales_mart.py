@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_amount, money_sum
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import join_dimensions, spread_join
 from tillhouse.operators.ordering import ascending, descending, top
 from tillhouse.operators.profiling import missing_values
 from tillhouse.sources.parquet_files import publish, publish_all
@@ -21,7 +21,7 @@ def sales_mart(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
     items = products.select("product_id", "product_name", "category")
     buyers = customers.select("customer_id", F.col("name").alias("customer_name"), "region")
-    wide = spread_join(spread_join(sales, items, "product_id", "left"), buyers, "customer_id", "left")
+    wide = join_dimensions(sales, {"product_id": items, "customer_id": buyers}, "left")
     return wide.select(*sales.columns, "customer_name", "region", "product_name", "category")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,15 @@ def spread_join(
     *,
     left_is_unique: bool = False,
     right_is_unique: bool = False,
+    left_source: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join with the rows of ``left.join(right, on, how)`` and no overloaded task.
 
     A side within the session's broadcast threshold is broadcast. Otherwise the rows of each hot
     key, on either side, are salted into parts and their partners are copied to every part.
     Declaring a side unique saves the search for its hot keys, which costs a pass over its key.
+    If ``left`` is itself a join, name the table that its key comes from as ``left_source``, and that
+    table is searched in its place.
     """
     if how not in _SPREAD_KINDS:
         raise ValueError(f"how must be one of {_SPREAD_KINDS}, not {how!r}")
@@ -52,7 +55,7 @@ def spread_join(
     # A hot combination of keys implies a hot value of the first, so salting that one is enough.
     lead = keys[0]
     right = right.where(F.col(lead).isNotNull())
-    hot_on_left = None if left_is_unique else hot_keys(left, lead)
+    hot_on_left = None if left_is_unique else hot_keys(left if left_source is None else left_source, lead)
     hot_on_right = None if right_is_unique else hot_keys(right, lead)
     if hot_on_left is not None:
         left, right = (side.drop(_PARTS) for side in _salt(left, right, lead, hot_on_left, _LEFT_SALT))
@@ -67,6 +70,14 @@ def spread_join(
     return joined.where(~spare_copy).drop(_LEFT_SALT, _RIGHT_SALT, _PARTS, _MATCHED)
 
 
+def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join facts to each dimension on its key, looking for hot keys only in the given tables."""
+    joined = facts
+    for key, dimension in dimensions.items():
+        joined = spread_join(joined, dimension, key, how, left_source=facts)
+    return joined
+
+
 def _salt(
     scattered: DataFrame, copied: DataFrame, key: str, hot: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -147,9 +158,9 @@ def join_cardinality(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def complete_grid(cells: DataFrame, rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Fill a sparse report up to one row per row label and column label, with null measures.
 
-    ``rows`` and ``columns`` each hold one column of distinct labels. The column labels are hashed
-    into strips, and a row label asks for each strip once, so the grid is laid out by an equi-join
-    whose work is spread evenly and grows only with the size of the report.
+    ``rows`` and ``columns`` each hold one column of distinct labels, and the grid is their cross join.
+    The column labels are hashed into strips, and a row label asks for each strip once, so that the
+    work is spread evenly and grows only with the size of the report.
     """
     (row_label,), (column_label,) = rows.columns, columns.columns
     in_strips = columns.withColumn("_strip", F.pmod(F.hash(column_label), F.lit(_GRID_STRIPS)))

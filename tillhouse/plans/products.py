@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_amount, money_sum, unrounded_mean
-from tillhouse.operators.joins import complete_grid, reconcile, spread_join
+from tillhouse.operators.joins import complete_grid, join_dimensions, reconcile, spread_join
 from tillhouse.operators.ordering import ascending, descending, with_position
 from tillhouse.plans.sql_parts import ORDERS_SQL
 from tillhouse.sources.dataset import read_table
@@ -155,7 +155,7 @@ def customer_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "retail_orders").select("customer_id", "product_id", "quantity")
     units = F.col("quantity") * F.col("customer_rows") * F.col("product_rows")
     return (
-        spread_join(spread_join(orders, items, "product_id"), buyers, "customer_id")
+        join_dimensions(orders, {"product_id": items, "customer_id": buyers})
         .groupBy("customer_name", "product_name")
         .agg(F.sum(units).alias("total_quantity"))
     )

@@ -183,12 +183,21 @@ class FoundIn(ValueRule):
         return with_presence(df, self._keys(), self.column, name).withColumn(name, ~F.col(name))
 
     def offenders(self, df: DataFrame) -> DataFrame:
-        counts = key_counts(df, self._keys(), self.column)
-        orphans = counts.where((F.col("lefts") > 0) & (F.isnull(self.column) | (F.col("rights") == 0)))
+        orphans = self.key_counts(df).where("is_orphan")
         return self._as_text(orphans.withColumnRenamed("lefts", "row_count"))
 
+    @property
+    def parent_key(self) -> str:
+        """The parent's column."""
+        return self.parent_column or self.column
+
+    def key_counts(self, df: DataFrame) -> DataFrame:
+        """Each value with its rows in ``df`` (``lefts``) and the parent (``rights``), and ``is_orphan``."""
+        is_orphan = (F.col("lefts") > 0) & (F.isnull(self.column) | (F.col("rights") == 0))
+        return key_counts(df, self._keys(), self.column).withColumn("is_orphan", is_orphan)
+
     def _keys(self) -> DataFrame:
-        return self.parent.select(F.col(self.parent_column or self.column).alias(self.column))
+        return self.parent.select(F.col(self.parent_key).alias(self.column))
 
 
 @dataclass(frozen=True)

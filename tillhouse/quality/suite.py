@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sets import stack
-from tillhouse.quality.rules import FoundIn, RowCount, RowRule, Rule, ValueRule
+from tillhouse.quality.rules import FoundIn, RowCount, RowRule, Rule, Unique, ValueRule
 from tillhouse.sources.literals import literal_table
 
 EXAMPLE_LENGTH = 60
@@ -32,14 +32,15 @@ def evaluate(tables: Iterable[TableRules]) -> DataFrame:
 
     The detail is ``OK``, or says what is wrong and shows up to two offending values.
     """
-    listed, findings = [], []
+    listed, findings, grouped = [], [], {}
     for table in tables:
         rules = dict(enumerate(table.rules, start=len(listed)))
         listed += [(no, table.name, rule.name, rule.column, rule.problem) for no, rule in rules.items()]
         scanned = {no: rule for no, rule in rules.items() if isinstance(rule, RowRule | RowCount)}
         if scanned:
             findings.append(_scan(table.rows, scanned))
-        findings += [_sum_up(rules[no].offenders(table.rows), no) for no in rules if no not in scanned]
+        grouped |= {no: (rule, table.rows) for no, rule in rules.items() if no not in scanned}
+    findings += _group(grouped)
     if not findings:
         raise ValueError("there are no rules to evaluate")
 
@@ -96,10 +97,31 @@ def _scan(rows: DataFrame, rules: Mapping[int, RowRule | RowCount]) -> DataFrame
     return listed.select(F.inline("findings")).toDF(*_FINDING_COLUMNS)
 
 
-def _sum_up(offenders: DataFrame, number: int) -> DataFrame:
-    fails = F.coalesce(F.sum("row_count"), F.lit(0))
-    found = offenders.agg(_finding(number, fails, fails, F.col("bad_value")).alias("finding"))
-    return found.select("finding.*").toDF(*_FINDING_COLUMNS)
+def _group(rules: Mapping[int, tuple[ValueRule, DataFrame]]) -> Iterator[DataFrame]:
+    """The findings of the rules that need a shuffle. A foreign key shares it with its parent's uniqueness."""
+    waiting = dict(rules)
+    for number, (rule, rows) in rules.items():
+        if isinstance(rule, FoundIn):
+            offending = {number: F.when(F.col("is_orphan"), F.col("lefts"))}
+            for other, (unique, parent) in waiting.items():
+                if unique == Unique(rule.parent_key) and parent is rule.parent:
+                    if parent.schema[unique.column].dataType == rows.schema[rule.column].dataType:
+                        offending[other] = F.when(F.col("rights") > 1, F.col("rights"))
+            waiting = {no: entry for no, entry in waiting.items() if no not in offending}
+            yield _sum_up(rule.key_counts(rows), F.col(rule.column).cast("string"), offending)
+    for number, (rule, rows) in waiting.items():
+        yield _sum_up(rule.offenders(rows), F.col("bad_value"), {number: F.col("row_count")})
+
+
+def _sum_up(values: DataFrame, value: Column, offending: Mapping[int, Column]) -> DataFrame:
+    """Findings from one row per value. Each rule gives the value's offending rows, or null."""
+
+    def finding(number: int, rows: Column) -> Column:
+        fails = F.coalesce(F.sum(rows), F.lit(0))
+        return _finding(number, fails, fails, F.when(rows.isNotNull(), value))
+
+    listed = values.agg(F.array(*(finding(*rule) for rule in offending.items())).alias("findings"))
+    return listed.select(F.inline("findings")).toDF(*_FINDING_COLUMNS)
 
 
 def _finding(number: int, fails: Column, rows: Column, offender: Column) -> Column:

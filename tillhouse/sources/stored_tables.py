@@ -2,14 +2,13 @@
 
 Every write goes to a new numbered subfolder and counts only once Spark has marked it complete, so
 a reader never sees half a change and nothing is overwritten. A table has one writer at a time.
-Nothing is deleted either: ``superseded`` lists the subfolders that housekeeping may remove.
+A writer can drop those of its own writes that are superseded; ``superseded`` lists the rest for housekeeping.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from typing import Any, NamedTuple
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators.changes import conform, delete_rows, update_rows
-from tillhouse.sources.folders import Folder, literal_path, marking_writer
+from tillhouse.sources.folders import Folder, OwnFolder, literal_path, marking_writer
 from tillhouse.sources.literals import as_schema, literal_table
 
 
@@ -41,6 +40,14 @@ class _WriteFolders(ABC):
         self.spark = spark
         self.schema = as_schema(schema)
         self._folder = Folder(spark, path)
+        self._own: list[OwnFolder] = []
+
+    def drop_own_superseded(self) -> None:
+        """Remove the writes of this object that the table no longer needs; earlier reads of them then fail."""
+        needed = self._needed() if self._own else set()
+        for write in [write for write in self._own if write.name not in needed]:
+            write.remove()
+            self._own.remove(write)
 
     def superseded(self) -> list[str]:
         """The paths of the complete writes that the table no longer needs."""
@@ -59,9 +66,10 @@ class _WriteFolders(ABC):
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold only letters, digits, _ and -, unlike {label!r}")
         number = max((int(write.number) for write in self._writes()), default=0) + 1
-        name = _Write(f"{number:09d}", kind, label, uuid.uuid4().hex[:8]).name
-        marking_writer(rows).parquet(f"{self._folder.path}/{name}", partitionBy=list(folder_per) or None)
-        return name
+        write = OwnFolder(self.spark, self._folder.path, _Write(f"{number:09d}", kind, label, "try").name)
+        marking_writer(rows).parquet(write.path, "append", partitionBy=list(folder_per) or None)
+        self._own.append(write)
+        return write.name
 
     def _read(self, names: Collection[str]) -> DataFrame:
         if not names:

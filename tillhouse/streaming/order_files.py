@@ -90,6 +90,8 @@ class OrderUpsert(_OrderFileStream):
         self.orders = current_orders(spark, f"{output}/orders", LOCATED_ORDER_SCHEMA)
 
     def _store(self, records: DataFrame, batch_id: int) -> None:
+        # Dropping before the merge leaves readers of the previous version one batch to finish in.
+        self.orders.drop_own_superseded()
         self.orders.merge(records, _latest_versions)
 
 

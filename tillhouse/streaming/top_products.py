@@ -32,6 +32,7 @@ class LiveTopProducts:
             # Reading the batch in full commits all of its state, which a join might cut short.
             revenue = star.revenue_per_product(written(units, "product-units"), products)
             best = star.best_product_names(revenue, star.product_dimension(products), self._count)
+            self.ranking.drop_own_superseded()
             self.ranking.replace(best)
 
         totals = star.units_per_product(orders).writeStream.outputMode("complete")
