@@ -84,6 +84,7 @@ def _orders() -> list[tuple]:
     times = [
         None, "", "2024-03-10 02:30:00", "2025-12-31 23:00:01", "2026-01-01 01:30:00",
         "2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01T10:00:00", "2024-01-01 10:00:00\n",
+        "29/02/2024T23:59", "31/04/2024 10:00:60", "0000-01-01 00:00",
     ]
     rows = _mixed(
         400,

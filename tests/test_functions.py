@@ -1,5 +1,6 @@
 import csv
 import itertools
+import operator
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -66,6 +67,22 @@ def test_times_in_a_daylight_saving_gap_are_not_shifted(gives):
     gives(hours, "timestamp_ntz", {skipped: 1, datetime(2024, 3, 10, 5, 59): -1})
 
 
+def test_dates_and_times_are_built_only_from_real_parts(gives):
+    parts = [F.col("x")[index] for index in range(3)]
+    unreal = [[2023, 2, 29], [0, 1, 1], [10_000, 1, 1], [2024, 13, 1], [2024, 2**40, 1], [2024, None, 1]]
+    days = [([2024, 2, 29], date(2024, 2, 29)), ([1, 1, 1], date(1, 1, 1)), *((bad, None) for bad in unreal)]
+    gives(dates.date_from_parts(*parts), "array<bigint>", days)
+    times = [([2, 3, 4], "02:03:04"), ([24, 0, 0], None), ([0, 60, 0], None), ([0, 0, 60], None), ([-1, 0, 0], None)]
+    gives(dates.time_from_parts(*parts), "array<bigint>", times)
+    gives(dates.at_time("x", F.lit("02:30:00")), "date", {date(2024, 3, 10): datetime(2024, 3, 10, 2, 30), None: None})
+
+
+def test_times_are_shown_in_a_callers_format(gives):
+    cases = {datetime(987, 3, 10, 2, 30, 5): "day 10.03.0987T02h30'05 dd", None: None}
+    gives(dates.format_time("x", "day dd.MM.yyyyTHHhmm''ss 'dd'"), "timestamp_ntz", cases)
+    gives(dates.format_time("x", "yyMMdd HH"), "date", {date(2024, 1, 2): "240102 00"})
+
+
 @pytest.mark.parametrize("divisor", [12, -5])
 def test_floor_division_agrees_with_python(gives, divisor):
     values = [*range(-13, 14), -(2**31), 2**31 - 1]
@@ -92,6 +109,18 @@ def test_list_edits(gives):
     gives(arrays.reshape("x", 2), "array<int>", cases)
 
 
+def test_list_arithmetic(gives):
+    cases = [([1.0, None], [2.0, None]), ([1.0], None), (None, None)]
+    gives(arrays.elementwise("x", arrays.ones(2), operator.add), "array<double>", cases)
+    gives(arrays.zeros(F.col("x"), 3), "int", {2: [[0.0] * 3] * 2, 0: []})
+
+
+@pytest.mark.parametrize("bounds", [(1, None), (0, -1), (-2, 9), (-9, 2), (3, 1), (7, None)])
+def test_column_slices_agree_with_python(gives, bounds):
+    cases = [(items, items[slice(*bounds)]) for items in ([], [1], [1, 2, 3, 4])]
+    gives(arrays.column_slice("x", *bounds), "array<int>", [*cases, (None, None)])
+
+
 def test_map_edits(gives):
     one, data_type = F.lit(1), "map<string,int>"
     gives(maps.with_entry("x", "k", one), data_type, [({"k": 9}, {"k": 1}), ({}, {"k": 1})])

@@ -15,8 +15,10 @@ from tillhouse.jobs.json_loads import load_customer_arrays
 from tillhouse.jobs.landing_sales import load_landing_sales
 from tillhouse.jobs.order_enrichment import enrich_order_files
 from tillhouse.jobs.sales_conversion import convert_sales
+from tillhouse.jobs.typed_copy import ERROR_RULES, FORMATS
 from tillhouse.plans.catalog import reports
 from tillhouse.session import build_session
+from tillhouse.sources.catalog_tables import MODES, SESSION_CATALOG
 
 _DAYS = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ON_DATA_FOLDER = ("--data-dir", "--output")
@@ -54,6 +56,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--dry-run", action="store_true", help="list the errors and load nothing")
     options = command("load-daily", commands.load_daily, "--folder", "--warehouse")
     options.add_argument("--days", nargs="+", **_DAYS)
+    options = command("copy-typed", commands.copy_typed, "--stage", "--table")
+    options.add_argument("--format-name", required=True, choices=sorted(FORMATS))
+    options.add_argument("--on-error", choices=ERROR_RULES, default="abort")
+    options = command("backfill", commands.backfill, "--delivery", "--store", "--column")
+    options.add_argument("--run-no", type=int, required=True, help="the same number again repeats a run")
+    options = command("publish-table", commands.publish_to_catalog, "--rows", "--schema", "--table")
+    options.add_argument("--database", default=SESSION_CATALOG, help="the name of a Spark catalog")
+    options.add_argument("--mode", choices=MODES, default="append")
     command("load-customers", load_customer_arrays, "--folder", "--output")
     command("load-documents", commands.load_documents, *_ON_DATA_FOLDER)
     options = command("clean-sales", load_landing_sales, "--raw-folder", "--processed-folder", "--table")

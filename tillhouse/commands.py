@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import warehouse as warehouse_job
 from tillhouse.jobs.api_ingest import USERS, ApiIngest
+from tillhouse.jobs.backfill import PartitionedStore
 from tillhouse.jobs.constrained_star import load_star
 from tillhouse.jobs.daily_orders import DailyOrders
 from tillhouse.jobs.dead_letters import screen_rows
@@ -24,11 +25,13 @@ from tillhouse.jobs.multi_source import Sources, gather_sources
 from tillhouse.jobs.order_loader import LoaderConfig, OrderLoader
 from tillhouse.jobs.quality_run import assess_retail_tables, publish_assessment
 from tillhouse.jobs.sales_mart import build_sales_mart
+from tillhouse.jobs.typed_copy import TypedTable
 from tillhouse.jobs.weather import publish_weather
 from tillhouse.plans.catalog import reports
 from tillhouse.retail.standards import order_rules
 from tillhouse.runtime import utc_now
 from tillhouse.sources.api_clients import LiveApi, RecordedApi, http_get
+from tillhouse.sources.catalog_tables import publish_table
 from tillhouse.sources.database import Database
 from tillhouse.sources.dataset import read_sales_tables, read_table, stream_table
 from tillhouse.sources.literals import literal_table
@@ -78,6 +81,22 @@ def load_daily(spark: SparkSession, folder: str, warehouse: str, days: list[date
     DailyOrders(spark, folder, warehouse).load(days)
 
 
+def copy_typed(spark: SparkSession, stage: str, table: str, format_name: str, on_error: str) -> None:
+    """Copy the new files of a stage into a typed table, and show what became of each."""
+    _show(TypedTable(spark, table, format_name).copy_from(stage, on_error))
+
+
+def backfill(spark: SparkSession, delivery: str, store: str, column: str, run_no: int) -> None:
+    """Add a Parquet delivery to a store with one folder per value, rewriting only the touched folders."""
+    rows = spark.read.parquet(delivery)
+    _show(PartitionedStore(spark, store, rows.schema, column).backfill(rows, run_no).orderBy(column))
+
+
+def publish_to_catalog(spark: SparkSession, rows: str, database: str, schema: str, table: str, mode: str) -> None:
+    """Write Parquet rows to a named table of a catalog, creating it if it is absent."""
+    publish_table(spark.read.parquet(rows), database, schema, table, mode)
+
+
 def load_documents(spark: SparkSession, data_dir: str, output: str) -> None:
     """Reload the raw order documents and the order lines flattened from them."""
     load_order_documents(read_table(spark, data_dir, "order_documents"), output)

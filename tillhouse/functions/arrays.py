@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,37 @@ def reshape(items: ColumnOrName, width: int) -> Column:
     starts = F.sequence(F.lit(1), length, F.lit(width))
     rows = F.transform(starts, lambda start: F.slice(items, start, width))
     return F.when((length > 0) & (length % width == 0), rows)
+
+
+def elementwise(left: ColumnOrName, right: ColumnOrName, operation: Callable[[Column, Column], Column]) -> Column:
+    """Two lists combined position by position, such as by ``operator.add``; null if their lengths differ."""
+    return F.when(F.array_size(left) == F.array_size(right), F.zip_with(left, right, lambda a, b: operation(a, b)))
+
+
+def column_slice(items: ColumnOrName, start: int = 0, stop: int | None = None) -> Column:
+    """Columns of a matrix that has one list per row, with bounds as in a Python slice."""
+    size = F.array_size(items)
+
+    def clamped(bound: int) -> Column:
+        return F.greatest(size + bound, F.lit(0)) if bound < 0 else F.least(size, F.lit(bound))
+
+    first, end = clamped(start), size if stop is None else clamped(stop)
+    return F.slice(items, first + 1, F.greatest(end - first, F.lit(0)))
+
+
+def filled(value: float, *shape: int | Column) -> Column:
+    """A list, or with several sizes a matrix, that holds one value throughout."""
+    cells = F.lit(value)
+    for size in reversed(shape):
+        cells = F.array_repeat(cells, size)
+    return cells
+
+
+def zeros(*shape: int | Column) -> Column:
+    """A list or matrix of zeros."""
+    return filled(0.0, *shape)
+
+
+def ones(*shape: int | Column) -> Column:
+    """A list or matrix of ones."""
+    return filled(1.0, *shape)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -13,6 +14,10 @@ SECONDS_PER_HOUR = 3600
 
 _EPOCH = datetime(1970, 1, 1)
 
+# The fields of a format, each with where it starts in a time written as yyyy-MM-dd HH:mm:ss.
+_FIELD_STARTS = {"yyyy": 1, "yy": 3, "MM": 6, "dd": 9, "HH": 12, "mm": 15, "ss": 18}
+_FORMAT_PART = re.compile(rf"{'|'.join(_FIELD_STARTS)}|'[^']*'|.", re.DOTALL)
+
 
 def time_literal(moment: datetime) -> Column:
     """A constant ``timestamp_ntz`` that reads the same on every machine."""
@@ -49,11 +54,43 @@ def as_utc_time(instant: ColumnOrName) -> Column:
     return F.timestamp_add("microsecond", F.unix_micros(instant), time_literal(_EPOCH))
 
 
+def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
+    """A day of the years 1 to 9999 from integer columns, or null if there is no such day."""
+    parts = [as_column(part).try_cast("int") for part in (year, month, day)]
+    return F.when(parts[0].between(1, 9999), F.try_make_timestamp_ntz(*parts, *[F.lit(0)] * 3).cast("date"))
+
+
+def time_from_parts(hour: ColumnOrName, minute: ColumnOrName, second: ColumnOrName) -> Column:
+    """A time of day as ``HH:mm:ss`` from integer columns, or null if one is out of range; nothing rolls over."""
+    hour, minute, second = map(as_column, (hour, minute, second))
+    is_real = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
+    return F.when(is_real, F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in (hour, minute, second))))
+
+
+def at_time(day: ColumnOrName, time_of_day: ColumnOrName) -> Column:
+    """The zoneless time that a date and a :func:`time_from_parts` make; null if either is."""
+    return F.concat(as_column(day).cast("string"), F.lit(" "), time_of_day).cast("timestamp_ntz")
+
+
+def format_time(moment: ColumnOrName, pattern: str) -> Column:
+    """A date or zoneless time of the years 1 to 9999 in a caller's format.
+
+    ``yyyy``, ``yy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` stand for zero-padded fields. All else is
+    literal, as is anything between single quotes; two quotes in a row give one.
+    """
+    text = _full_text(as_column(moment).cast("timestamp_ntz"))
+
+    def render(part: str) -> Column:
+        if part in _FIELD_STARTS:
+            return text.substr(_FIELD_STARTS[part], len(part))
+        return F.lit(part.strip("'") or "'")
+
+    return F.concat(text.substr(1, 0), *map(render, _FORMAT_PART.findall(pattern)))
+
+
 def display_time(moment: ColumnOrName) -> Column:
     """A zoneless time as ``dd/MM/yyyy HH:mm``."""
-    text = _full_text(moment)
-    day, month, year = text.substr(9, 2), text.substr(6, 2), text.substr(1, 4)
-    return F.concat(day, F.lit("/"), month, F.lit("/"), year, text.substr(11, 6))
+    return format_time(moment, "dd/MM/yyyy HH:mm")
 
 
 def iso_utc(moment: ColumnOrName) -> Column:

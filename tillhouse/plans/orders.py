@@ -6,16 +6,25 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_match
-from tillhouse.functions.dates import display_time, time_literal, whole_hours_between
+from tillhouse.functions.dates import (
+    at_time,
+    date_from_parts,
+    display_time,
+    format_time,
+    time_from_parts,
+    time_literal,
+    whole_hours_between,
+)
 from tillhouse.functions.numbers import MONEY, at_rate, floor_divide, floor_remainder, line_amount
 from tillhouse.functions.parsing import parse_time
+from tillhouse.functions.text import matches
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.profiling import value_counts
-from tillhouse.plans.sql_parts import ORDERS_SQL, real_time
+from tillhouse.plans.sql_parts import ORDERS_SQL, real_date, real_time
 from tillhouse.sources.dataset import AS_OF, read_table
 
 # What remains after the discount, the tax rate, and the amounts above which an order is in a band.
@@ -25,6 +34,9 @@ VALUE_BANDS = {"Premium": 50_000, "Standard": 10_000}
 
 HALF_A_CENT = 0.005
 
+# The ways in which the exports write an order's time.
+TIMESTAMP_SHAPES = r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})[ T]\d\d:\d\d(?::\d\d)?"
+
 
 def order_filter_lookup(
     spark: SparkSession,
@@ -128,6 +140,42 @@ ORDER_TIME_FEATURES_SQL = f"""
 """
 
 
+def order_times_from_parts(
+    spark: SparkSession, data_dir: str, day_format: str = "yyyyMMdd", file_format: str = "yyyy_MM_dd_HH_mm_ss"
+) -> DataFrame:
+    """Each order's date and time rebuilt from the parts of its timestamp, and shown in two formats."""
+    text = F.col("shaped")
+
+    def number(start: int, width: int = 2) -> Column:
+        return text.substr(start, width).try_cast("int")
+
+    day_first = date_from_parts(number(7, 4), number(4), number(1))
+    year_first = date_from_parts(number(1, 4), number(6), number(9))
+    shaped = F.when(matches("order_timestamp", TIMESTAMP_SHAPES), F.col("order_timestamp"))
+    built = read_table(spark, data_dir, "retail_orders").withColumn("shaped", shaped).select(
+        "order_id",
+        "order_timestamp",
+        F.when(text.contains("/"), day_first).otherwise(year_first).alias("built_date"),
+        time_from_parts(number(12), number(15), F.coalesce(number(18), F.lit(0))).alias("built_time"),
+    )
+    return built.withColumn("built_at", at_time("built_date", "built_time")).withColumns(
+        {"day_stamp": format_time("built_date", day_format), "file_stamp": format_time("built_at", file_format)}
+    )
+
+
+ORDER_TIMES_FROM_PARTS_SQL = rf"""
+    SELECT order_id, order_timestamp, {real_date("day")} AS built_date,
+           CASE WHEN regexp_full_match(clock, '([01].|2[0-3]):[0-5].:[0-5].') THEN clock END AS built_time,
+           built_date + CAST(built_time AS TIME) AS built_at, strftime(built_date, '%Y%m%d') AS day_stamp,
+           strftime(built_at, '%Y_%m_%d_%H_%M_%S') AS file_stamp
+    FROM (SELECT *, CASE WHEN regexp_full_match(order_timestamp, '{TIMESTAMP_SHAPES}')
+                         THEN order_timestamp END AS shaped,
+                 regexp_replace(shaped[:10], '(..)/(..)/(....)', '\3-\2-\1') AS day,
+                 (shaped || ':00')[12:19] AS clock
+          FROM retail_orders)
+"""
+
+
 def order_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment beside its order, with whether their amounts and customers agree."""
     orders = read_table(spark, data_dir, "retail_orders").select(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arrays import numbers_in, total_of
+from tillhouse.functions.arrays import column_slice, elementwise, numbers_in, total_of
 from tillhouse.jobs.weather import publish_weather
 from tillhouse.operators.matrices import axis_totals, matrix_cells
 from tillhouse.runtime import scratch_folder
@@ -62,6 +64,32 @@ WEATHER_SERIES_SUMMARY_SQL = """
 """
 
 
+def hourly_list_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payload's temperatures combined with its wind speeds, and their change from hour to hour."""
+    temperature, wind = "hourly.temperature_2m", "hourly.wind_speed_10m"
+    later = column_slice(temperature, 1)
+    cells = F.arrays_zip(
+        elementwise(temperature, wind, operator.add).alias("added"),
+        elementwise(temperature, wind, operator.mul).alias("multiplied"),
+        later.alias("sliced"),
+        elementwise(later, column_slice(temperature, stop=-1), operator.sub).alias("temp_change"),
+    )
+    payloads = read_table(spark, data_dir, "weather_payloads")
+    aligned = payloads.where(F.array_size(temperature) == F.array_size(wind))
+    listed = aligned.select("payload_id", F.posexplode(cells).alias("col_no", "cell"))
+    return listed.select("payload_id", "col_no", "cell.*")
+
+
+HOURLY_LIST_ARITHMETIC_SQL = """
+    SELECT payload_id, CAST(place - 1 AS INTEGER) AS col_no, a[place] + b[place] AS added,
+           a[place] * b[place] AS multiplied, a[place + 1] AS sliced, sliced - a[place] AS temp_change
+    FROM (SELECT payload_id, hourly.temperature_2m AS a, hourly.wind_speed_10m AS b,
+                 generate_subscripts(hourly.temperature_2m, 1) AS place
+          FROM weather_payloads)
+    WHERE len(a) = len(b)
+"""
+
+
 def matrix_axis_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vectors, as rows of one matrix, totalled by row, by column and overall."""
     return axis_totals(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")

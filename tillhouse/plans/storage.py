@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import recode
 from tillhouse.functions.numbers import MONEY, line_amount
 from tillhouse.jobs import file_layout
+from tillhouse.jobs.backfill import PartitionedStore
+from tillhouse.operators.cleaning import rename_all
 from tillhouse.operators.ordering import ascending, descending
 from tillhouse.operators.sets import stack_tagged
 from tillhouse.plans.sql_parts import ORDERS_SQL
 from tillhouse.runtime import run_together, scratch_folder
+from tillhouse.sources.catalog_tables import SESSION_CATALOG, publish_table
 from tillhouse.sources.dataset import read_table
 from tillhouse.sources.parquet_files import publish
 
+ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "order_date", "quantity", "price", "status")
+
 
 def partitioned_store_month_read(spark: SparkSession, data_dir: str, month: int = 3) -> DataFrame:
     """One month's orders, read back from a store with one folder per month."""
-    orders = read_table(spark, data_dir, "retail_orders").select(
-        "order_id", "customer_id", "product_id", "order_date", "quantity", "price", "status"
-    )
+    orders = read_table(spark, data_dir, "retail_orders").select(*ORDER_COLUMNS)
     dated = orders.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
     stored = publish(dated, scratch_folder(spark, "orders-by-month"), folder_per="month")
     return stored.where(F.col("month") == month)
@@ -32,6 +39,57 @@ PARTITIONED_STORE_MONTH_READ_SQL = """
 """
 
 
+def order_partition_backfill(
+    spark: SparkSession, data_dir: str, first_late_file: str = "orders_20251201.csv"
+) -> DataFrame:
+    """A store with one folder per order date after two deliveries, the second of which is repeated."""
+    orders = read_table(spark, data_dir, "retail_orders").select(*ORDER_COLUMNS, "source_file")
+    store = PartitionedStore(spark, scratch_folder(spark, "orders-by-day"), orders.schema, "order_date")
+    is_early = F.col("source_file") < first_late_file
+    for run_no, delivered in ((1, is_early), (2, ~is_early), (2, ~is_early)):
+        store.backfill(orders.where(delivered), run_no)
+    return store.read().drop("delivered_in")
+
+
+ORDER_PARTITION_BACKFILL_SQL = f"""
+    SELECT {", ".join(ORDER_COLUMNS)}, source_file,
+           max(if(source_file < 'orders_20251201.csv', 1, 2)) OVER (PARTITION BY order_date) AS run_no
+    FROM retail_orders
+"""
+
+
+def database_table_publish(spark: SparkSession, data_dir: str, database: str = SESSION_CATALOG) -> DataFrame:
+    """The distinct dated orders, read back from a named table after an append, an overwrite and an append."""
+    schema, day = f"PUBLISHED_{uuid.uuid4().hex}", F.col("order_date")
+    if database == SESSION_CATALOG:
+        spark.sql(f"CREATE SCHEMA {schema} LOCATION {{path}}", path=scratch_folder(spark, "published"))
+    orders = read_table(spark, data_dir, "retail_orders").select(*ORDER_COLUMNS, "region").distinct()
+    writes = {
+        1: (day < date(2024, 7, 1), "append"),
+        2: (day < date(2025, 1, 1), "overwrite"),
+        3: (day >= date(2025, 1, 1), "append"),
+    }
+    reports = {
+        no: publish_table(orders.where(due).withColumn("write_no", F.lit(no)), database, schema, "orders", mode)
+        for no, (due, mode) in writes.items()
+    }
+    counts = {
+        name: recode("write_no", {no: getattr(report, name) for no, report in reports.items()}).cast("bigint")
+        for name in ("rows_written", "rows_before")
+    }
+    return rename_all(spark.table(reports[3].table), str.lower).withColumns(counts)
+
+
+DATABASE_TABLE_PUBLISH_SQL = f"""
+    SELECT *, count(*) OVER (PARTITION BY write_no) AS rows_written,
+           CASE write_no WHEN 2 THEN count(*) FILTER (order_date < DATE '2024-07-01') OVER ()
+                ELSE count(*) FILTER (write_no = 2) OVER () END AS rows_before
+    FROM (SELECT DISTINCT {", ".join(ORDER_COLUMNS)}, region,
+                 if(order_date < DATE '2025-01-01', 2, 3) AS write_no
+          FROM retail_orders WHERE order_date IS NOT NULL)
+"""
+
+
 def sorted_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders numbered and exported by region, date, amount and id."""
     orders = read_table(spark, data_dir, "retail_orders").select(
