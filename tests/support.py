@@ -75,11 +75,11 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(
-    df: DataFrame, sql: str, data_dir: str, unstated: Iterable[str] = ()
+    df: DataFrame, sql: str, data_dir: str, unstated: Iterable[str] = (), tables: Iterable[str] = SCHEMAS
 ) -> None:
     """Compare names, types and rows with a statement; ``unstated`` columns must only be non-null."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")

@@ -34,7 +34,9 @@ def test_top_products(data):
     names = ["Lamp", "Lamp", "Lamp", "lamp", "Desk", None, "Unpriced", "Vague", "Unsold"]
     products = zip([1, 1, 2, 3, 4, 5, 6, 7, 8], names, money(10, 10, 1, 7, 7, 7, None, 3, 99))
     sold = [(1, 2), (2, 5), (3, 1), (4, 1), (5, 1), (6, 1), (7, None), (9, 50), (None, 50)]
-    folder = data(retail_products=["product_id product_name price", *products], retail_orders=["product_id quantity", *sold])
+    folder = data(
+        retail_products=["product_id product_name price", *products], retail_orders=["product_id quantity", *sold]
+    )
     # The repeated catalogue row doubles the first product's 20 but is one row of the dimension.
     expected = zip(range(1, 6), ["Lamp", "Desk", "lamp", None, "Unpriced"], money(45, 7, 7, 7, None))
     assert_rows(revenue.top_products(*folder), expected)
@@ -66,17 +68,21 @@ def test_customer_order_presence(data, buyers, expected):
 def test_order_pricing_bands(data):
     rows = zip(range(6), [2, 1, 25, 1, -1, None], money(5000, "10000.01", 2000, "50000.01", "0.25", 1))
     bands = orders.order_pricing_bands(*data(retail_orders=["order_id quantity price", *rows]))
-    assert_rows(
-        bands,
-        [
-            (0, *money(10_000, 9000, 1800), "Basic", *money(10_000), 10_000, *money(10_000), 0, 2, 4),
-            (1, *money("10000.01", "9000.01", 1800), "Standard", *money("10000.01"), 10_000, *money("10000.01"), 0, 1, 1),
-            (2, *money(50_000, 45_000, 9000), "Standard", *money(50_000), 50_000, *money(50_000), 2, 1, 625),
-            (3, *money("50000.01", "45000.01", 9000), "Premium", *money("50000.01"), 50_000, *money("50000.01"), 0, 1, 1),
-            (4, *money("-0.25", "-0.22", "-0.04"), "Basic", *money("0.25"), -1, *money(0), -1, 11, 1),
-            (5, None, None, None, "Basic", None, None, None, None, None, None),
-        ],
-    )
+    expected = {
+        "order_id": range(6),
+        "order_amount": money(10_000, "10000.01", 50_000, "50000.01", "-0.25", None),
+        "discounted_amount": money(9000, "9000.01", 45_000, "45000.01", "-0.22", None),
+        "tax": money(1800, 1800, 9000, 9000, "-0.04", None),
+        "order_type": ["Basic", "Standard", "Standard", "Premium", "Basic", "Basic"],
+        "absolute_amount": money(10_000, "10000.01", 50_000, "50000.01", "0.25", None),
+        "whole_amount": [10_000, 10_000, 50_000, 50_000, -1, None],
+        "payable": money(10_000, "10000.01", 50_000, "50000.01", 0, None),
+        "dozens": [0, 0, 2, 0, -1, None],
+        "loose": [2, 1, 1, 1, 11, None],
+        "quantity_squared": [4, 1, 625, 1, 1, None],
+    }
+    assert bands.columns == list(expected)
+    assert_rows(bands, zip(*expected.values()))
 
 
 def test_order_times_from_parts(data):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import sys
 import tempfile
 import uuid
@@ -32,7 +34,8 @@ _disposable: ContextVar[list[OwnFolder] | None] = ContextVar("disposable_scratch
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A cluster must name it. Only a single-process session falls back to a temporary folder.
+    A cluster must name it. Only a single-process session falls back to a temporary folder, which
+    goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -40,6 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
