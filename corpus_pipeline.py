@@ -1,4 +1,10 @@
-"""From raw documents to a training mix in five stages, each of which works on what the last one kept."""
+"""From raw documents to a training mix in five stages, each of which works on what the last one kept.
+
+The four filters decide by ``doc_id`` and pass the rows that stay on unchanged, with any extra columns.
+A null text counts as empty, long texts are judged whole, and ties between copies go to the smaller id.
+Repeated rows share the fate of their id. Rows without an id pass the filters but are left out of the
+mix, as are texts without words. A null language or source is one of its own. No rows in, no rows out.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +15,10 @@ from tillhouse.llm.exact_duplicates import drop_exact_duplicates
 from tillhouse.llm.mixing import repeat_documents
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.queries import standard_mix, training_labels
-from tillhouse.llm.tables import read_table, stored
+from tillhouse.llm.tables import read_table
 from tillhouse.llm.toxicity import drop_toxic
+from tillhouse.runtime import scratch_folder, tidy_scratch
+from tillhouse.sources.parquet_files import publish
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,5 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with tidy_scratch():
+            docs = publish(stage(spark, docs, sf_dir), scratch_folder(spark, name))
     return docs

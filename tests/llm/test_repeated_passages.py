@@ -32,7 +32,8 @@ def check(docs, rows, length, **options):
 
 def test_prose_with_planted_repeats(docs, small_batches):
     passage, long = prose(0, 80), prose(1, 40_000)
-    exact, too_short = (prose(seed, 100).encode("ascii", "ignore").decode()[:size] for seed, size in ((2, 200), (3, 199)))
+    ascii_text = prose(2, 200).encode("ascii", "ignore").decode()
+    exact, too_short = ascii_text[:200], ascii_text[-199:]
     rows = [(n, f"{prose(n, n)} {passage[n % 50 :]} {prose(n + 100, 30)}") for n in range(10, 70)]
     rows += [(1, None), (2, ""), (3, f"<{exact}>"), (4, f"[{exact}]"), (5, f"<{too_short}>"), (6, f"[{too_short}]")]
     rows += [(7, long + long[90_000:90_300]), (8, "#" * 201), (9, "%" * 200), (None, "xyz" * 68), (7, "same id")]
