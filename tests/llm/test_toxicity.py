@@ -35,7 +35,7 @@ def test_unlabelled_texts_are_judged_by_their_words_alone(docs, no_broadcast):
     assert len(scored) == len(rows + odd) and all(0 <= row.score <= 1 for row in scored)
     by_id = {row.doc_id: row for row in scored}
     assert [n for n in range(600, 906) if n in by_id and by_id[n].rejected] == [*range(600, 900, 5), 905]
-    assert by_id[None].score == pytest.approx(by_id[705].score)
+    assert by_id[None].score == by_id[705].score
     assert by_id[900].score == by_id[901].score
 
 

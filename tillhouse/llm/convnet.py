@@ -21,6 +21,7 @@ from tillhouse.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _WINDOWS_AT_ONCE = 1 << 14
+_GRID = 256
 
 
 @dataclass(frozen=True)
@@ -101,11 +102,16 @@ class TextNetwork:
             np.array([log_odds], np.float32),
         )
 
+    def round_weights(self) -> None:
+        """Round to a grid on which the network's sums are exact, so a text scores alike in any batch."""
+        for weights in (self.table, self.filters, self.filter_bias, self.output, self.output_bias):
+            weights[:] = np.round(weights * _GRID) / _GRID
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         encoded = Encoded.of(texts, self.settings)
         peaks = np.maximum.reduceat(self._responses(encoded), encoded.offsets[:-1], axis=1)
-        return _sigmoid(self._log_odds(self._rectified(peaks)).astype(np.float64))
+        return _sigmoid(self._log_odds(self._rectified(peaks).astype(np.float64)))
 
     def _responses(self, texts: Encoded) -> np.ndarray:
         """The response of every filter to the window that starts at every word."""

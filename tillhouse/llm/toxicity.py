@@ -96,6 +96,7 @@ def fit_network(
     network = train(encoded, toxic, settings)
     drawn_shares = np.bincount(toxic) / [totals[0], totals[1]]
     network.output_bias += np.float32(np.log(drawn_shares[0] / drawn_shares[1]))
+    network.round_weights()
     return network
 
 
