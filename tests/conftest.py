@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from contextlib import chdir
 from functools import partial
 
 import pytest
@@ -18,7 +19,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with daylight saving exposes any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tillhouse-tests", "local[*]", settings)
+    # Started in an empty folder, the workers cannot import the package, just as on a cluster without it.
+    with chdir(tmp_path_factory.mktemp("work")):
+        session = build_session("tillhouse-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import pickle
 import re
 import shutil
 import sys
@@ -15,7 +16,7 @@ from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import OwnFolder
@@ -175,6 +176,16 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of bounded size along with those of its classes that :func:`ship_with_tasks`."""
+
+    class Packed:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Packed())
+
+
 def utc_now() -> datetime:
     """The current UTC time without a zone, as the tables store it."""
     return datetime.now(UTC).replace(tzinfo=None)
