@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import rows_as_lists, slices
 from tillhouse.llm.passages import PASSAGE_WORDS, Passages
 from tillhouse.llm.words import split_words
-from tillhouse.runtime import ship_with_tasks
+from tillhouse.runtime import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -135,7 +135,7 @@ def randomised_svd(
 
 def _gram_product(passages: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
     """The transposed passage matrix times itself times ``basis``. Each task adds up its own rows first."""
-    shared = passages.sparkSession.sparkContext.broadcast((vocabulary, basis))
+    shared = broadcast_with_code(passages.sparkSession, (vocabulary, basis))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, basis = shared.value

@@ -19,7 +19,7 @@ from tillhouse.llm.arrays import slices
 from tillhouse.llm.convnet import Encoded, NetworkSettings, TextNetwork, train
 from tillhouse.llm.tables import null_safe_key, or_empty, stored, without_documents
 from tillhouse.operators.joins import spread_join
-from tillhouse.runtime import on_all_cores
+from tillhouse.runtime import broadcast_with_code, on_all_cores
 
 DEFAULT_THRESHOLD = 0.5
 FOLDS = 5
@@ -120,7 +120,7 @@ def calibrate_thresholds(labelled: DataFrame, min_examples: int = 20) -> DataFra
 
 
 def _scored(rows: DataFrame, network: TextNetwork) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(network)
+    shared = broadcast_with_code(rows.sparkSession, network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
