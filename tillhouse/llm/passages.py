@@ -72,3 +72,10 @@ def common_subsequence_lengths(masks: np.ndarray) -> np.ndarray:
         taken = unmatched & mask
         unmatched = (unmatched + taken) | (unmatched - taken)
     return np.bitwise_count(~unmatched).astype(np.int64)
+
+
+def share_a_run(masks: np.ndarray, words: int) -> np.ndarray:
+    """Whether each pair of :func:`match_masks` has so many consecutive words in common."""
+    for _ in range(words - 1):
+        masks = masks[:, 1:] & masks[:, :-1] << 1
+    return masks.any(axis=1)
