@@ -70,7 +70,8 @@ def test_gradients_equal_finite_differences():
 def test_each_language_gets_the_threshold_with_the_fewest_errors(table):
     scores = {"low": (0.105, 0.305), "high": (0.705, 0.905), "clear": (0.0, 1.0)}
     rows = [(lang, score, toxic) for lang, pair in scores.items() for toxic, score in enumerate(pair)] * 20
-    labelled = table([*rows, ("rare", 0.2, 1), ("rare", 0.1, 0)], "lang string, score double, toxic int")
+    rows += [("clear", 0.055, 1), ("rare", 0.2, 1), ("rare", 0.1, 0)]
+    labelled = table(rows, "lang string, score double, toxic int")
     assert_rows(calibrate_thresholds(labelled), [("low", 0.3), ("high", 0.71), ("clear", 0.5)])
 
 

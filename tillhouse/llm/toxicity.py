@@ -103,7 +103,8 @@ def fit_network(
 def calibrate_thresholds(labelled: DataFrame, min_examples: int = 20) -> DataFrame:
     """The ``threshold``, in hundredths, at which ``score`` misjudges ``toxic`` least often in each ``lang``.
 
-    Ties go to the one nearest the default. A language needs ``min_examples`` of each label to get one.
+    Counts within one standard error of the least are ties, which go to the threshold nearest the default.
+    A language needs ``min_examples`` of each label to get one.
     """
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
     histogram = labelled.groupBy("lang", step).agg(
@@ -114,9 +115,10 @@ def calibrate_thresholds(labelled: DataFrame, min_examples: int = 20) -> DataFra
         F.sum(F.when(F.col("step") >= F.col("cut"), F.col("clean")).otherwise(F.col("toxic"))).alias("errors"),
         F.least(F.sum("toxic"), F.sum("clean")).alias("examples"),
     )
-    merit = F.struct("errors", F.abs(F.col("cut") - DEFAULT_THRESHOLD * _THRESHOLD_STEPS), "cut")
-    best = tried.where(F.col("examples") >= min_examples).groupBy("lang")
-    return best.agg((F.min_by("cut", merit) / _THRESHOLD_STEPS).alias("threshold"))
+    tried = tried.withColumn("least", F.min("errors").over(Window.partitionBy("lang")))
+    good = tried.where(F.col("examples") >= min_examples).where("errors <= least + sqrt(least + 1)")
+    distance = F.struct(F.abs(F.col("cut") - DEFAULT_THRESHOLD * _THRESHOLD_STEPS), "cut")
+    return good.groupBy("lang").agg((F.min_by("cut", distance) / _THRESHOLD_STEPS).alias("threshold"))
 
 
 def _scored(rows: DataFrame, network: TextNetwork) -> DataFrame:
