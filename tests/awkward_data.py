@@ -28,8 +28,8 @@ TEXTS = [
 ]
 DAY_TEXTS = [None, "", "2020-02-29", "2023-02-29", "2026-01-01", "2026-01-02", "2026-1-3", " 2027-01-01"]
 CUSTOMER_IDS = [None, 1, 2, 3, 4, 5, -6, BEYOND_DOUBLE]
-# Names that Spark's readers would pass over or fail on.
-ODD_FILE_NAMES = ["_b.csv", ".c.csv", "_x/d.csv", "b_10:30.csv"]
+# Names that Spark's readers would pass over, fail on or take for a partition.
+ODD_FILE_NAMES = ["_b.csv", ".c.csv", "_x/d.csv", "b_10:30.csv", "_day=1.csv"]
 ORDER_HEADER = "order_id,customer_id,customer_name,product,category,quantity,amount,updated_at"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.runtime import quick_listing
 from tillhouse.sources.folders import Folder, OwnFolder, literal_path
 from tillhouse.sources.stored_tables import StateLog
 
@@ -59,4 +60,5 @@ class PartitionedStore:
             self._log.add(latest | {"pending": None})
 
     def _read(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(literal_path(path)).select(*self._schema.names)
+        with quick_listing(self._spark):
+            return self._spark.read.schema(self._schema).parquet(literal_path(path)).select(*self._schema.names)

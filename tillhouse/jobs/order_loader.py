@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.changes import upsert_newer
 from tillhouse.operators.joins import spread_join
-from tillhouse.operators.records import record_errors, typed_records
+from tillhouse.operators.records import parse_records, record_errors
 from tillhouse.retail.order_files import (
     CSV_SUFFIX,
     KEYED_ORDER_LAYOUT,
@@ -87,7 +87,7 @@ class OrderLoader:
         if not files:
             return literal_table(self._spark, [], AUDIT_SCHEMA)
         run_no = len(self.audit.labels()) + 1
-        records = after_header(read_lines(self._spark, files, partial(typed_records, layout=KEYED_ORDER_LAYOUT)))
+        records = after_header(read_lines(self._spark, files, partial(parse_records, layout=KEYED_ORDER_LAYOUT)))
         outcomes = written(self._outcomes(files, records), "file-outcomes")
         failed = outcomes.where(F.col("status") == FAILED).select("file_name")
         accepted = spread_join(records, failed, "file_name", "left_anti", right_is_unique=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.joins import spread_join
-from tillhouse.operators.records import RecordLayout, typed_records
+from tillhouse.operators.records import RecordLayout, parse_records
 from tillhouse.retail.order_files import CSV_SUFFIX, ORDER_LAYOUT, ORDER_SCHEMA, QUOTED_ORDER_LAYOUT
 from tillhouse.runtime import run_together, tidy_scratch, utc_now
 from tillhouse.sources.file_sets import list_files
@@ -45,12 +45,12 @@ class CopyAborted(RuntimeError):
 
 
 class TypedTable:
-    """The ``rows`` of a table under ``path``, with its load ``history`` and the ``misfits`` that were met."""
+    """The ``rows`` of a table under ``path``, its load ``history``, the ``misfits`` and all ``reports``."""
 
     def __init__(self, spark: SparkSession, path: str, format_name: str) -> None:
         self._spark = spark
         self._format = FORMATS[format_name]
-        self._reports = StoredTable(spark, f"{path}/reports", REPORT_SCHEMA)
+        self.reports = StoredTable(spark, f"{path}/reports", REPORT_SCHEMA)
         self.rows = StoredTable(spark, f"{path}/rows", f"file_name string, {self._format.schema}")
         self.history = StoredTable(spark, f"{path}/history", f"{REPORT_SCHEMA}, loaded_at timestamp_ntz")
         self.misfits = StoredTable(
@@ -69,9 +69,9 @@ class TypedTable:
         if on_error not in ERROR_RULES:
             raise ValueError(f"on_error must be one of {ERROR_RULES}, not {on_error!r}")
         files = list_files(self._spark, stage, self._format.suffix).without(self.history.read())
-        lines = read_lines(self._spark, files, partial(typed_records, layout=self._format.layout))
+        lines = read_lines(self._spark, files, partial(parse_records, layout=self._format.layout))
         records = lines.where(F.col("line_no") > self._format.header_lines)
-        report = self._reports.append(_outcomes(files.as_table(), records, on_error))
+        report = self.reports.append(_outcomes(files.as_table(), records, on_error))
         loaded, misfits = report.agg(F.count_if("loaded"), F.coalesce(F.sum("misfits"), F.lit(0))).first()
         log.info("%d of %d files load from %s; %d records do not fit", loaded, len(files), stage, misfits)
 

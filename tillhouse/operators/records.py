@@ -46,14 +46,7 @@ class RecordLayout:
 
 
 def parse_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
-    """Add the typed fields of each line, and ``is_valid`` if it has no error of any kind."""
-    parsed = _with_values(lines, layout)
-    problems = [_line_problem(layout), *(problem for _, _, problem in _field_problems(layout))]
-    return compute_once(parsed, "is_valid", F.coalesce(*problems).isNull()).drop("_fields")
-
-
-def typed_records(lines: DataFrame, layout: RecordLayout) -> DataFrame:
-    """Like :func:`parse_records`, but only a bad ``line`` is kept, and comes with its first ``problem``."""
+    """Add the typed fields of each line and ``is_valid``. Only a bad ``line`` is kept, with its first ``problem``."""
     of_fields = (F.concat(problem, F.lit(f" in {name}")) for name, _, problem in _field_problems(layout))
     judged = compute_once(_with_values(lines, layout), "problem", F.coalesce(_line_problem(layout), *of_fields))
     is_valid = F.isnull("problem")

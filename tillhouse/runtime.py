@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from typing import Any
@@ -123,6 +123,12 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """Have readers that are made in the block list their paths in one task per core, not one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives to a shuffle, before any are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

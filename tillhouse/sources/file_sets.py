@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sets import stack
-from tillhouse.runtime import disposable_folder, session_setting, written
+from tillhouse.runtime import disposable_folder, quick_listing, written
 from tillhouse.sources.folders import NO_CHECKSUM_FILES, Folder, OwnFolder, literal_path
 from tillhouse.sources.literals import literal_table
 
@@ -32,7 +32,7 @@ _STAGED, _DRAFTS = "staged-[0-9a-f]{32}", "_drafts-[0-9a-f]{32}"
 _PIECE = rf"(?s)\A{_STAGED}/piece=(.*)@([0-9]+)/"
 _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
 _LISTING = "file_name string, first_line bigint, path string"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_HIDDEN = r"(?:\A|/)[_.]|\._COPYING_(?:/|$)"
 _NAMES_IN_MEMORY = 100_000
 
 
@@ -76,12 +76,11 @@ class FileSet:
         """Stack what ``load(reader, paths, starting)`` gives for the pieces that do and do not start a file."""
         spark, paths, copies = self.listing.sparkSession, {True: [], False: []}, None
         for name, first_line, path in self.pieces:
-            if _is_hidden(path.removeprefix(self.folder)):
+            if path == f"{self.folder}/{name}" and re.search(_HIDDEN, name):
                 copies = copies or Folder(spark, disposable_folder(spark, "copies"))
                 path = _staged_copy(name, path, copies)
             paths[first_line == 1].append(literal_path(path))
-        # By default Spark would look at each path in a task of its own.
-        with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        with quick_listing(spark):
             reader = spark.read.options(**NO_CHECKSUM_FILES)
             return stack([load(reader, listed, starting) for starting, listed in paths.items() if listed])
 
@@ -94,7 +93,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> FileSet:
         parts.append(written(part, "listing") if len(entries) == _NAMES_IN_MEMORY else part)
     staged = [literal_path(f"{root.path}/{name}") for name in root.subfolders() if re.fullmatch(_STAGED, name)]
     if staged:
-        with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        with quick_listing(spark):
             found = spark.read.load(staged, "binaryFile", recursiveFileLookup=True, pathGlobFilter=STAGED_FILES)
         parts.append(found.select(*_located(F.col("path"), root.path), "path"))
     return FileSet(root.path, stack(parts)).where(F.col("file_name").endswith(suffix))
@@ -131,19 +130,20 @@ def copy_hidden_files(spark: SparkSession, folder: str, suffix: str, copies: str
     target = Folder(spark, copies)
     target.create()
     for name, path in _plain_files(Folder(spark, folder), suffix):
-        if _is_hidden(f"/{name}"):
+        if re.search(_HIDDEN, name):
             _staged_copy(name, path, target)
 
 
+def is_copied(address: Column, file_name: Column) -> Column:
+    """Whether :func:`copy_hidden_files` stands in for the file at an address. Spark shows a few of those."""
+    return file_name.rlike(_HIDDEN) & ~F.substring_index(address, "/", -3).rlike(_PIECE)
+
+
 def _plain_files(root: Folder, suffix: str) -> Iterator[tuple[str, str]]:
     names = root.walk(skip=re.compile(f"{_STAGED}|{_DRAFTS}").fullmatch)
     return ((name, f"{root.path}/{name}") for name in names if name.endswith(suffix))
 
 
-def _is_hidden(path_in_folder: str) -> bool:
-    return "/_" in path_in_folder or "/." in path_in_folder
-
-
 def _staged_copy(name: str, path: str, copies: Folder) -> str:
     piece = f"staged-{hashlib.sha256(name.encode()).hexdigest()[:32]}/piece={quote(name, safe='')}@1"
     # The ending stays, since readers tell the compression by it.

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import without_suffix
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.sets import stack
 from tillhouse.runtime import measured, shuffle_width, written
-from tillhouse.sources.file_sets import STAGED_FILES, FileSet, locate, piece_of, stage_files
+from tillhouse.sources.file_sets import (
+    STAGED_FILES,
+    FileSet,
+    copy_hidden_files,
+    is_copied,
+    locate,
+    piece_of,
+    stage_files,
+)
 from tillhouse.sources.folders import NO_CHECKSUM_FILES, Folder
 from tillhouse.sources.literals import literal_table
 
@@ -32,20 +41,35 @@ def read_lines(spark: SparkSession, files: FileSet, parse: Parser = unparsed) ->
     if not files:
         return parse(literal_table(spark, [], "file_name string, line_no bigint, line string"))
     located = files.read(lambda reader, paths, _: _located(reader.text(paths, lineSep="\n")))
-    return number_lines(located, files.folder, parse)
+    return _numbered(located, files.folder, parse, F.lit(True))
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, suffix: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the lines of arriving files. Pass each of its batches to :func:`number_lines`."""
-    reader = spark.readStream.options(**NO_CHECKSUM_FILES)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    names = f"{{*{suffix},{STAGED_FILES}}}"
-    lines = _located(reader.text(folder, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True))
-    file_name, _ = locate(F.col("address"), Folder(spark, folder).path)
-    return lines.where(file_name.endswith(suffix))
+class WatchedFolder:
+    """The files with some ending that arrive in a folder. Hidden ones come by way of the folder ``copies``."""
+
+    def __init__(self, spark: SparkSession, folder: str, suffix: str, copies: str) -> None:
+        self._spark = spark
+        self._root = Folder(spark, folder).path
+        self._suffix = suffix
+        self._copies = copies
+
+    def copy_hidden(self) -> None:
+        """Let the stream see the hidden files that have arrived so far. Repeat this while it runs."""
+        copy_hidden_files(self._spark, self._root, self._suffix, self._copies)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the files' content, whose batches :meth:`lines` can read."""
+        self.copy_hidden()
+        names = f"{{*{self._suffix},{STAGED_FILES}}}"
+        reader = self._spark.readStream.options(**NO_CHECKSUM_FILES, pathGlobFilter=names, recursiveFileLookup=True)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return stack(_located(reader.text(folder, lineSep="\n")) for folder in (self._root, self._copies))
+
+    def lines(self, batch: DataFrame, parse: Parser = unparsed) -> DataFrame:
+        """What :func:`read_lines` gives for the files of a batch."""
+        name = F.col("file_name")
+        return _numbered(batch, self._root, parse, name.endswith(self._suffix) & ~is_copied(F.col("address"), name))
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -56,7 +80,7 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame, folder: str, parse: Parser = unparsed) -> DataFrame:
+def _numbered(located: DataFrame, root: str, parse: Parser, is_wanted: Column) -> DataFrame:
     """Parse lines and number them within their files, while large files are still read by many tasks.
 
     The files are read and parsed once, and the outcome is stored, so all later steps see the same
@@ -65,7 +89,7 @@ def number_lines(located: DataFrame, folder: str, parse: Parser = unparsed) -> D
     """
     rows = written(parse(located.withColumn("_id", F.monotonically_increasing_id())), "parsed-lines")
     splits = rows.groupBy(*_SPLIT).agg(F.min("_id").alias("first_id"), F.count("*").alias("lines"))
-    splits = splits.select("*", *locate(F.col("address"), Folder(located.sparkSession, folder).path))
+    splits = splits.select("*", *locate(F.col("address"), root)).where(is_wanted)
     lines_before = F.sum("lines").over(Window.partitionBy("address").orderBy("split_start")) - F.col("lines")
     shift = F.col("first_line") + lines_before - F.col("first_id")
     offsets = measured(splits.select(*_SPLIT, "file_name", shift.alias("_shift")), "splits")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import ascending, descending
-from tillhouse.operators.records import RecordLayout, typed_records
+from tillhouse.operators.records import RecordLayout, parse_records
 from tillhouse.operators.windows import first_per_group
 from tillhouse.retail.order_files import (
     CSV_SUFFIX,
@@ -22,9 +22,8 @@ from tillhouse.retail.order_files import (
 )
 from tillhouse.runtime import tidy_scratch
 from tillhouse.sources.dataset import LINES_SCHEMA
-from tillhouse.sources.file_sets import copy_hidden_files
 from tillhouse.sources.stored_tables import StoredTable
-from tillhouse.sources.text_files import number_lines, watch_folder
+from tillhouse.sources.text_files import WatchedFolder
 from tillhouse.streaming.runner import batch_label, run_stream
 
 log = logging.getLogger(__name__)
@@ -36,23 +35,18 @@ class _OrderFileStream(ABC):
     layout: RecordLayout
 
     def __init__(self, spark: SparkSession, landing: str, output: str) -> None:
-        self._spark = spark
-        self._landing = landing
+        self._landing = WatchedFolder(spark, landing, CSV_SUFFIX, f"{output}/copies")
         self._output = output
         self.rejects = StoredTable(spark, f"{output}/rejects", LINES_SCHEMA)
 
     def run(self, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Load the files that are new since the last run; see :func:`run_stream` for ``every``."""
-        copies = f"{self._output}/copies"
-        copy_hidden = partial(copy_hidden_files, self._spark, self._landing, CSV_SUFFIX, copies)
-        copy_hidden()
-        watch = partial(watch_folder, self._spark, suffix=CSV_SUFFIX, files_per_batch=files_per_batch)
-        lines = watch(self._landing).union(watch(copies))
-        run_stream(lines.writeStream.foreachBatch(self._load_batch), self._output, every, copy_hidden)
+        writer = self._landing.stream(files_per_batch).writeStream.foreachBatch(self._load_batch)
+        run_stream(writer, self._output, every, self._landing.copy_hidden)
 
     @tidy_scratch()
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, self._landing, partial(typed_records, layout=self.layout))
+        lines = self._landing.lines(batch, partial(parse_records, layout=self.layout))
         log.info("batch %d found %d files", batch_id, lines.where("line_no = 1").count())
         records = after_header(lines)
         self.rejects.append(records.where("NOT is_valid").select(*self.rejects.schema.names), batch_label(batch_id))
