@@ -17,6 +17,8 @@ from tillhouse.sources.folders import OwnFolder
 from tillhouse.sources.stored_tables import StateLog, StoredTable
 from tillhouse.sources.text_files import read_lines, write_lines
 
+_HISTORY_SCHEMA = "file_name string, loaded_at timestamp_ntz"
+
 
 class Stage:
     """A new folder that holds only the copies put into it, so purging never touches an original."""
@@ -66,17 +68,7 @@ class CopyTarget:
         self._path = path
         self._schema = schema
         self._truncations = StateLog(spark, f"{path}/truncations")
-
-    @property
-    def rows(self) -> StoredTable:
-        """The rows loaded since the last truncation."""
-        return StoredTable(self._spark, f"{self._path}/rows{self._generation()}", self._schema)
-
-    @property
-    def history(self) -> StoredTable:
-        """The files loaded since the last truncation."""
-        schema = "file_name string, loaded_at timestamp_ntz"
-        return StoredTable(self._spark, f"{self._path}/history{self._generation()}", schema)
+        self._open_generation()
 
     @tidy_scratch()
     def copy_from(
@@ -111,6 +103,9 @@ class CopyTarget:
     def truncate(self) -> None:
         """Empty the table and forget its history in one step, by starting a new generation of both."""
         self._truncations.add({"generation": f"-{len(self._truncations.records()) + 1}"})
+        self._open_generation()
 
-    def _generation(self) -> str:
-        return (self._truncations.latest() or {}).get("generation", "")
+    def _open_generation(self) -> None:
+        generation = (self._truncations.latest() or {}).get("generation", "")
+        self.rows = StoredTable(self._spark, f"{self._path}/rows{generation}", self._schema)
+        self.history = StoredTable(self._spark, f"{self._path}/history{generation}", _HISTORY_SCHEMA)
