@@ -25,6 +25,7 @@ DEFAULT_THRESHOLD = 0.5
 FOLDS = 5
 
 _THRESHOLD_STEPS = 100
+_SPARE_DRAWS = 100
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,9 @@ def fit_network(
         return TextNetwork.untrained(settings, math.log(99 if 1 in totals else 1 / 99))
 
     def drawn(label: int) -> DataFrame:
-        first = distinct.where(F.col("toxic") == label).orderBy("draw").limit(sample.texts)
+        # Only about twice the sample is sorted, however many labels there are.
+        is_low = (F.col("draw") / 2.0**64 + 0.5) * totals[label] <= 2 * sample.texts + _SPARE_DRAWS
+        first = distinct.where((F.col("toxic") == label) & is_low).orderBy("draw").limit(sample.texts)
         so_far = first.withColumn("size", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))
         return so_far.where(F.col("size") <= sample.text_bytes)
 
