@@ -10,7 +10,7 @@ from tillhouse.llm.exact_duplicates import drop_exact_duplicates, find_exact_dup
 
 LONG = prose(0, 200_000)
 ROWS = [
-    *[(1, "a b"), (2, "a \t\n\v\f\rb"), (3, "ab"), (4, "A b"), (5, "a b"), (6, "é x"), (7, "éx ")],
+    *[(1, "a b"), (2, "a \t\n\v\f\rb"), (3, "ab"), (4, "A b"), (5, "a\xa0b"), (6, "é x"), (7, "éx ")],
     *[(8, None), (9, ""), (10, "  "), (11, LONG), (12, LONG + " "), (13, LONG + "."), (None, "é x")],
     *[(14, "twice"), (14, "twice"), (None, "no id")],
     *((number, "flood" if number % 3 else f"text {number % 40}") for number in range(100, 400)),

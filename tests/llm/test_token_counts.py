@@ -9,7 +9,7 @@ from tests.llm.corpus import prose
 from tests.support import assert_rows
 from tillhouse.llm.token_counts import TokenizerFile, count_tokens
 
-PARTS = ["a", "the", "é", "😀", "'", "'s", "1", ".", "<|endoftext|>", *" \n\t\r\x1c\x85\xa0᠎ 　"]
+PARTS = ["a", "the", "é", "😀", "'", "'s", "1", ".", "<|endoftext|>", *" \n\t\r\x1c\x85\xa0\u180e\u2028\u3000"]
 
 
 @pytest.fixture(scope="module")

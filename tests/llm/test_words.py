@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tillhouse.llm.words import split_words
 
-TEXTS = st.lists(st.text("aaaabB1éÉ字 .\n —。\0", max_size=60), max_size=6)
+TEXTS = st.lists(st.text("aaaabB1éÉ字 .\n\xa0—。\0", max_size=60), max_size=6)
 
 
 @settings(deadline=None, database=None, derandomize=True)
