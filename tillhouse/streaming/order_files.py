@@ -7,7 +7,6 @@ from abc import ABC, abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import ascending, descending
 from tillhouse.operators.records import RecordLayout, parse_records
