@@ -42,7 +42,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A join key for a row of :func:`texts_of` that also holds where ids are null or reused."""
-    return F.struct("doc_id", F.hash("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
