@@ -21,11 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "id"))
-    return ends.groupBy("id").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("inner")).where("`inner`").isEmpty()
+    is_inner = (F.min("end") == 0) & (F.count("*") > 1)
+    return ends.groupBy("id").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return stored(edges.groupBy("node").agg(F.min("parent").alias("least")), "parents")
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

@@ -15,13 +15,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import rows_as_lists, slices
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.darts import band_keys, dart_signatures, fingerprints, shingle_counts
-from tillhouse.llm.tables import join_to_texts, stored, texts_of, without_documents
+from tillhouse.llm.tables import join_to_texts, sieve, stored, texts_of, without_documents
 from tillhouse.llm.tiles import Comparison, verified_links
 from tillhouse.operators.joins import spread_join
 from tillhouse.runtime import ship_with_tasks
@@ -58,7 +58,7 @@ def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     links = verified_links(stored(join_to_texts(texts, members, "doc_id", "inner"), "neighbours"), settings)
     parents = connected_components(links.unionByName(copies.select("doc_id", "link"))).toDF("doc_id", "class_id")
 
-    sizes = stored(parents.groupBy("class_id").agg((F.count("*") + 1).alias("class_size")), "class-sizes")
+    sizes = parents.groupBy("class_id").agg((F.count("*") + 1).alias("class_size"))
     classed = spread_join(parents, sizes, "class_id", right_is_unique=True).unionByName(
         sizes.withColumn("doc_id", F.col("class_id"))
     )
@@ -100,18 +100,19 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """
     own_buckets = Window.partitionBy("doc_id")
     banded = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
-    entries = _per_bucket(banded, F.count("*"), "company", keep=F.col("company") > 1)
+    shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1"), "buckets")
+    likely, _ = sieve(banded, shared, "bucket")
+    entries = spread_join(likely, shared, "bucket", right_is_unique=True)
     central = F.struct(F.sum("company").over(own_buckets).alias("company"), "doc_id", "load")
-    reached = _per_bucket(stored(entries.withColumn("label", central), "labels"), F.max("label"), "centre")
-    relabelled = reached.withColumn("label", F.max("centre").over(own_buckets)).drop("centre")
-    homed = _per_bucket(stored(relabelled, "labels"), F.max("label"), "centre")
+    reached = _with_centres(entries.withColumn("label", central))
+    homed = _with_centres(reached.withColumn("label", F.max("centre").over(own_buckets)).drop("centre"))
     both = F.array(F.struct("doc_id", "load"), F.struct("centre.doc_id", "centre.load"))
     members = homed.select(F.col("centre.doc_id").alias("home"), F.inline(both))
     return stored(members.groupBy("home", "doc_id").agg(F.max("load").alias("load")), "neighbourhoods")
 
 
-def _per_bucket(entries: DataFrame, summary: Column, name: str, keep: Column | None = None) -> DataFrame:
-    """Add a summary of its bucket to each entry, without bringing a large bucket together in a task."""
-    summaries = entries.groupBy("bucket").agg(summary.alias(name))
-    summaries = stored(summaries if keep is None else summaries.where(keep), "buckets")
-    return spread_join(entries, summaries, "bucket", right_is_unique=True)
+def _with_centres(entries: DataFrame) -> DataFrame:
+    """Add the greatest ``label`` of its bucket to each entry, without bringing a bucket together in a task."""
+    entries = stored(entries, "labels")
+    centres = entries.groupBy("bucket").agg(F.max("label").alias("centre"))
+    return spread_join(entries, centres, "bucket", right_is_unique=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
-from tillhouse.runtime import fits_broadcast, on_all_cores, session_setting, written
+from tillhouse.runtime import on_all_cores, session_setting, written
 from tillhouse.sources.folders import literal_path
 
 SCHEMAS = {
@@ -17,6 +17,9 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# A sieve has at most this many rows of 64 bits, which bounds its broadcast.
+SIEVE_WORDS = 1 << 20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,14 +57,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
         return written(df, purpose)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be in a stored table and those whose is not.
+
+    The keys of the table set bits in a bitmap of fixed size. The fuller it gets, the more rows pass
+    needlessly, and it is not built at all for more keys than it has bits.
+    """
+    if wanted.count() > 64 * SIEVE_WORDS:
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(F.col(key).cast(wanted.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
 def join_to_texts(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
     """Join long rows to a stored table of short ones on a key that identifies them.
 
-    Findings within the session's broadcast threshold go to the texts. Beyond it the texts are
-    shuffled once, but never sorted.
+    Only the texts that pass a :func:`sieve` are shuffled, and none is sorted.
     """
-    side = F.broadcast(findings) if fits_broadcast(findings) else findings.hint("shuffle_hash")
-    return texts.join(side, key, how)
+    likely, unmatched = sieve(texts, findings, key)
+    joined = likely.join(findings.hint("shuffle_hash"), key, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:

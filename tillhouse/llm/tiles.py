@@ -134,7 +134,7 @@ def _meetings(members: DataFrame, comparison: Comparison) -> DataFrame:
     part = F.when(settled, open_parts + _part_among("settled_parts")).otherwise(_part_among("open_parts"))
     partners = open_parts + F.when(settled, 0).otherwise(F.col("settled_parts"))
     return (
-        spread_join(members, stored(counts.where(open_parts > 0), "parts"), "home", right_is_unique=True)
+        spread_join(members, counts.where(open_parts > 0), "home", right_is_unique=True)
         .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .where("part <> partner OR open_parts + settled_parts = 1")
         .withColumn("tile", F.shiftleft(F.least("part", "partner"), 32) + F.greatest("part", "partner"))
