@@ -34,7 +34,8 @@ def fetch_pages(
         raise ValueError("page_size, first_wave and growth must be at least 1")
     is_full = F.coalesce(F.array_size("elements") >= page_size, F.lit(False))
     waves, first, width = [], 1, first_wave
-    while not waves or not sites.isEmpty():
+    # A site can only go on after a full last page, and looking for one needs no shuffle.
+    while not waves or not waves[-1].where(is_full & (F.col("arg") == first - 1)).isEmpty():
         wave = written(client.send(endpoint, _page_requests(sites, first, width)), "api-pages")
         waves.append(wave)
         sites = wave.groupBy("site_id").agg(F.bool_and(is_full).alias("open")).where("open")
