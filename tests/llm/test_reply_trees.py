@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, runs_python
 from tests.support import assert_rows, plan_of
+from tillhouse.llm import reply_trees
 from tillhouse.llm.chat_template import CONTROL_STRINGS, escape, read_spans, read_turns, unescape
-from tillhouse.llm.reply_trees import as_reply_chains, format_reply_trees
+from tillhouse.llm.reply_trees import format_conversations, format_reply_trees
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -41,6 +42,17 @@ def test_branches_equal_brute_force(docs, stored_plans, no_broadcast):
     assert not runs_python([*stored_plans, plan_of(formatted)])
 
 
+def test_only_the_chosen_messages_of_a_large_tree_are_brought_together(docs, monkeypatch):
+    chooser, gathered, place = random.Random(5), [], reply_trees._placed
+    large = [(0, n, n // 20 - 1, "user", f"reply {n}", float(chooser.randrange(99))) for n in range(3000)]
+    small = [(tree, n, n - 1, "user", f"{tree}/{n}", 1.0) for tree in range(1, 100) for n in range(2)]
+    monkeypatch.setattr(reply_trees, "_placed", lambda turns, places: gathered.append(turns) or place(turns, places))
+    formatted = format_reply_trees(docs(large + small, MESSAGES), branches=2)
+    paths = formatted.select("conv_id", "branch", "leaf_id", read_turns(F.col("formatted"))["text"])
+    assert_rows(paths, best_branches(large + small, 2))
+    assert gathered[0].where("node.tree = 0").count() <= 6
+
+
 def test_cycles_and_messages_without_an_id_are_left_out(docs):
     links = [(1, None), (2, 1), (3, 4), (4, 3), (5, 4), (6, 6), (None, 2)]
     formatted = format_reply_trees(docs([(1, *link, "assistant", "hi", None) for link in links], MESSAGES))
@@ -55,7 +67,7 @@ def test_linear_conversations_keep_every_row_and_can_be_read_back(docs):
     odd += [(2, "user\n<|text|>", "tied"), (7, "assistant", "\\/s>" + long), (None, "assistant", "last")]
     deep = [(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(33)]
     rows = [(conv_id, *turn) for conv_id, turns in enumerate([odd, deep]) for turn in reversed(turns)]
-    formatted = format_reply_trees(as_reply_chains(docs(rows, TURNS))).orderBy("conv_id")
+    formatted = format_conversations(docs(rows, TURNS)).orderBy("conv_id")
     read = formatted.select(read_turns(F.col("formatted")), read_spans(F.col("formatted"), F.col("loss_spans")))
     for (turns, loss), given in zip(read.collect(), [odd, deep], strict=True):
         assert list(map(tuple, turns)) == [(role or "", text or "") for _, role, text in given]
@@ -73,5 +85,14 @@ def test_escaping_is_reversible_and_leaves_no_control_string(table):
     assert_rows(table([(code,)], "text string").select(escaped), [(code,)])
 
 
+def test_spans_are_read_at_any_place_of_a_long_text(table):
+    text = "".join(random.Random(7).choices("ab é😀\n\r", k=4096))
+    spans = [(0, 0), (0, 1024), (1023, 1025), (1024, 1024), (1000, 3500), (4095, 4096), (4096, 4096)]
+    rows = table([(text, spans), ("", [])], "text string, spans array<struct<start: int, end: int>>")
+    wanted = "".join(text[start:end] for start, end in spans)
+    assert_rows(rows.select(read_spans(F.col("text"), F.col("spans"))), [(wanted,), ("",)])
+
+
 def test_an_empty_table(docs):
+    assert format_conversations(docs([], TURNS)).count() == 0
     assert format_reply_trees(docs([], MESSAGES)).count() == 0

@@ -28,10 +28,14 @@ CONTROL_STRINGS = (
     "<|endoftext|>",
 )
 
+_BLOCK_CHARS = 1024
+
 
 def _control_start(then: str) -> str:
-    starts = (rf"{re.escape(text[0])}(?=\\*+{re.escape(text[1:])})" for text in CONTROL_STRINGS)
-    return f"({'|'.join(starts)}){then}"
+    # With one character class in front, ordinary text costs a single test per character.
+    openers = re.escape("".join(sorted({text[0] for text in CONTROL_STRINGS})))
+    rests = (rf"(?<={re.escape(text[0])})\\*+{re.escape(text[1:])}" for text in CONTROL_STRINGS)
+    return f"([{openers}])(?={'|'.join(rests)}){then}"
 
 
 def escape(text: Column) -> Column:
@@ -61,8 +65,17 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_spans(formatted: Column, spans: Column) -> Column:
-    """The original texts under a list of spans, end to end."""
-    texts = F.transform(
-        spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-    )
-    return F.array_join(texts, "")
+    """The original texts under a list of spans, end to end.
+
+    Finding a code point takes a scan from the start of a string, so the conversation is first cut into
+    blocks. That keeps the time linear in its length, however many spans it has.
+    """
+
+    def read(blocks: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / _BLOCK_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return unescape(F.substr(around, span["start"] % _BLOCK_CHARS + 1, span["end"] - span["start"]))
+
+    # As the argument of a function, the blocks are computed once and not for each span.
+    once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0))
+    return F.array_join(F.transform(once, lambda blocks: F.transform(spans, lambda span: read(blocks, span)))[0], "")

@@ -1,34 +1,19 @@
 """Training conversations from trees of replies, in DataFrame functions alone.
 
 Self-joins trace every leaf back to its root. Each join doubles the distance covered, so a thread of
-a thousand messages takes ten, and only ids take part in them. The branches of a tree are ranked by
-their scores, and the texts of the chosen ones are fetched and formatted at the end.
+a thousand messages takes ten, and only ids and scores take part in them. The branches of a tree are
+ranked by their scores. The texts then meet the chosen branches in one shuffle, and are formatted there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chat_template import END, escape, format_turn, read_spans, read_turns
 from tillhouse.llm.tables import or_empty, stored
 from tillhouse.operators.joins import spread_join
-from tillhouse.operators.ordering import ascending
-
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Linear conversations of ``conv_id``, ``turn``, ``role`` and ``text`` as trees with one branch.
-
-    Every row is a message that answers the one before it. Null turns come last. Tied and repeated
-    turns all stay, ordered by role and text, with null as the empty text.
-    """
-    rows = turns.select("conv_id", "turn", "role", or_empty("text"))
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*ascending("turn", "role", "text")))
-    return rows.withColumn("message_id", place).select(
-        *("conv_id", "message_id", "role", "text"),
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        F.lit(None).cast("double").alias("score"),
-    )
+from tillhouse.operators.skew import hot_keys, with_part_count
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1, loss_role: str = "assistant") -> DataFrame:
@@ -44,18 +29,35 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, loss_role: str =
     Null roles and texts are empty, and no text is shortened. Of rows with the same ids, the greatest
     by parent, score, role and text counts. An empty table gives no rows.
     """
-    nodes = stored(_nodes(messages), "messages")
-    steps = _path_steps(nodes)
-    paths = (
-        spread_join(steps, nodes.select("node", "score"), "node", right_is_unique=True)
-        .groupBy("leaf")
-        .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("length"))
+    id_type = messages.select("message_id").schema[0].dataType
+    rows = messages.where(F.col("message_id").isNotNull()).select(
+        _node(F.col("message_id")).alias("node"),
+        _node(F.col("parent_id").cast(id_type)).alias("parent"),
+        *(F.col("score").cast("double"), or_empty("role"), or_empty("text")),
     )
-    order = F.desc_nulls_last("score"), F.desc("length"), "leaf.id"
-    ranked = paths.withColumn("branch", F.row_number().over(Window.partitionBy("leaf.tree").orderBy(*order)))
-    chosen = stored(steps.join(ranked.where(F.col("branch") <= branches), "leaf"), "branches")
-    turns = spread_join(chosen, nodes.select("node", "role", "text"), "node", right_is_unique=True)
-    return _formatted(turns, loss_role)
+
+    def greatest(*columns: str) -> DataFrame:
+        return rows.groupBy("node").agg(F.max(F.struct(*columns)).alias("row")).select("node", "row.*")
+
+    turns = greatest("parent", "score", "role", "text").select("node", "role", "text")
+    return _format_branches(greatest("parent", "score"), turns, branches, loss_role)
+
+
+def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text``, as trees in which each turn answers the last.
+
+    The result has ``conv_id``, ``formatted`` and ``loss_spans`` as in :func:`format_reply_trees`. Null
+    turns come last. Tied and repeated turns all stay, ordered by role and text. Null roles and texts
+    are empty, no text is shortened, and an empty table gives no rows.
+    """
+    # Wrapped in a struct, a null turn is an id like any other.
+    message_id = F.struct("turn")
+    previous = F.lag(message_id).over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn")))
+    node = _node(message_id).alias("node")
+    numbers = turns.select("conv_id", "turn").distinct()
+    links = numbers.select(node, _node(previous).alias("parent"), F.lit(None).cast("double").alias("score"))
+    formatted = _format_branches(links, turns.select(node, "role", or_empty("text")), 1, loss_role)
+    return formatted.select("conv_id", "formatted", "loss_spans")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
@@ -77,27 +79,36 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per message, with ``node`` and ``parent`` as pairs of ``tree`` and ``id``."""
-    id_type = messages.select("message_id").schema[0].dataType
-    tree = F.col("conv_id").alias("tree")
-    node = F.struct(tree, F.col("message_id").alias("id")).alias("node")
-    parent = F.struct(tree, F.col("parent_id").cast(id_type).alias("id")).alias("parent")
-    content = F.struct(parent, F.col("score").cast("double").alias("score"), or_empty("role"), or_empty("text"))
-    rows = messages.where(F.col("message_id").isNotNull()).select(node, content.alias("content"))
-    return rows.groupBy("node").agg(F.max("content").alias("content")).select("node", "content.*")
-
-
-def _path_steps(nodes: DataFrame) -> DataFrame:
-    """Each ``leaf`` that has a root, with every ``node`` on the way there and its ``distance``."""
-    replies = nodes.where("parent.id IS NOT NULL").select("node", "parent")
-    known = nodes.select(F.col("node").alias("parent"))
-    answered = spread_join(replies, known, "parent", "left_semi", right_is_unique=True)
-    leaves = nodes.join(replies.select(F.col("parent").alias("node")).distinct(), "node", "left_anti")
+def _node(message_id: Column) -> Column:
+    """A key for a message that also joins where its tree is null."""
+    return F.struct(F.col("conv_id").alias("tree"), message_id.alias("id"))
+
+
+def _format_branches(links: DataFrame, turns: DataFrame, branches: int, loss_role: str) -> DataFrame:
+    """``links`` has the ``parent`` and ``score`` of each ``node``, and ``turns`` its ``role`` and ``text``."""
+    links = stored(links, "replies")
+    steps = _path_steps(links)
+    paths = steps.groupBy("leaf").agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("length"))
+    order = F.desc_nulls_last("score"), F.desc("length"), "leaf.id"
+    ranked = paths.withColumn("branch", F.row_number().over(Window.partitionBy("leaf.tree").orderBy(*order)))
+    chosen = steps.drop("score").join(ranked.where(F.col("branch") <= branches), "leaf")
+    place = F.struct("branch", F.col("leaf.id").alias("leaf_id"), "score", "distance").alias("place")
+    places = stored(chosen.select("node", place), "branches")
+    large_trees = hot_keys(links.select("node.tree"), "tree")
+    if large_trees is not None:
+        turns = _pruned(turns, places, large_trees)
+    return _formatted(_placed(turns, places), loss_role)
+
+
+def _path_steps(links: DataFrame) -> DataFrame:
+    """Each ``leaf`` that has a root, with every ``node`` on the way there, its ``score`` and ``distance``."""
+    replies = links.where("parent.id IS NOT NULL").select("node", "parent")
+    answered = spread_join(replies, links.selectExpr("node AS parent", "score"), "parent", right_is_unique=True)
+    leaves = links.join(replies.selectExpr("parent AS node").distinct(), "node", "left_anti")
     # A step leads from a leaf to a node of its path, a jump from any node to the ancestor at ``reach``.
     newest = stored(
-        leaves.selectExpr("node AS origin", "node", "0L AS distance", "false AS is_jump").union(
-            answered.selectExpr("node", "parent", "1L", "true")
+        leaves.selectExpr("node AS origin", "node", "score", "0L AS distance", "false AS is_jump").union(
+            answered.selectExpr("node", "parent", "score", "1L", "true")
         ),
         "paths",
     )
@@ -108,30 +119,47 @@ def _path_steps(nodes: DataFrame) -> DataFrame:
         # Ever fewer nodes of a tree have an ancestor at twice the distance; those on a cycle always do.
         if count in (0, before):
             break
-        onward = jumps.select(F.col("origin").alias("node"), F.col("node").alias("ancestor"))
-        joined = steps.union(jumps).join(onward, "node")
-        longer = joined.selectExpr("origin", "ancestor AS node", f"distance + {reach} AS distance", "is_jump")
-        newest = stored(longer, "paths")
+        onward = jumps.selectExpr("origin AS node", "node AS ancestor", "score")
+        joined = steps.union(jumps).drop("score").join(onward, "node")
+        further = f"distance + {reach} AS distance"
+        newest = stored(joined.selectExpr("origin", "ancestor AS node", "score", further, "is_jump"), "paths")
         steps, reach, before = steps.union(newest.where("NOT is_jump")), 2 * reach, count
     if count:
         steps = steps.join(jumps.select("origin"), "origin", "left_anti")
-    return steps.select(F.col("origin").alias("leaf"), "node", "distance")
+    return steps.selectExpr("origin AS leaf", "node", "score", "distance")
+
+
+def _pruned(turns: DataFrame, places: DataFrame, large_trees: DataFrame) -> DataFrame:
+    """Cut the trees that would overload a task down to their chosen messages, in a join spread by message."""
+    sized = with_part_count(turns, "node.tree", large_trees, "parts")
+    on_branches = sized.where("parts > 1").join(places, "node", "left_semi")
+    return sized.where("parts = 1").unionByName(on_branches).drop("parts")
+
+
+def _placed(turns: DataFrame, places: DataFrame) -> DataFrame:
+    """Each turn once for every chosen branch that it lies on, partitioned by tree.
+
+    A join would partition by message instead, and the texts would have to move again to be formatted.
+    """
+    both = turns.unionByName(places, allowMissingColumns=True)
+    by_tree = both.selectExpr("node.tree AS conv_id", "node.id", "role", "text", "place").repartition("conv_id")
+    told = by_tree.withColumn("places", F.collect_list("place").over(Window.partitionBy("conv_id", "id")))
+    return told.where("place IS NULL").select("conv_id", "role", "text", F.inline("places"))
 
 
 def _formatted(turns: DataFrame, loss_role: str) -> DataFrame:
-    turns = turns.withColumn("text", escape(F.col("text")))
-    turns = turns.withColumn("turn", format_turn(F.col("role"), F.col("text")))
-    so_far = F.sum(F.length("turn")).over(Window.partitionBy("leaf").orderBy(F.desc("distance")))
-    loss_chars = F.when(F.col("role") == loss_role, F.length("text"))
-    turns = turns.withColumn("loss_chars", loss_chars).withColumn("end", (so_far - len(END)).cast("int"))
+    turns = turns.withColumn("escaped", escape(F.col("text")))
+    turns = turns.withColumn("turn", format_turn(or_empty("role"), F.col("escaped")))
+    turns = turns.withColumn("loss_chars", F.when(or_empty("role") == loss_role, F.length("escaped")))
+    along = Window.partitionBy("conv_id", "branch").orderBy(F.desc("distance"), F.asc_nulls_last("role"), "text")
+    so_far = F.sum(F.length("turn")).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    turns = turns.withColumn("end", (so_far - len(END)).cast("int"))
     placed = F.struct("end", (F.col("end") - F.col("loss_chars")).alias("start"), "turn")
-    paths = turns.groupBy("leaf", "branch", "score").agg(F.sort_array(F.collect_list(placed)).alias("turns"))
+    path = "conv_id", "branch", "leaf_id", "score"
+    paths = turns.groupBy(*path).agg(F.sort_array(F.collect_list(placed)).alias("turns"))
     spans = F.transform("turns", lambda turn: F.struct(turn["start"].alias("start"), turn["end"].alias("end")))
     return paths.select(
-        F.col("leaf.tree").alias("conv_id"),
-        "branch",
-        F.col("leaf.id").alias("leaf_id"),
-        "score",
+        *path,
         F.array_join("turns.turn", "").alias("formatted"),
         F.filter(spans, lambda span: span["start"].isNotNull()).alias("loss_spans"),
     )
