@@ -106,29 +106,45 @@ def _path_steps(links: DataFrame) -> DataFrame:
     answered = spread_join(replies, links.selectExpr("node AS parent", "score"), "parent", right_is_unique=True)
     leaves = links.join(replies.selectExpr("parent AS node").distinct(), "node", "left_anti")
     # A step leads from a leaf to a node of its path, a jump from any node to the ancestor at ``reach``.
-    newest = stored(
-        leaves.selectExpr("node AS origin", "node", "score", "0L AS distance", "false AS is_jump").union(
-            answered.selectExpr("node", "parent", "score", "1L", "true")
+    frontier = stored(
+        leaves.selectExpr("node AS origin", "node", "score", "0L AS distance", "'step' AS kind").union(
+            answered.selectExpr("node", "parent", "score", "1L", "'jump'")
         ),
         "paths",
     )
-    steps, reach, before = newest.where("NOT is_jump"), 1, None
+    steps, reach, before = frontier.where("kind = 'step'"), 1, None
     while True:
-        jumps = newest.where("is_jump")
+        jumps = frontier.where("kind = 'jump'")
         count = jumps.count()
         # Ever fewer nodes of a tree have an ancestor at twice the distance; those on a cycle always do.
         if count in (0, before):
             break
-        onward = jumps.selectExpr("origin AS node", "node AS ancestor", "score")
-        joined = steps.union(jumps).drop("score").join(onward, "node")
-        further = f"distance + {reach} AS distance"
-        newest = stored(joined.selectExpr("origin", "ancestor AS node", "score", further, "is_jump"), "paths")
-        steps, reach, before = steps.union(newest.where("NOT is_jump")), 2 * reach, count
+        frontier = stored(_extended(frontier, jumps, reach), "paths")
+        steps, reach, before = steps.union(frontier.where("kind = 'step'")), 2 * reach, count
     if count:
         steps = steps.join(jumps.select("origin"), "origin", "left_anti")
     return steps.selectExpr("origin AS leaf", "node", "score", "distance")
 
 
+def _extended(frontier: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
+    """Every row of the frontier that can go one jump further, after that jump.
+
+    Such a step also stays, as a ``base`` for the longer jumps to come. One that cannot go this far
+    will never go further, so finished paths take no part in later joins.
+    """
+    onward = jumps.selectExpr("origin AS node", "node AS ancestor", "score AS ancestor_score")
+    is_jump = F.col("kind") == "jump"
+    further = F.struct(
+        F.col("ancestor").alias("node"),
+        F.col("ancestor_score").alias("score"),
+        (F.col("distance") + reach).alias("distance"),
+        F.when(is_jump, "jump").otherwise("step").alias("kind"),
+    )
+    base = F.struct("node", "score", "distance", F.lit("base").alias("kind"))
+    rows = F.when(is_jump, F.array(further)).otherwise(F.array(further, base))
+    return frontier.join(onward, "node").select("origin", F.inline(rows))
+
+
 def _pruned(turns: DataFrame, places: DataFrame, large_trees: DataFrame) -> DataFrame:
     """Cut the trees that would overload a task down to their chosen messages, in a join spread by message."""
     sized = with_part_count(turns, "node.tree", large_trees, "parts")
