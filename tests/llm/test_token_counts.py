@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,8 +9,10 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import prose
 from tests.support import assert_rows
 from tillhouse.llm.token_counts import TokenizerFile, count_tokens
+from tillhouse.llm.token_pieces import PieceCounter, cut_pieces
 
 PARTS = ["a", "the", "é", "😀", "'", "'s", "1", ".", "<|endoftext|>", *" \n\t\r\x1c\x85\xa0\u180e\u2028\u3000"]
+PARTS += [*",;:!?àж×語।"]
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +36,36 @@ def test_counts_equal_those_of_the_library(name):
     @settings(deadline=None, database=None, derandomize=True, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=5))
     def check(texts):
-        assert count(texts) == list(map(plain, texts))
+        assert count(pa.array(texts, pa.string())).tolist() == list(map(plain, texts))
 
     check()
 
 
+def test_no_character_is_miscounted_before_a_gap_or_a_stop(byte_level):
+    texts = [f"a{sign}.{sign}  {sign}\n\n{sign},," for sign in map(chr, range(0x3100))]
+    assert byte_level.counter()(pa.array(texts)).tolist() == list(map(plain_counter(byte_level), texts))
+
+
+def test_pieces_end_before_gaps_and_stops():
+    pieces, offsets = cut_pieces(pa.array(["", "Olé,  1.5\n", " "]))
+    assert pieces.to_pylist() == ["Olé", ",", "  1.5", "\n", " "]
+    assert offsets.tolist() == [0, 0, 4, 5]
+
+
+def test_a_full_memory_forgets_rare_pieces_first():
+    asked = []
+
+    def count_characters(pieces):
+        asked.extend(pieces.to_pylist())
+        return list(map(len, pieces.to_pylist()))
+
+    count = PieceCounter(count_characters, memory_bytes=100)
+    for text in [f"rare{number % 20} often" for number in range(40)]:
+        assert count(pa.array([text, text])).tolist() == [len(text)] * 2
+    assert asked.count(" often") == 1
+    assert asked.count("rare10") == 2
+
+
 def test_only_distinct_misses_are_added_to_the_cache(spark, docs, tmp_path, byte_level, no_broadcast):
     plain = plain_counter(byte_level)
     first = [(1, None), (2, ""), (3, prose(0, 100_000)), (4, "é <|endoftext|>"), (None, "no id"), (4, "same id")]

@@ -53,11 +53,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in slices that hold about ``SLICE_BYTES`` of ``text``, plus at most one long text."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that hold about ``size`` bytes of ``text``, plus at most one long text."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)[:-1]
-        for first, end in pairwise([*np.flatnonzero(run_starts(before // SLICE_BYTES)), len(batch)]):
+        for first, end in pairwise([*np.flatnonzero(run_starts(before // size)), len(batch)]):
             yield batch.slice(first, end - first)
 
 

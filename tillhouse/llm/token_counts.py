@@ -9,13 +9,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 from dataclasses import dataclass
+from functools import cached_property, partial
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,22 +25,16 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import slices
 from tillhouse.llm.tables import join_to_texts, or_empty, stored, texts_of
+from tillhouse.llm.token_pieces import Counter, PieceCounter, never_joins_pieces
 from tillhouse.operators.joins import spread_join
-from tillhouse.runtime import ship_with_tasks
+from tillhouse.runtime import broadcast_with_code, ship_with_tasks
 from tillhouse.sources.folders import Folder, literal_path
 
 ship_with_tasks(__name__)
 
-MAX_REMEMBERED_PIECES = 500_000
-MAX_REMEMBERED_CHARS = 20_000_000
-
 _COUNTS = "content_digest binary, n_tokens bigint"
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-
-# Text up to the next place where a space or line feed follows something that is not whitespace.
-_PIECE = re.compile(r".*?\S(?=[ \n])|.+", re.DOTALL)
-
-Counter = Callable[[list[str]], list[int]]
+_COUNTED_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -65,50 +60,25 @@ class TokenizerFile:
     def counter(self) -> Counter:
         """A function that counts the tokens of whole texts, without added tokens or padding."""
         if self.library == "sentencepiece":
-            processor = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
+            return _counter_of(partial(SentencePieceProcessor(model_proto=self.content).encode, num_threads=1))
 
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        count = _counter_of(partial(tokenizer.encode_batch_fast, add_special_tokens=False))
+        return PieceCounter(count) if never_joins_pieces(json.loads(self.content)) else count
 
-        def count(texts: list[str]) -> list[int]:
-            return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
-
-        return _PieceCounter(count) if _never_joins_pieces(json.loads(self.content)) else count
-
-
-def _never_joins_pieces(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose tokens never reach across two ``_PIECE``."""
-    splitter = settings.get("pre_tokenizer") or {}
-    added = settings.get("added_tokens", ())
-    return (
-        settings.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
-    )
 
+def _counter_of(encode: Callable[[list[str]], list[Sized]]) -> Counter:
+    """Count by encoding a slice of the texts at a time, since tokens take far more memory than their text."""
 
-class _PieceCounter:
-    """Counts texts as the sum of their pieces, and has each distinct piece encoded only once."""
+    def count(texts: pa.Array) -> np.ndarray:
+        encoded = (encode(batch["text"].to_pylist()) for batch in slices([pa.record_batch({"text": texts})]))
+        return np.fromiter(map(len, chain.from_iterable(encoded)), np.int64, len(texts))
 
-    def __init__(self, count: Counter) -> None:
-        self._count = count
-        self._known: dict[str, int] = {}
-        self._chars = 0
-
-    def __call__(self, texts: list[str]) -> list[int]:
-        if len(self._known) > MAX_REMEMBERED_PIECES or self._chars > MAX_REMEMBERED_CHARS:
-            self._known, self._chars = {}, 0
-        pieces = list(map(_PIECE.findall, texts))
-        new = list(set(chain.from_iterable(pieces)).difference(self._known))
-        self._known.update(zip(new, self._count(new)))
-        self._chars += sum(map(len, new))
-        return [sum(map(self._known.__getitem__, text)) for text in pieces]
+    return count
 
 
 def count_tokens(
@@ -162,14 +132,23 @@ def _fetch(texts: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_to_texts(texts, stored(skipped, "skipped"), "handle", "left_anti")
 
 
+@dataclass
+class _WorkerCounter:
+    """A counter that is built on first use. In a broadcast, it keeps what it knows from task to task."""
+
+    tokenizer: TokenizerFile
+
+    @cached_property
+    def count(self) -> Counter:
+        return self.tokenizer.counter()
+
+
 def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    library, content = tokenizer.library, texts.sparkSession.sparkContext.broadcast(tokenizer.content)
+    shared = broadcast_with_code(texts.sparkSession, _WorkerCounter(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = None
-        for batch in slices(batches):
-            count = count or TokenizerFile(library, content.value).counter()
-            counts = pa.array(count(batch["text"].to_pylist()), pa.int64())
+        for batch in slices(batches, _COUNTED_BYTES):
+            counts = pa.array(shared.value.count(batch["text"]), pa.int64())
             yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": counts})
 
     return texts.mapInArrow(encode, _COUNTS)
