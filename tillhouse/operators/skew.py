@@ -51,9 +51,11 @@ def row_salt(df: DataFrame) -> Column:
     It depends on a row's values and its partition but not on its place there, so a task that
     runs again after an executor is lost sends every row where it went before.
     """
-    hashable = [
-        quoted(field.name)
-        for field in df.schema
-        if isinstance(field.dataType, T.AtomicType) and field.dataType != T.VariantType()
-    ]
+    hashable = (quoted(field.name) for field in df.schema if _is_hashable(field.dataType))
     return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
+def _is_hashable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    return isinstance(data_type, T.AtomicType) and data_type != T.VariantType()
