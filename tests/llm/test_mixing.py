@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, runs_python
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, largest_share, plan_of
 from tillhouse.llm.mixing import mix_sources, repeat_documents, weights_by_name, weights_in_turn
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -53,6 +53,13 @@ def test_the_sample_has_a_fixed_size_and_follows_the_inclusion_probabilities(spa
     assert sum(rates.values()) * 4000 == pytest.approx(3200)
 
 
+def test_a_thinly_sampled_source_does_not_meet_in_one_task(spark, no_broadcast, many_partitions):
+    rows = spark.range(8000).selectExpr("id AS doc_id", "'a b' AS text", "'s' AS source")
+    mix = mix_sources(rows, weights_by_name({"s": 1}), 0.001)
+    assert largest_share(mix) < 1 / 3
+    assert mix.where("copies = 1").count() == 8
+
+
 def test_copies_become_rows_and_a_source_without_weight_gives_none(docs):
     rows = docs([(1, "a b", "kept"), (2, "c", None), (3, "d e f", "other"), (4, "", "blank")], SCHEMA)
     mix = mix_sources(rows, weights_by_name({"kept": 1, None: 5, "blank": 1}), budget=3)

@@ -175,7 +175,10 @@ def _sample_sizes(bins: DataFrame) -> DataFrame:
 
 
 def _with_draw(rows: DataFrame) -> DataFrame:
-    """Mark the lowest ranks of each stratum as ``drawn``, sorting only within narrow bins of rank."""
+    """Mark the lowest ranks of each stratum as ``drawn``, sorting only the bin of rank where its sample ends.
+
+    That bin lies near the middle, where ranks are sparse. Those at the ends can hold most of a source.
+    """
     bin_count = max(_MIN_RANK_BINS, shuffle_width(rows.sparkSession))
     binned, key = rows.withColumn("bin", F.floor(F.col("pareto_rank") * bin_count)), [*_STRATUM, "bin"]
     bins = binned.groupBy(*key).agg(
@@ -186,12 +189,13 @@ def _with_draw(rows: DataFrame) -> DataFrame:
     )
     bins = stored(bins, "rank-bins")
     rows_before = F.sum("rows").over(Window.partitionBy(*_STRATUM).orderBy("bin")) - F.col("rows")
+    cell = F.struct(*key).alias("cell")
     openings = bins.join(_sample_sizes(bins), _STRATUM, "left").select(
-        *key, (F.coalesce("sample_size", F.lit(0)) - rows_before).alias("openings")
-    )
-    place = F.row_number().over(Window.partitionBy(*key).orderBy("pareto_rank", "doc_id", "size"))
-    # Documents that cannot be drawn all have the same rank, so they must not meet in one window.
-    contenders = binned.where("inclusion > 0").join(openings, key)
-    return contenders.withColumn("drawn", place <= F.col("openings")).unionByName(
-        binned.where("inclusion <= 0").withColumn("drawn", F.lit(False)), allowMissingColumns=True
+        cell, "rows", (F.coalesce("sample_size", F.lit(0)) - rows_before).alias("openings")
     )
+    placed = spread_join(binned.select("*", cell), stored(openings, "openings"), "cell", right_is_unique=True)
+    has_chance = (F.col("inclusion") > 0) & (F.col("openings") > 0)
+    is_contested = has_chance & (F.col("openings") < F.col("rows"))
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("pareto_rank", "doc_id", "size"))
+    contested = placed.where(is_contested).withColumn("drawn", place <= F.col("openings"))
+    return contested.unionByName(placed.where(~is_contested).withColumn("drawn", has_chance))
