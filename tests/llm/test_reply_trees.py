@@ -7,7 +7,7 @@ from statistics import mean
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, runs_python
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, largest_share, plan_of
 from tillhouse.llm import reply_trees
 from tillhouse.llm.chat_template import CONTROL_STRINGS, escape, read_spans, read_turns, unescape
 from tillhouse.llm.reply_trees import format_conversations, format_reply_trees
@@ -53,6 +53,17 @@ def test_only_the_chosen_messages_of_a_large_tree_are_brought_together(docs, mon
     assert gathered[0].where("node.tree = 0").count() <= 6
 
 
+def test_the_replies_to_one_message_do_not_meet_in_one_task(spark, no_broadcast, many_partitions):
+    jumps = spark.range(1, 8000).selectExpr(
+        "struct(0 AS tree, id) AS origin",
+        "struct(0 AS tree, least(id - 1, 1) AS id) AS node",
+        *("1D AS score", "1L AS distance", "'jump' AS kind"),
+    )
+    extended = reply_trees._extended(jumps, jumps, 1)
+    assert largest_share(extended) < 1 / 3
+    assert_rows(extended.select("origin.id", "node.id", "distance"), [(n, 0, 2) for n in range(2, 8000)])
+
+
 def test_cycles_and_messages_without_an_id_are_left_out(docs):
     links = [(1, None), (2, 1), (3, 4), (4, 3), (5, 4), (6, 6), (None, 2)]
     formatted = format_reply_trees(docs([(1, *link, "assistant", "hi", None) for link in links], MESSAGES))

@@ -142,7 +142,7 @@ def _extended(frontier: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
     )
     base = F.struct("node", "score", "distance", F.lit("base").alias("kind"))
     rows = F.when(is_jump, F.array(further)).otherwise(F.array(further, base))
-    return frontier.join(onward, "node").select("origin", F.inline(rows))
+    return spread_join(frontier, onward, "node", right_is_unique=True).select("origin", F.inline(rows))
 
 
 def _pruned(turns: DataFrame, places: DataFrame, large_trees: DataFrame) -> DataFrame:
