@@ -97,3 +97,8 @@ def test_many_to_one_refuses_a_repeated_key(table):
     assert join_many_to_one(sales, targets, ["product", "year"]).count() == 3
     with pytest.raises(RepeatedKeyError, match="'product': 'a'"):
         join_many_to_one(sales.drop("year"), targets, ["product"])
+
+
+def test_rows_that_differ_only_inside_a_struct_get_different_salts(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("struct(struct(id)) AS nested", "struct(map(1, 2)) AS tags")
+    assert rows.select(row_salt(rows)).distinct().count() == 100
