@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXT_SCHEMA, prose, reworded
 from tests.support import assert_rows
-from tillhouse.llm.decontamination import Retrieval, find_leaks
+from tillhouse.llm.decontamination import Retrieval, find_leaks, fit_space
 from tillhouse.llm.latent_space import fit_vocabulary, passages_of, randomised_svd, word_matrix
 from tillhouse.llm.passages import Passages, common_subsequence_lengths, match_masks
 from tillhouse.llm.words import split_words
@@ -65,6 +65,30 @@ def test_the_randomised_svd_agrees_with_an_exact_one(table):
     assert np.linalg.norm(directions[:5] @ basis[used], axis=1) == pytest.approx(1, abs=0.01)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(table):
+    # Only the document that has a word can tell it apart from the other words of the item.
+    words = [f"term{n}" for n in range(32)]
+    texts = table([(n, f"{word} " * 32_001) for n, word in enumerate(words)], TEXT_SCHEMA).coalesce(3)
+    queries = passages_of(table([(0, " ".join(words))], TEXT_SCHEMA))
+    vocabulary, term_vectors = fit_space(texts, queries, Retrieval())
+    assert vocabulary.corpus_passages == 64_000
+    assert np.linalg.matrix_rank(term_vectors) == len(words)
+
+
+def test_texts_and_single_passages_give_the_svd_of_all_their_weighted_passages(table):
+    words = [f"term{n}" for n in range(12)]
+    sizes = [0, 1, 16, 17, 33, 500, 70_000]
+    rows = [(" ".join(random.Random(size).choices([*words, "other"], k=size)), 0.5) for size in sizes]
+    texts = table([*rows, ("other", 0.5)], "text string, weight double").coalesce(2)
+    queries = passages_of(table([(0, " ".join(words))], TEXT_SCHEMA)).withColumn("weight", F.lit(3.0))
+    vocabulary = fit_vocabulary(texts, queries)
+    values, _ = randomised_svd(queries.unionByName(texts, allowMissingColumns=True), vocabulary, rank=12)
+    passages = queries.union(passages_of(texts).withColumn("weight", F.lit(0.5))).toArrow()
+    _, matrix = vocabulary.dense_tf_idf(word_matrix(passages["words"]))
+    exact = np.linalg.svd(matrix * passages["weight"].to_numpy()[:, None], compute_uv=False)
+    assert values == pytest.approx(exact[:12], rel=1e-4)
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(1, 4), max_size=32), st.lists(st.integers(0, 4), min_size=1, max_size=64))
 def test_common_subsequences_equal_dynamic_programming(passage, other):

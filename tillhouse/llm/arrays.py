@@ -53,6 +53,18 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def add_rows(totals: np.ndarray, targets: np.ndarray, vectors: np.ndarray, sources: np.ndarray) -> None:
+    """Add each row ``sources[i]`` of the vectors to row ``targets[i]`` of the totals. The targets must be sorted.
+
+    Targets with equally many rows are summed together, which is far quicker than ``np.add.at``.
+    """
+    starts = np.flatnonzero(run_starts(targets))
+    counts = np.diff(starts, append=len(targets))
+    for count in np.flatnonzero(np.bincount(counts)):
+        firsts = starts[counts == count]
+        totals[targets[firsts]] += vectors.take(sources[np.arange(count)[:, None] + firsts], axis=0).sum(axis=0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices that hold about ``size`` bytes of ``text``, plus at most one long text."""
     for batch in batches:

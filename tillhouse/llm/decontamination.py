@@ -46,14 +46,13 @@ _SVD_PASSAGES_PER_TASK = 4096
 class Retrieval:
     """How candidates are found.
 
-    The space is fitted on all benchmark passages and on about ``sample_passages`` of the corpus, which
-    together count ``corpus_weight`` times as much as the benchmark. Term weights come from the whole
-    corpus. It is searched once for about every ``block_passages`` of the benchmark.
+    The space is fitted on all passages of the benchmark and of the corpus. Those of the corpus give the
+    term weights, and together count ``corpus_weight`` times as much as the benchmark. The corpus is
+    searched once for about every ``block_passages`` of the benchmark.
     """
 
     rank: int = 128
     min_cosine: float = 0.45
-    sample_passages: int = 20_000
     corpus_weight: float = 0.25
     block_passages: int = 20_000
 
@@ -114,14 +113,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def fit_space(texts: DataFrame, queries: DataFrame, retrieval: Retrieval) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary of a table of query ``words``, and a latent vector per term that includes its weight."""
     vocabulary = fit_vocabulary(texts, queries)
-    sampled = max(min(retrieval.sample_passages, vocabulary.corpus_passages), 1)
-    draw = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(2**52)) / 2**52
-    sample = passages_of(texts.where(draw * vocabulary.corpus_passages < sampled))
-    query_count = queries.count()
-    sample_weight = (retrieval.corpus_weight * query_count / sampled) ** 0.5
-    rows = queries.select("words", F.lit(1.0).alias("weight")).union(sample.select("*", F.lit(sample_weight)))
-    tasks = -(-(query_count + sampled) // _SVD_PASSAGES_PER_TASK)
-    _, basis = randomised_svd(stored(rows, "svd-passages").coalesce(tasks), vocabulary, retrieval.rank)
+    text_weight = (retrieval.corpus_weight * queries.count() / max(vocabulary.corpus_passages, 1)) ** 0.5
+    rows = queries.select("words", F.lit(1.0).alias("weight")).unionByName(
+        texts.select("text", F.lit(text_weight).alias("weight")), allowMissingColumns=True
+    )
+    _, basis = randomised_svd(rows, vocabulary, retrieval.rank)
     return vocabulary, basis * vocabulary.idf[:, None]
 
 

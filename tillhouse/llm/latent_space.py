@@ -7,8 +7,10 @@ size is bounded by ``TERM_SLOTS`` whatever the size of the corpus.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import rows_as_lists, slices
-from tillhouse.llm.passages import PASSAGE_WORDS, Passages
+from tillhouse.llm.arrays import add_rows, rows_as_lists, slices
+from tillhouse.llm.passages import PASSAGE_WORDS, STRIDE, Passages
 from tillhouse.llm.words import split_words
 from tillhouse.runtime import broadcast_with_code, ship_with_tasks
 
@@ -29,8 +31,8 @@ TERM_SLOTS = 1 << 17
 _LEAST_WEIGHT = 0.1
 
 _OVERSAMPLING = 10
-_DENSE_PASSAGES = 256
-_TERMS_PER_ROW = 512
+_PASSAGES_AT_ONCE = 2048
+_TERMS_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,13 @@ class Vocabulary:
         """The terms of word hashes, in the same shape."""
         return _terms(self.term_of_slot, words)
 
+    def squared_lengths(self, terms: np.ndarray) -> np.ndarray:
+        """The squared length of the TF-IDF vector of each row of terms."""
+        ordered = np.sort(terms, axis=1)
+        starts = np.flatnonzero(np.diff(ordered, axis=1, prepend=np.int32(-1)) > 0)
+        cells = np.diff(starts, append=ordered.size) * self.idf[ordered.ravel()[starts]]
+        return np.bincount(starts // terms.shape[1], cells**2, len(terms))
+
     def dense_tf_idf(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The terms that a few passages use, and the passages' unit vectors over just those terms."""
         used, column = np.unique(self.terms(passages).ravel(), return_inverse=True)
@@ -121,8 +130,9 @@ def randomised_svd(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values, and their right singular vectors as columns, of a passage matrix.
 
-    Its rows are the unit TF-IDF vectors of ``words``, each scaled by its ``weight``. Directions in
-    which the matrix vanishes are left out.
+    Its rows are the unit TF-IDF vectors of ``words``, each scaled by its ``weight``. In place of ``words``
+    a row may have a ``text``, which stands for all its passages; they are cut inside the tasks and never
+    stored. Directions in which the matrix vanishes are left out.
     """
     terms = len(vocabulary.idf)
     basis = np.random.default_rng(seed).standard_normal((terms, min(rank + _OVERSAMPLING, terms)), np.float32)
@@ -133,31 +143,69 @@ def randomised_svd(
     return np.sqrt(squares[kept]), basis @ rotation[:, kept]
 
 
+def _weighted_passages(batch: pa.RecordBatch) -> Iterator[tuple[Passages, np.ndarray]]:
+    """The passages of rows that have ``words`` or a ``text``, with the weights of those rows."""
+    given = batch.select(["words", "weight"]).drop_null()
+    rows = np.arange(len(given))
+    yield Passages(word_matrix(given["words"]).reshape(-1, STRIDE), 2 * rows, rows), given["weight"].to_numpy()
+    if "text" in batch.schema.names:
+        for texts in slices([batch.select(["text", "weight"]).drop_null()]):
+            yield Passages.of(split_words(texts["text"])), texts["weight"].to_numpy()
+
+
+def _add_product(
+    product: np.ndarray, term_vectors: np.ndarray, blocks: np.ndarray, starts: np.ndarray, scales: np.ndarray
+) -> None:
+    """Add each passage's scaled latent vector to the rows of its terms, once for each occurrence.
+
+    A passage is the block of terms at one of the ``starts`` and the next. Neighbours share the work on a block.
+    """
+    cells = np.flatnonzero(blocks > 0)
+    block, term = cells // STRIDE, blocks.ravel()[cells]
+    halves = np.zeros((len(blocks), product.shape[1]), np.float32)
+    add_rows(halves, block, term_vectors, term)
+    vectors = halves[:-1] + halves[1:]
+    vectors *= np.bincount(starts, scales, len(vectors)).astype(np.float32)[:, None]
+    halves[:-1], halves[-1] = vectors, 0
+    halves[1:] += vectors
+    by_term = np.sort(term.astype(np.int64) << 32 | block)
+    add_rows(product, by_term >> 32, halves, by_term & 0xFFFFFFFF)
+
+
 def _gram_product(passages: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
     """The transposed passage matrix times itself times ``basis``. Each task adds up its own rows first."""
-    shared = broadcast_with_code(passages.sparkSession, (vocabulary, basis))
+    shared = broadcast_with_code(passages.sparkSession, (vocabulary, basis * vocabulary.idf[:, None]))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, basis = shared.value
-        product = np.zeros(basis.shape, np.float32)
+        vocabulary, term_vectors = shared.value
+        product = np.zeros(term_vectors.shape, np.float32)
+        for rows, weights in chain.from_iterable(map(_weighted_passages, batches)):
+            terms = vocabulary.terms(rows.blocks)
+            scales = weights[rows.texts] ** 2 / np.maximum(vocabulary.squared_lengths(rows.joined(terms)), 1e-20)
+            for first in range(0, len(scales), _PASSAGES_AT_ONCE):
+                some = slice(first, first + _PASSAGES_AT_ONCE)
+                low, high = rows.starts[some][[0, -1]]
+                _add_product(product, term_vectors, terms[low : high + 2], rows.starts[some] - low, scales[some])
+        parts = {first: product[first : first + _TERMS_PER_ROW] for first in range(0, len(product), _TERMS_PER_ROW)}
+        yield from _as_sums(parts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
         for batch in batches:
-            for first in range(0, len(batch), _DENSE_PASSAGES):
-                rows = batch.slice(first, _DENSE_PASSAGES)
-                used, matrix = vocabulary.dense_tf_idf(word_matrix(rows["words"]))
-                matrix *= rows["weight"].to_numpy()[:, None]
-                product[used] += matrix.T @ (matrix @ basis[used])
-        for first in range(0, len(product), _TERMS_PER_ROW):
-            if (part := product[first : first + _TERMS_PER_ROW]).any():
-                yield pa.record_batch({"first_term": [first], "sums": [part.tobytes()]})
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(part, np.float32) for part in parts["sums"].to_pylist()], 0, np.float64)
-        return pa.table({"first_term": parts["first_term"][:1], "sums": [total.astype(np.float32).tobytes()]})
+            for first, sums in zip(batch["first_term"].to_pylist(), batch["sums"]):
+                totals[first] += np.frombuffer(sums.as_buffer(), np.float32).astype(np.float64)
+        yield from _as_sums(totals)
 
     schema = "first_term bigint, sums binary"
-    parts = passages.mapInArrow(multiply, schema).groupBy("first_term").applyInArrow(add, schema).collect()
+    parts = passages.mapInArrow(multiply, schema).repartition("first_term").mapInArrow(add, schema).collect()
     shared.unpersist()
     product = np.zeros(basis.shape, np.float32)
     for first, sums in parts:
         product[first : first + _TERMS_PER_ROW] = np.frombuffer(sums, np.float32).reshape(-1, basis.shape[1])
-    return product
+    return product * vocabulary.idf[:, None]
+
+
+def _as_sums(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A row for each part of a product that is not all zeros."""
+    if sums := {first: part.astype(np.float32).tobytes() for first, part in parts.items() if part.any()}:
+        yield pa.record_batch({"first_term": list(sums), "sums": list(sums.values())})
