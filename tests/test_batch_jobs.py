@@ -3,11 +3,13 @@
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, csv_rows, plan_of
+from tests.support import assert_rows, csv_rows, largest_share, plan_of
 from tillhouse.jobs import file_layout
 from tillhouse.jobs.constrained_star import load_star
 from tillhouse.jobs.imputed_sales import export_imputed_sales
@@ -111,6 +113,44 @@ def test_inspection_notices_values_in_several_files(spark, tmp_path):
     assert_rows(file_layout.inspect_layout(even, "kind", ["id"]), [(4, 3, 300, sum(range(300)))])
 
 
+@pytest.fixture
+def small_pieces(monkeypatch):
+    """Makes every table count as too large for one task to sort a whole file."""
+    monkeypatch.setattr(file_layout, "SORTED_PIECE_BYTES", 1, raising=False)
+    monkeypatch.setattr(file_layout, "MAX_PIECES", 12, raising=False)
+
+
+@pytest.mark.parametrize("write", [file_layout.write_by_key, file_layout.write_by_range])
+def test_large_clustered_files_are_in_order_though_no_task_sorts_one(spark, tmp_path, monkeypatch, small_pieces, write):
+    half_hot = F.expr("CASE WHEN id % 2 = 0 THEN 150 WHEN id % 9 > 0 THEN id * 7 % 1000 END")
+    rows = spark.range(6000, numPartitions=8).withColumn("value", half_hot)
+    shares, sort = [], type(rows).sortWithinPartitions
+
+    def note_and_sort(df, *order):
+        shares.append(largest_share(df))
+        return sort(df, *order)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", note_and_sort)
+    assert_rows(write(rows, str(tmp_path), 3, "value"), rows)
+    files = [pq.read_table(file)["value"].fill_null(-1).to_pylist() for file in sorted(tmp_path.glob("*.parquet"))]
+    assert len(files) == 3 and all(values == sorted(values) for values in files)
+    assert sum(len(set(values)) for values in files) == len(set().union(*files))
+    if write is file_layout.write_by_range:
+        assert all(lower[-1] < higher[0] for lower, higher in pairwise(files))
+    assert max(shares) < 0.2
+
+
+@pytest.mark.parametrize("write", [file_layout.write_by_key, file_layout.write_by_range])
+def test_sorting_in_pieces_copes_with_few_values_and_spares_its_input(spark, tmp_path, small_pieces, write):
+    path = str(tmp_path / "my table")
+    rows = file_layout.write_even(spark.range(10).withColumn("value", F.lit(None).cast("string")), path, 2)
+    assert_rows(write(rows, str(tmp_path / "nulls"), 2, "value"), rows)
+    assert_rows(write(rows.where("id < 0"), str(tmp_path / "empty"), 2, "value"), [])
+    with pytest.raises(ValueError, match="another location"):
+        write(rows, path, 2, "value")
+    assert rows.count() == 10
+
+
 def test_a_table_is_not_rewritten_onto_itself(spark, tmp_path):
     path = str(tmp_path / "my table")
     even = file_layout.write_even(spark.range(10), path, 2)

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
+from posixpath import dirname
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import with_position
+from tillhouse.operators.ordering import sort_evenly, with_position
+from tillhouse.runtime import disposable_folder, estimated_bytes, tidy_scratch
 from tillhouse.sources.csv_files import FREE_TEXT_CSV
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.parquet_files import publish
 
+# Rows take about ten times their stored size while they are sorted.
+SORTED_PIECE_BYTES = 8 * 1024 * 1024
+
+# This keeps the plan small. The pieces of an even larger table grow, and Spark spills their sorts if it must.
+MAX_PIECES = 256
+
+_FILE, _FLOORS = "_layout_file", "_layout_floors"
+
 
 def write_even(rows: DataFrame, path: str, files: int) -> DataFrame:
     """Deal the rows out to files of similar size."""
@@ -24,22 +36,73 @@ def write_fewer(rows: DataFrame, path: str, files: int) -> DataFrame:
     return _rewrite(rows.coalesce(files), path)
 
 
+@tidy_scratch()
 def write_by_key(rows: DataFrame, path: str, files: int, key: str) -> DataFrame:
-    """Put all rows of a key into one file. A hot key makes a large file; profile the key first."""
-    return _rewrite(rows.repartition(files, key).sortWithinPartitions(key), path)
+    """Put all rows of a key into one sorted file. A hot key makes a large file; profile the key first."""
+    pieces = _piece_count(rows)
+    if pieces <= files:
+        return _rewrite(rows.repartition(files, key).sortWithinPartitions(key), path)
+    _refuse_own_input(rows, path)
+    filed = rows.withColumn(_FILE, F.pmod(F.hash(key), F.lit(files)))
+    return publish(_sort_in_pieces(filed, key, pieces), path)
 
 
+@tidy_scratch()
 def write_by_range(rows: DataFrame, path: str, files: int, column: str) -> DataFrame:
-    """Give each file its own range of a column, so that a filter on it skips the other files."""
-    return _rewrite(rows.repartitionByRange(files, column).sortWithinPartitions(column), path)
+    """Give each file its own sorted range of a column, so that a filter on it skips the other files."""
+    pieces = _piece_count(rows)
+    if pieces <= files:
+        return _rewrite(rows.repartitionByRange(files, column).sortWithinPartitions(column), path)
+    _refuse_own_input(rows, path)
+    return publish(_sort_in_pieces(_with_range_file(rows, files, column), column, pieces), path)
+
+
+def _piece_count(rows: DataFrame) -> int:
+    return min(estimated_bytes(rows) // SORTED_PIECE_BYTES, MAX_PIECES)
+
+
+def _with_range_file(rows: DataFrame, files: int, column: str) -> DataFrame:
+    """Add each row's ``_FILE``. The ranges are stored, since Spark's bounds differ between executions."""
+    ranged = rows.select(F.col(column).alias("value")).repartitionByRange(files, "value")
+    ranges = ranged.withColumn(_FILE, F.spark_partition_id()).groupBy(_FILE).agg(F.min("value").alias("floor"))
+    floors = ranges.where(F.col(_FILE) > 0).agg(F.collect_list("floor").alias(_FLOORS))
+    floors = publish(floors, disposable_folder(rows.sparkSession, "range-floors"))
+    file = F.size(F.filter(_FLOORS, lambda floor: floor <= F.col(column)))
+    return rows.withColumn(_FLOORS, floors.scalar()).withColumn(_FILE, file).drop(_FLOORS)
+
+
+def _sort_in_pieces(filed: DataFrame, column: str, pieces: int) -> DataFrame:
+    """One partition per ``_FILE``, in the order of a column, without any task sorting a whole file.
+
+    Many tasks each sort and store a piece, and a file's task then streams its pieces one after another.
+    """
+    spark = filed.sparkSession
+    folder = disposable_folder(spark, "sorted-pieces")
+    sort_evenly(filed, [F.col(_FILE), F.col(column)], pieces).write.parquet(folder, partitionBy=_FILE)
+    reader = spark.read.schema(filed.drop(_FILE).schema)
+    addresses = sorted(reader.parquet(literal_path(folder)).inputFiles())
+    whole_files = (
+        reduce(DataFrame.union, (reader.parquet(literal_path(unquote(piece))) for piece in own)).coalesce(1)
+        for _, own in groupby(sorted(addresses, key=_file_of), _file_of)
+    )
+    # Spark would merge a union of nothing but single partitions into one, so it starts from a read of no files.
+    return reduce(DataFrame.union, whole_files, reader.parquet())
+
+
+def _file_of(piece: str) -> int:
+    return int(dirname(piece).rpartition("=")[2])
 
 
 def _rewrite(rows: DataFrame, path: str) -> DataFrame:
+    _refuse_own_input(rows, path)
+    return publish(rows, path)
+
+
+def _refuse_own_input(rows: DataFrame, path: str) -> None:
     # Spark empties its target before it reads, so a rewrite in place would lose the table.
     inside = f"{urlsplit(Folder(rows.sparkSession, path).path).path}/"
     if any(unquote(urlsplit(address).path).startswith(inside) for address in rows.inputFiles()):
         raise ValueError(f"{path} holds the rows to rewrite; choose another location")
-    return publish(rows, path)
 
 
 def write_bucketed(rows: DataFrame, path: str, buckets: int, key: str, name: str) -> DataFrame:

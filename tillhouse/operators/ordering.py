@@ -32,11 +32,11 @@ def descending(*columns: ColumnOrName) -> list[Column]:
     return [as_column(column).desc_nulls_last() for column in columns]
 
 
-def sort_evenly(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def sort_evenly(df: DataFrame, order: Sequence[Column], tasks: int | None = None) -> DataFrame:
     """Like ``orderBy``, but rows that tie are not all sent to the same task."""
     # The partition a row came from breaks ties, so that equal rows can span several ranges.
     tagged = df.withColumn("_origin", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(shuffle_width(df.sparkSession), *order, "_origin")
+    ranged = tagged.repartitionByRange(tasks or shuffle_width(df.sparkSession), *order, "_origin")
     return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
